@@ -32,16 +32,21 @@ def build_session(master: str | None = None, app_name: str = "stormcast",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder the cluster names in ``spark.checkpoint.dir``.
+    """Shared folder for lineage cuts and streaming progress.
 
-    Raises when unset: lineage cuts and streaming progress must live on
-    storage every executor (and a restarted driver) can reach.
+    Uses the context's checkpoint folder, else the cluster's
+    ``spark.checkpoint.dir`` setting. Raises when neither is set: such files
+    must live on storage every executor (and a restarted driver) can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def warehouse_root(spark: SparkSession) -> str:
