@@ -35,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and streaming progress.
 
     Uses the context's checkpoint folder, else the cluster's
-    ``spark.checkpoint.dir`` setting. Raises when neither is set: such files
-    must live on storage every executor (and a restarted driver) can reach.
+    ``spark.checkpoint.dir`` setting, else a folder in the warehouse. These
+    files must live on storage every executor (and a restarted driver) can
+    reach, never on one machine's local disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,7 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        # Unset (as in local runs): keep checkpoints beside the warehouse tables.
+        root = os.path.join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
 
