@@ -65,7 +65,8 @@ def sample_index(catalog: DataFrame, types: Sequence[str] = DEFAULT_TYPES,
 
     Columns: ``id``, then ``<type>_filename`` and ``<type>_index`` per sensor;
     the lightning index is the event id itself, since flashes are keyed by event.
-    An event with a repeated requested sensor is dropped entirely.
+    An event with a repeated requested sensor is dropped entirely. Rows of
+    other sensors are filtered out first, so they never affect the test.
     """
     rows = select_rows(catalog, types, after, until, row_filter)
     aggs = [F.count(F.lit(1)).alias("_rows")]

@@ -74,3 +74,17 @@ def new_run_id() -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's files."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{new_run_id()}")
+
+
+def ship_code_to_workers(*modules: str) -> None:
+    """Send the named packages' Python functions to workers by value.
+
+    Jobs that run Python on executors (Pandas UDFs, model scoring) then work
+    on clusters where this package is not installed on every node.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in modules or ("stormcast",):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
