@@ -11,16 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from stormcast.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "position",
-                   total_name: str | None = None, n_ranges: int | None = None) -> DataFrame:
+                   total_name: str | None = None, n_ranges: int | None = None,
+                   materialize: bool = True) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
-    ``order`` must be a total order (no two rows tie), so positions are the
-    same on every run and on recomputation after an executor loss. With
-    ``total_name``, also add the number of rows.
+    ``order`` must be a total order (no two rows tie). With ``total_name``,
+    also add the number of rows. With ``materialize`` (the default) the
+    numbered rows are checkpointed to the shared checkpoint folder: later
+    stages read the stored positions instead of recomputing them, which keeps
+    them fixed if executors are lost, and the numbered table's size is known
+    before anything joins it.
     """
     spark = df.sparkSession
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,7 +44,11 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "positi
                  .withColumn(name, F.col("_offset") + F.col("_local")))
     if total_name:
         out = out.withColumn(total_name, F.col("_total"))
-    return out.drop("_mid", "_range", "_local", "_r", "_offset", "_total")
+    out = out.drop("_mid", "_range", "_local", "_r", "_offset", "_total")
+    if materialize:
+        checkpoint_root(spark)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def seeded_order_key(seed: int, epoch: int, key: Column) -> Column:
