@@ -24,11 +24,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stormcast.functions.pixels import standardize
+from stormcast.operators.frames import IDENTITY, with_identity
 from stormcast.operators.ordinal import global_ordinal
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER, complete_data, filter_time_range
 from stormcast.session import warehouse_root
-from stormcast.sources.tables import read_table, write_chunked
+from stormcast.sources.tables import read_table
 
 N_WINDOWS = 3
 N_IN = 13
@@ -45,18 +46,20 @@ def nowcast_events(catalog: DataFrame, frames: DataFrame, after: str | None = DE
     """Ids of events eligible for the nowcast set (see module docstring)."""
     rows = complete_data(filter_time_range(catalog.filter(F.col("img_type") == img_type), after))
     single = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).select("id")
-    stored = (frames.filter((F.col("img_type") == img_type) & F.col("frame").between(0, FRAMES - 1))
-                    .join(broadcast_if_small(single), "id", "left_semi").dropDuplicates())
+    chosen = (frames.filter((F.col("img_type") == img_type) & F.col("frame").between(0, FRAMES - 1))
+                    .join(broadcast_if_small(single), "id", "left_semi"))
+    stored = with_identity(chosen).select(*IDENTITY).dropDuplicates()
     full = (stored.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"),
                                      F.count_distinct("frame").alias("_frames"))
                   .filter((F.col("_rows") == FRAMES) & (F.col("_frames") == FRAMES)))
     return full.select("id")
 
 
-def event_frames(frames: DataFrame, events: DataFrame, img_type: str = "vil") -> DataFrame:
-    """Distinct stored frames 0..48 of ``events``."""
+def event_frames(frames: DataFrame, events: DataFrame, img_type: str = "vil", distinct: bool = True) -> DataFrame:
+    """Stored frames 0..48 of ``events`` (exact repeats removed when ``distinct``)."""
     chosen = frames.filter((F.col("img_type") == img_type) & F.col("frame").between(0, FRAMES - 1))
-    return chosen.join(broadcast_if_small(events.select("id")), "id", "left_semi").dropDuplicates()
+    chosen = chosen.join(broadcast_if_small(events.select("id")), "id", "left_semi")
+    return chosen.dropDuplicates() if distinct else chosen
 
 
 def window_slots(frame: Column) -> Column:
@@ -82,11 +85,17 @@ def numbered_events(events: DataFrame, batch: int = BATCH, drop_tail: bool = Tru
 
 
 def nowcast_dataset(catalog: DataFrame, frames: DataFrame, batch: int = BATCH,
-                    after: str | None = DEFAULT_AFTER) -> DataFrame:
-    """The nowcast dataset rows (sample, role, step) with their pixels."""
+                    after: str | None = DEFAULT_AFTER, distinct: bool = True) -> DataFrame:
+    """The nowcast dataset rows (sample, role, step) with their pixels.
+
+    With ``distinct=False`` exact repeats of a frame row are left in (each
+    repeat yields identical dataset rows); the writer removes them inside its
+    own range shuffle instead of shuffling pixels twice.
+    """
     events = numbered_events(nowcast_events(catalog, frames, after), batch)
     keyed = events.select(F.col("id").alias("_id"), "b", "q", "n_events")
-    pix = event_frames(frames, events).join(broadcast_if_small(keyed), F.col("id") == F.col("_id"))
+    pix = event_frames(frames, events, distinct=distinct).join(broadcast_if_small(keyed),
+                                                                F.col("id") == F.col("_id"))
     slots = pix.select("*", F.explode(window_slots(F.col("frame"))).alias("_s"))
     sample_idx = (F.lit(N_WINDOWS * batch) * F.col("b") + F.lit(batch) * F.col("_s.window") + F.col("q"))
     return slots.select(sample_idx.cast("bigint").alias("sample_idx"), "id",
@@ -94,22 +103,34 @@ def nowcast_dataset(catalog: DataFrame, frames: DataFrame, batch: int = BATCH,
                         F.col("_s.step").cast("int").alias("step"), "height", "width", "pixels")
 
 
-def write_nowcast_dataset(dataset: DataFrame, path: str, n_chunks: int = N_CHUNKS) -> DataFrame:
+def write_nowcast_dataset(dataset: DataFrame, path: str, n_chunks: int = N_CHUNKS,
+                          n_tasks: int | None = None) -> DataFrame:
     """Replace the dataset at ``path``, in ``n_chunks`` chunk folders by sample_idx range.
 
     Chunk ``c`` holds samples ``[c * m, (c + 1) * m)`` with ``m = ceil(n / n_chunks)``
     for ``n`` samples (sample_idx runs 0..n-1), so every sample, with all its
-    rows, lands in exactly one chunk.
+    rows, lands in exactly one chunk. Rows are range-partitioned on
+    (sample_idx, role, step); exact repeats are dropped within that same
+    partitioning (no second shuffle), and each task writes sorted files into
+    the chunk folders its range covers.
     """
+    spark = dataset.sparkSession
     n = dataset.agg(F.max("sample_idx")).first()[0]
-    per_chunk = max(1, -(-((n or 0) + 1) // n_chunks))
-    chunked = dataset.withColumn("chunk", F.floor(F.col("sample_idx") / per_chunk).cast("int"))
-    return write_chunked(chunked, path, "chunk", ["sample_idx", "role", "step"]).drop("chunk")
+    per_chunk = max(1, -(-((n if n is not None else -1) + 1) // n_chunks))
+    keys = ["sample_idx", "role", "step"]
+    tasks = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunked = (dataset.repartitionByRange(tasks, *keys).dropDuplicates()
+                      .withColumn("chunk", F.floor(F.col("sample_idx") / per_chunk).cast("int"))
+                      .sortWithinPartitions(*keys))
+    (chunked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("chunk").parquet(path))
+    return spark.read.parquet(path).drop("chunk")
 
 
 def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Build the dataset from the tables under ``root`` and store it at ``out_path``."""
-    dataset = nowcast_dataset(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"))
+    dataset = nowcast_dataset(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"),
+                              distinct=False)
     return write_nowcast_dataset(dataset, out_path)
 
 

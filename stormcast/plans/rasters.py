@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stormcast.functions import pixels as px
 from stormcast.functions.times import plus_minutes
+from stormcast.operators.frames import distinct_reductions, distinct_value_counts
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.schemas import LIGHTNING_TYPE
 from stormcast.sources.tables import read_table
@@ -27,17 +28,16 @@ def frame_stats(frames: DataFrame, missing: dict[str, int] | None = None) -> Dat
     """Per (id, img_type): distinct frames, least and greatest value, missing-value share.
 
     ``missing`` maps a sensor to its missing-data marker (vil: 255); sensors
-    without one report 0. Per-frame reductions run on each row's array before
-    a single grouped aggregation.
+    without one report 0. Each row is reduced to a few numbers where it is
+    read; exact repeats are removed among those small rows.
     """
     markers = missing if missing is not None else {"vil": px.VIL_MISSING}
     marker = F.try_element_at(F.create_map(*[x for k, v in markers.items() for x in (F.lit(k), F.lit(v))]),
                               F.col("img_type"))
     n_missing = F.when(marker.isNull(), F.lit(0)).otherwise(
         F.size(F.filter("pixels", lambda p: p == marker)))
-    per_frame = distinct_frames(frames).select(
-        "id", "img_type", "frame", F.array_min("pixels").alias("_lo"), F.array_max("pixels").alias("_hi"),
-        F.size("pixels").alias("_n"), n_missing.alias("_miss"))
+    per_frame = distinct_reductions(frames, _lo=F.array_min("pixels"), _hi=F.array_max("pixels"),
+                                    _n=F.size("pixels"), _miss=n_missing)
     return per_frame.groupBy("id", "img_type").agg(
         F.count_distinct("frame").cast("int").alias("n_frames"),
         F.min("_lo").cast("int").alias("data_min"), F.max("_hi").cast("int").alias("data_max"),
@@ -58,21 +58,20 @@ def vil_pixel_quantiles(catalog: DataFrame, frames: DataFrame,
                         quantiles: tuple[float, ...] = QUANTILES) -> DataFrame:
     """Monthly exact quantiles of radar pixel values (rank ``ceil(q n)``, from 1).
 
-    Pixel values are small integers, so each month reduces to a value
-    histogram with at most one row per distinct value (a partial aggregate);
+    Each distinct frame row is reduced to (value, count) pairs map-side, so
+    a month becomes a value histogram with at most one row per distinct value;
     the quantile is the least value whose cumulative count reaches the rank.
     """
     months = (catalog.filter(F.col("img_type") == "vil").groupBy("id")
                      .agg(F.date_format(F.min("time_utc"), "yyyy-MM").alias("month"))
                      .withColumnRenamed("id", "_id"))
-    vil = distinct_frames(frames.filter(F.col("img_type") == "vil"))
-    values = (vil.join(broadcast_if_small(months), F.col("id") == F.col("_id"))
-                 .select("month", F.explode("pixels").alias("v")))
-    hist = values.groupBy("month", "v").agg(F.count(F.lit(1)).alias("c"))
+    per_row = distinct_value_counts(frames.filter(F.col("img_type") == "vil"))
+    hist = (per_row.join(broadcast_if_small(months), F.col("id") == F.col("_id"))
+                   .groupBy("month", F.col("value").alias("v")).agg(F.sum("n").alias("c")))
     upto = Window.partitionBy("month").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.withColumn("cum", F.sum("c").over(upto)).withColumn(
         "n", F.sum("c").over(Window.partitionBy("month")))
-    aggs = [F.first("n").alias("n_pixels")]
+    aggs = [F.first("n").cast("bigint").alias("n_pixels")]
     for q in quantiles:
         rank = F.ceil(F.col("n") * F.lit(q))
         aggs.append(F.min(F.when(F.col("cum") >= rank, F.col("v"))).cast("int")
@@ -82,12 +81,12 @@ def vil_pixel_quantiles(catalog: DataFrame, frames: DataFrame,
 
 def vil_standardization_fit(frames: DataFrame) -> DataFrame:
     """Count, mean and population standard deviation of all stored radar values."""
-    vil = distinct_frames(frames.filter(F.col("img_type") == "vil"))
     zero = F.lit(0).cast("bigint")
-    per_row = vil.select(
-        F.size("pixels").cast("bigint").alias("_n"),
-        F.aggregate("pixels", zero, lambda a, x: a + x).alias("_s"),
-        F.aggregate("pixels", zero, lambda a, x: a + x.cast("bigint") * x).alias("_ss"))
+    per_row = distinct_reductions(
+        frames.filter(F.col("img_type") == "vil"),
+        _n=F.size("pixels").cast("bigint"),
+        _s=F.aggregate("pixels", zero, lambda a, x: a + x),
+        _ss=F.aggregate("pixels", zero, lambda a, x: a + x.cast("bigint") * x))
     tot = per_row.agg(F.sum("_n").alias("n"), F.sum("_s").cast("double").alias("s"),
                       F.sum("_ss").cast("double").alias("ss"))
     mean = F.col("s") / F.col("n")
@@ -97,10 +96,8 @@ def vil_standardization_fit(frames: DataFrame) -> DataFrame:
 
 def vil_level_histogram(frames: DataFrame) -> DataFrame:
     """Pixel count per (id, frame, display band) of distinct radar frames."""
-    vil = distinct_frames(frames.filter(F.col("img_type") == "vil"))
-    bands = vil.select("id", "frame", F.explode("pixels").alias("v")).select(
-        "id", "frame", px.band_of(F.col("v")).alias("band"))
-    return bands.groupBy("id", "frame", "band").agg(F.count(F.lit(1)).alias("n"))
+    per_row = distinct_value_counts(frames.filter(F.col("img_type") == "vil"), px.band_of(F.col("_v")))
+    return per_row.groupBy("id", "frame", F.col("value").alias("band")).agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def every_third_frame(frames: DataFrame) -> DataFrame:
