@@ -33,6 +33,11 @@ def _key_condition(left: DataFrame, right: DataFrame, left_keys: list[str],
     return reduce(lambda a, b: a & b, parts)
 
 
+def _right_wins(lpart: DataFrame, rpart: DataFrame, name: str) -> Column:
+    """Clashing column: the right value when a right row matched, else the left one."""
+    return F.when(rpart["_matched"].isNotNull(), rpart[name]).otherwise(lpart[name]).alias(name)
+
+
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per distinct key (NULL is a key), all columns from the same row.
 
@@ -54,8 +59,9 @@ def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
 
     ``how='left'`` keeps every left row (right columns NULL without a match);
     ``how='inner'`` drops left rows without a match. The output has the left
-    columns, then the right side's non-key columns; the key appears once, with
-    the left side's name.
+    columns, then the right side's other columns; the key appears once, with
+    the left side's name. A column on both sides takes the right row's value
+    whenever a right row matched, even a NULL one.
 
     Right rows are first reduced to one per key. Left rows with a NULL key are
     joined apart from the rest against the single NULL-key right row (at most
@@ -67,15 +73,14 @@ def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
     if how not in ("left", "inner"):
         raise ValueError(f"lookup_join supports 'left' and 'inner', not {how!r}")
     clash = (set(left.columns) & set(right.columns)) - set(left_keys) - set(right_keys)
-    if clash:
-        raise ValueError(f"rename clashing columns before joining: {sorted(clash)}")
-    right_one = one_per_key(right, right_keys)
-    payload = [c for c in right_one.columns if c not in right_keys]
+    right_one = one_per_key(right, right_keys).withColumn("_matched", F.lit(True))
+    payload = [c for c in right_one.columns if c not in right_keys and c not in clash and c != "_matched"]
 
     def join(lpart: DataFrame, rpart: DataFrame, eq_null: bool) -> DataFrame:
         cond = _key_condition(lpart, rpart, left_keys, right_keys, eq_null)
         return lpart.join(rpart, cond, how).select(
-            *[lpart[c] for c in left.columns], *[rpart[c] for c in payload])
+            *[_right_wins(lpart, rpart, c) if c in clash else lpart[c] for c in left.columns],
+            *[rpart[c] for c in payload])
 
     if not null_safe or len(left_keys) != 1:
         return join(left, broadcast_if_small(right_one), null_safe)
@@ -94,7 +99,8 @@ def pair_join(left: DataFrame, right: DataFrame, left_keys: list[str],
 
     ``how`` is one of inner, left, right or full; unmatched rows of an outer
     side carry NULLs for the other side. Keys are coalesced into the left
-    names, so each key appears once. Skewed keys are split at run time by
+    names, so each key appears once; a column on both sides takes the right
+    row's value when one matched. Skewed keys are split at run time by
     adaptive execution's skew-join handling.
     """
     right_keys = right_keys or left_keys
@@ -102,14 +108,25 @@ def pair_join(left: DataFrame, right: DataFrame, left_keys: list[str],
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; use one of {JOIN_TYPES}")
     clash = (set(left.columns) & set(right.columns)) - set(left_keys) - set(right_keys)
-    if clash:
-        raise ValueError(f"rename clashing columns before joining: {sorted(clash)}")
-    cond = _key_condition(left, right, left_keys, right_keys, null_safe)
-    joined = left.join(right, cond, how)
-    keys = [F.coalesce(left[lk], right[rk]).alias(lk) for lk, rk in zip(left_keys, right_keys)]
-    rest_left = [left[c] for c in left.columns if c not in left_keys]
-    rest_right = [right[c] for c in right.columns if c not in right_keys]
-    return joined.select(*keys, *rest_left, *rest_right)
+    right = right.withColumn("_matched", F.lit(True))
+
+    def join(lpart: DataFrame, rpart: DataFrame, eq_null: bool) -> DataFrame:
+        cond = _key_condition(lpart, rpart, left_keys, right_keys, eq_null)
+        keys = [F.coalesce(lpart[lk], rpart[rk]).alias(lk) for lk, rk in zip(left_keys, right_keys)]
+        rest_left = [_right_wins(lpart, rpart, c) if c in clash else lpart[c]
+                     for c in left.columns if c not in left_keys]
+        rest_right = [rpart[c] for c in right.columns
+                      if c not in right_keys and c not in clash and c != "_matched"]
+        return lpart.join(rpart, cond, how).select(*keys, *rest_left, *rest_right)
+
+    if not null_safe or len(left_keys) != 1 or how != "inner":
+        return join(left, right, null_safe)
+    # NULL keys (often one hot group) pair only with NULL keys: join them apart,
+    # broadcasting the right side's NULL rows when their size is checked small.
+    lk, rk = left_keys[0], right_keys[0]
+    keyed = join(left.filter(F.col(lk).isNotNull()), right.filter(F.col(rk).isNotNull()), False)
+    nulls = join(left.filter(F.col(lk).isNull()), broadcast_if_small(right.filter(F.col(rk).isNull())), True)
+    return keyed.unionByName(nulls)
 
 
 def unmatched_rows(left: DataFrame, right: DataFrame, left_keys: list[str],

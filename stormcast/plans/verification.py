@@ -4,7 +4,7 @@ Forecasts come from persistence (input frame ``12w + 12`` for every step)
 and from external models (``model_forecasts``, exact repeats removed). Each
 forecast frame is compared pixel by pixel with the true target frame of the
 same (id, window, step), in stored units, for the samples of the nowcast
-dataset. Pixel comparisons run inside each row's arrays (``zip_with``); only
+dataset. Only frames are read; the dataset itself is not materialized. Pixel comparisons run inside each row's arrays (``zip_with``); only
 per-row counts reach the aggregation.
 """
 
@@ -12,33 +12,49 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stormcast.plans.nowcast import N_IN, nowcast_dataset
+from stormcast.plans.nowcast import (BATCH, N_IN, N_OUT, N_WINDOWS, STRIDE, event_frames, nowcast_events,
+                                     numbered_events, window_slots)
+from stormcast.plans.samples import DEFAULT_AFTER
 from stormcast.sources.tables import read_table
 
 THRESHOLD = 74
 PERSISTENCE = "persistence"
 
 
-def forecast_pairs(dataset: DataFrame, forecasts: DataFrame) -> DataFrame:
+def forecast_pairs(catalog: DataFrame, frames: DataFrame, forecasts: DataFrame,
+                   batch: int = BATCH, after: str | None = DEFAULT_AFTER) -> DataFrame:
     """Rows (model, id, window, step, truth, forecast) for every compared forecast.
 
-    ``forecasts`` has (model, id, window, step, pixels). Persistence
-    forecasts are derived from the dataset's last input frame.
+    Samples are the nowcast dataset's (same selection and numbering, short
+    batch tail dropped). ``forecasts`` has (model, id, window, step, pixels);
+    persistence forecasts repeat input frame ``12w + 12``. Truth, persistence
+    and model forecasts are each hash-partitioned once on (id, window, step):
+    exact repeats are removed within that partitioning and both joins reuse
+    it, so every pixel array crosses the network once.
     """
-    truth = dataset.filter(F.col("role") == "OUT").select(
-        "id", "window", "step", F.col("pixels").alias("truth"))
-    last_in = dataset.filter((F.col("role") == "IN") & (F.col("step") == N_IN - 1)).select(
-        F.col("id").alias("_id"), F.col("window").alias("_w"), F.col("pixels").alias("forecast")).dropDuplicates(
-        ["_id", "_w"])
-    persistence = truth.join(last_in, (F.col("id") == F.col("_id")) & (F.col("window") == F.col("_w"))).select(
-        F.lit(PERSISTENCE).alias("model"), "id", "window", "step", "truth", "forecast")
-    models = forecasts.dropDuplicates().select(
-        "model", F.col("id").alias("_id"), F.col("window").alias("_w"), F.col("step").alias("_s"),
-        F.col("pixels").alias("forecast"))
-    external = truth.join(models, (F.col("id") == F.col("_id")) & (F.col("window") == F.col("_w"))
-                          & (F.col("step") == F.col("_s"))).select(
-        "model", "id", "window", "step", "truth", "forecast")
-    return persistence.unionByName(external)
+    spark = frames.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["id", "window", "step"]
+    events = numbered_events(nowcast_events(catalog, frames, after), batch)
+    stored = event_frames(frames, events, distinct=False)
+    truth = (stored.select("id", F.explode(window_slots(F.col("frame"))).alias("_s"), "pixels")
+                   .filter(F.col("_s.role") == "OUT")
+                   .select("id", F.col("_s.window").cast("int").alias("window"),
+                           F.col("_s.step").cast("int").alias("step"), F.col("pixels").alias("truth"))
+                   .repartition(n, *keys).dropDuplicates())
+    last_inputs = [STRIDE * w + N_IN - 1 for w in range(N_WINDOWS)]
+    persistence = (stored.filter(F.col("frame").isin(last_inputs))
+                         .select("id", ((F.col("frame") - (N_IN - 1)) / STRIDE).cast("int").alias("window"),
+                                 F.explode(F.sequence(F.lit(0), F.lit(N_OUT - 1))).alias("step"),
+                                 F.col("pixels").alias("forecast"))
+                         .repartition(n, *keys).dropDuplicates())
+    models = (forecasts.select("model", "id", F.col("window").cast("int").alias("window"),
+                               F.col("step").cast("int").alias("step"), F.col("pixels").alias("forecast"))
+                       .repartition(n, *keys).dropDuplicates())
+    from_persistence = truth.join(persistence, keys).select(
+        F.lit(PERSISTENCE).alias("model"), *keys, "truth", "forecast")
+    from_models = truth.join(models, keys).select("model", *keys, "truth", "forecast")
+    return from_persistence.unionByName(from_models)
 
 
 def _count_class(classes: Column, code: int) -> Column:
@@ -86,8 +102,8 @@ def mse_by_lead(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    dataset = nowcast_dataset(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"))
-    return forecast_pairs(dataset, read_table(spark, root, "model_forecasts"))
+    return forecast_pairs(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"),
+                          read_table(spark, root, "model_forecasts"))
 
 
 def forecast_verification_job(spark: SparkSession, root: str) -> DataFrame:
