@@ -7,6 +7,8 @@ job counts pixels; element-wise transforms keep every row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stormcast.functions import pixels as px
@@ -100,9 +102,19 @@ def vil_level_histogram(frames: DataFrame) -> DataFrame:
     return per_row.groupBy("id", "frame", F.col("value").alias("band")).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def select_frames(frames: DataFrame, wanted: Sequence[int]) -> DataFrame:
+    """Frame rows whose frame number is in ``wanted`` (the filter reaches the scan)."""
+    return frames.filter(F.col("frame").isin([int(f) for f in wanted]))
+
+
+def cast_pixels(frames: DataFrame, to: str = "float") -> DataFrame:
+    """Pixels converted from the stored integer type to ``array<to>``."""
+    return frames.withColumn("pixels", F.col("pixels").cast(f"array<{to}>"))
+
+
 def every_third_frame(frames: DataFrame) -> DataFrame:
-    """Distinct frame rows of frames 0, 3, ..., 48 (the filter reaches the scan)."""
-    return distinct_frames(frames.filter(F.col("frame").isin(list(range(0, 49, 3)))))
+    """Distinct frame rows of frames 0, 3, ..., 48."""
+    return distinct_frames(select_frames(frames, range(0, 49, 3)))
 
 
 # ------------------------------------------------------------------- jobs

@@ -114,6 +114,27 @@ def assign_batches(numbered: DataFrame, batch_size: int = DEFAULT_BATCH,
     return numbered.withColumn("batch", batch.cast("bigint")).filter(F.col("batch") < n_batches)
 
 
+def batch_count(index: DataFrame, batch_size: int = DEFAULT_BATCH, max_batches: int | None = None) -> DataFrame:
+    """Number of full batches: ``floor(n / batch_size)``, capped by ``max_batches``."""
+    n = F.floor(F.count(F.lit(1)) / batch_size)
+    if max_batches is not None:
+        n = F.least(n, F.lit(max_batches))
+    return index.agg(n.cast("bigint").alias("n_batches"))
+
+
+def unwrap_time(index: DataFrame, n_frames: int = 49) -> DataFrame:
+    """One single-frame sample per event and frame (``frame`` 0 .. n_frames-1)."""
+    return index.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_frames - 1))).alias("frame"))
+
+
+def lookup_event(catalog: DataFrame, ids: DataFrame | Sequence[str], img_type: str | None = None) -> DataFrame:
+    """Catalog rows of the given events (a list, or a DataFrame with ``id``), optionally one sensor."""
+    out = catalog if img_type is None else catalog.filter(F.col("img_type") == img_type)
+    if isinstance(ids, DataFrame):
+        return out.join(broadcast_if_small(ids.select("id").distinct()), "id", "left_semi")
+    return out.filter(F.col("id").isin(list(ids)))
+
+
 def batch_range(batched: DataFrame, offset: int = 0, n_batches: int = -1) -> DataFrame:
     """Batches ``offset .. offset + n_batches - 1`` (-1: all from offset), clipped at the end."""
     out = batched.filter(F.col("batch") >= offset)
