@@ -84,18 +84,17 @@ def numbered_events(events: DataFrame, batch: int = BATCH, drop_tail: bool = Tru
     return numbered
 
 
-def nowcast_dataset(catalog: DataFrame, frames: DataFrame, batch: int = BATCH,
-                    after: str | None = DEFAULT_AFTER, distinct: bool = True) -> DataFrame:
-    """The nowcast dataset rows (sample, role, step) with their pixels.
+def dataset_from_events(numbered: DataFrame, frames: DataFrame, batch: int = BATCH,
+                        distinct: bool = True) -> DataFrame:
+    """Dataset rows (sample, role, step) for numbered events (id, b, q).
 
     With ``distinct=False`` exact repeats of a frame row are left in (each
     repeat yields identical dataset rows); the writer removes them inside its
     own range shuffle instead of shuffling pixels twice.
     """
-    events = numbered_events(nowcast_events(catalog, frames, after), batch)
-    keyed = events.select(F.col("id").alias("_id"), "b", "q", "n_events")
-    pix = event_frames(frames, events, distinct=distinct).join(broadcast_if_small(keyed),
-                                                                F.col("id") == F.col("_id"))
+    keyed = numbered.select(F.col("id").alias("_id"), "b", "q")
+    pix = event_frames(frames, numbered, distinct=distinct).join(broadcast_if_small(keyed),
+                                                                  F.col("id") == F.col("_id"))
     slots = pix.select("*", F.explode(window_slots(F.col("frame"))).alias("_s"))
     sample_idx = (F.lit(N_WINDOWS * batch) * F.col("b") + F.lit(batch) * F.col("_s.window") + F.col("q"))
     return slots.select(sample_idx.cast("bigint").alias("sample_idx"), "id",
@@ -103,20 +102,26 @@ def nowcast_dataset(catalog: DataFrame, frames: DataFrame, batch: int = BATCH,
                         F.col("_s.step").cast("int").alias("step"), "height", "width", "pixels")
 
 
-def write_nowcast_dataset(dataset: DataFrame, path: str, n_chunks: int = N_CHUNKS,
+def nowcast_dataset(catalog: DataFrame, frames: DataFrame, batch: int = BATCH,
+                    after: str | None = DEFAULT_AFTER, distinct: bool = True) -> DataFrame:
+    """The nowcast dataset rows (sample, role, step) with their pixels."""
+    numbered = numbered_events(nowcast_events(catalog, frames, after), batch)
+    return dataset_from_events(numbered, frames, batch, distinct)
+
+
+def write_nowcast_dataset(dataset: DataFrame, path: str, n_samples: int, n_chunks: int = N_CHUNKS,
                           n_tasks: int | None = None) -> DataFrame:
     """Replace the dataset at ``path``, in ``n_chunks`` chunk folders by sample_idx range.
 
-    Chunk ``c`` holds samples ``[c * m, (c + 1) * m)`` with ``m = ceil(n / n_chunks)``
-    for ``n`` samples (sample_idx runs 0..n-1), so every sample, with all its
-    rows, lands in exactly one chunk. Rows are range-partitioned on
-    (sample_idx, role, step); exact repeats are dropped within that same
-    partitioning (no second shuffle), and each task writes sorted files into
-    the chunk folders its range covers.
+    Chunk ``c`` holds samples ``[c * m, (c + 1) * m)`` with
+    ``m = ceil(n_samples / n_chunks)`` (sample_idx runs 0..n_samples-1), so
+    every sample, with all its rows, lands in exactly one chunk. Rows are
+    range-partitioned on (sample_idx, role, step); exact repeats are dropped
+    within that same partitioning (no second shuffle), and each task writes
+    sorted files into the chunk folders its range covers.
     """
     spark = dataset.sparkSession
-    n = dataset.agg(F.max("sample_idx")).first()[0]
-    per_chunk = max(1, -(-((n if n is not None else -1) + 1) // n_chunks))
+    per_chunk = max(1, -(-n_samples // n_chunks))
     keys = ["sample_idx", "role", "step"]
     tasks = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunked = (dataset.repartitionByRange(tasks, *keys).dropDuplicates()
@@ -127,11 +132,16 @@ def write_nowcast_dataset(dataset: DataFrame, path: str, n_chunks: int = N_CHUNK
     return spark.read.parquet(path).drop("chunk")
 
 
-def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Build the dataset from the tables under ``root`` and store it at ``out_path``."""
-    dataset = nowcast_dataset(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"),
-                              distinct=False)
-    return write_nowcast_dataset(dataset, out_path)
+def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str, batch: int = BATCH) -> DataFrame:
+    """Build the dataset from the tables under ``root`` and store it at ``out_path``.
+
+    The sample count comes from the stored (checkpointed) event numbering, so
+    sizing the chunks costs no pass over the frames.
+    """
+    frames = read_table(spark, root, "sensor_frames")
+    numbered = numbered_events(nowcast_events(read_table(spark, root, "event_catalog"), frames), batch)
+    n_samples = numbered.count() * N_WINDOWS
+    return write_nowcast_dataset(dataset_from_events(numbered, frames, batch, distinct=False), out_path, n_samples)
 
 
 def make_trigger_handler(spark: SparkSession, root: str, out_path: str) -> Callable[[object, object], dict]:
@@ -190,8 +200,9 @@ def persistence_forecast(catalog: DataFrame, frames: DataFrame, after: str | Non
 # ------------------------------------------------------------------- jobs
 
 
-def _dataset(spark: SparkSession, root: str) -> DataFrame:
-    return nowcast_dataset(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"))
+def _dataset(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    return nowcast_dataset(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"),
+                           distinct=distinct)
 
 
 def nowcast_dataset_build_job(spark: SparkSession, root: str) -> DataFrame:
@@ -202,15 +213,20 @@ def nowcast_dataset_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_shard_read_job(spark: SparkSession, root: str) -> DataFrame:
-    return read_training_shard(_dataset(spark, root), rank=1, size=4)
+    """Worker 1 of 4's samples, standardized; repeats are dropped after the shard filter."""
+    shard = read_training_shard(_dataset(spark, root, distinct=False), rank=1, size=4, standardized=False)
+    shard = shard.select("sample_idx", "role", "step", "pixels").dropDuplicates()
+    return shard.select("sample_idx", "role", "step", standardize(F.col("pixels")).alias("z"))
 
 
 def samples_at_index_job(spark: SparkSession, root: str) -> DataFrame:
-    return samples_at_index(_dataset(spark, root), [0, 9, 25, 1000000])
+    """Samples 0, 9, 25 and 1000000; repeats are dropped after the lookup."""
+    return samples_at_index(_dataset(spark, root, distinct=False), [0, 9, 25, 1000000]).dropDuplicates()
 
 
 def dataset_shape_job(spark: SparkSession, root: str) -> DataFrame:
-    return dataset_shape(_dataset(spark, root))
+    """Shape per role; distinct counts and maxima need no repeat removal."""
+    return dataset_shape(_dataset(spark, root, distinct=False))
 
 
 def persistence_forecast_job(spark: SparkSession, root: str) -> DataFrame:

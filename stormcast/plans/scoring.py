@@ -97,7 +97,9 @@ def multichannel_frames(catalog: DataFrame, frames: DataFrame, flashes: DataFram
     kept = strided(numbered, rank, size, end).select("position", "id")
     rasters = [t for t in (*MULTICHANNEL_INPUTS, MULTICHANNEL_TARGET) if t != LIGHTNING_TYPE]
     raw = (frames.filter(F.col("img_type").isin(rasters))
-                 .join(broadcast_if_small(kept.select("id")), "id", "left_semi").dropDuplicates())
+                 .join(broadcast_if_small(kept.select("id")), "id", "left_semi"))
+    # min() ignores exact repeats, so one grouped shuffle both drops them and
+    # assembles the channels of a frame.
     per_frame = raw.groupBy("id", "frame").agg(*[
         F.min(F.when(F.col("img_type") == t, F.col("pixels"))).alias(t) for t in rasters])
     complete = per_frame.filter(F.greatest(*[F.col(t).isNull().cast("int") for t in rasters]) == 0)
