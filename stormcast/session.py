@@ -16,10 +16,31 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Frame rows are wide (a radar frame is ~300 KB): keep columnar read
+    # batches and Arrow batches to Python at a size that fits task memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.ui.enabled": "false",
 }
 
 
+def recommended_conf(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster run over ``input_bytes`` of input.
+
+    Aim for shuffle partitions of about ``target_partition_bytes`` (at least
+    two per core), let adaptive execution merge small ones and split skewed
+    ones, and read files in splits of the same size.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "stormcast",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's default settings."""
