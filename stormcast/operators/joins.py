@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stormcast.operators.sizing import broadcast_if_small
+from stormcast.operators.sizing import broadcast_if_small, fits_broadcast
 
 JOIN_TYPES = ("inner", "left", "right", "full")
 
@@ -63,10 +63,12 @@ def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
     the left side's name. A column on both sides takes the right row's value
     whenever a right row matched, even a NULL one.
 
-    Right rows are first reduced to one per key. Left rows with a NULL key are
-    joined apart from the rest against the single NULL-key right row (at most
-    one row, so broadcasting it is safe); the rest joins on plain equality,
-    broadcasting the reduced right side only when its size is checked small.
+    Right rows are first reduced to one per key. When the reduced right side
+    passes the broadcast size check, one broadcast hash join does the work
+    (the left side is never shuffled, so no key can be hot). Otherwise the
+    join shuffles, and left rows with a NULL key (often one hot group) are
+    joined apart against the single NULL-key right row (at most one row, so
+    broadcasting it is safe) while the rest joins on plain equality.
     """
     right_keys = right_keys or left_keys
     _check_keys(left_keys, right_keys)
@@ -82,13 +84,14 @@ def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
             *[_right_wins(lpart, rpart, c) if c in clash else lpart[c] for c in left.columns],
             *[rpart[c] for c in payload])
 
+    if fits_broadcast(right_one):
+        # Broadcast hash join: no shuffle of the left side, so no key is hot.
+        return join(left, F.broadcast(right_one), null_safe)
     if not null_safe or len(left_keys) != 1:
-        return join(left, broadcast_if_small(right_one), null_safe)
+        return join(left, right_one, null_safe)
     lk, rk = left_keys[0], right_keys[0]
-    keyed = join(left.filter(F.col(lk).isNotNull()),
-                 broadcast_if_small(right_one.filter(F.col(rk).isNotNull())), False)
-    nulls = join(left.filter(F.col(lk).isNull()),
-                 F.broadcast(right_one.filter(F.col(rk).isNull())), True)
+    keyed = join(left.filter(F.col(lk).isNotNull()), right_one.filter(F.col(rk).isNotNull()), False)
+    nulls = join(left.filter(F.col(lk).isNull()), F.broadcast(right_one.filter(F.col(rk).isNull())), True)
     return keyed.unionByName(nulls)
 
 
@@ -119,10 +122,13 @@ def pair_join(left: DataFrame, right: DataFrame, left_keys: list[str],
                       if c not in right_keys and c not in clash and c != "_matched"]
         return lpart.join(rpart, cond, how).select(*keys, *rest_left, *rest_right)
 
+    if fits_broadcast(right):
+        return join(left, F.broadcast(right), null_safe)
     if not null_safe or len(left_keys) != 1 or how != "inner":
         return join(left, right, null_safe)
-    # NULL keys (often one hot group) pair only with NULL keys: join them apart,
-    # broadcasting the right side's NULL rows when their size is checked small.
+    # A shuffle join: NULL keys (often one hot group) pair only with NULL keys,
+    # so join them apart, broadcasting the right side's NULL rows when their
+    # size is checked small.
     lk, rk = left_keys[0], right_keys[0]
     keyed = join(left.filter(F.col(lk).isNotNull()), right.filter(F.col(rk).isNotNull()), False)
     nulls = join(left.filter(F.col(lk).isNull()), broadcast_if_small(right.filter(F.col(rk).isNull())), True)

@@ -58,3 +58,13 @@ def test_bad_arguments(sides):
         joins.pair_join(left, right, ["k"], how="sideways")
     with pytest.raises(ValueError):
         joins.lookup_join(left, right, [], [])
+
+
+def test_shuffle_path_matches_broadcast_path(spark, sides, monkeypatch):
+    left, right = sides
+    expected = {how: rows(joins.lookup_join(left, right, ["k"], how=how)) for how in ("left", "inner")}
+    pairs = rows(joins.pair_join(left, right, ["k"]))
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df, *a, **k: False)
+    for how in ("left", "inner"):
+        assert rows(joins.lookup_join(left, right, ["k"], how=how)) == expected[how]
+    assert rows(joins.pair_join(left, right, ["k"])) == pairs
