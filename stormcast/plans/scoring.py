@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 from stormcast.functions.pixels import NORMALIZE_PARAMS, VIL_MEAN, VIL_SCALE, normalize, standardize
 from stormcast.operators.grids import cell_counts, dense_grids, flashes_of
-from stormcast.operators.ordinal import global_ordinal
+from stormcast.operators.ordinal import global_ordinal, seeded_order_key
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.nowcast import N_IN, N_OUT
-from stormcast.plans.samples import DEFAULT_AFTER, assign_batches, numbered_samples, sample_index, strided
+from stormcast.plans.samples import DEFAULT_AFTER, assign_batches, sample_index, strided, unwrap_time
 from stormcast.schemas import LIGHTNING_TYPE
-from stormcast.sources.tables import read_table
 from stormcast.session import ship_code_to_workers
+from stormcast.sources.tables import read_table
 
 ModelFactory = Callable[[], Callable[..., object]]
 MULTICHANNEL_INPUTS = ("ir069", "ir107", LIGHTNING_TYPE)
@@ -135,36 +135,54 @@ def score_multichannel(samples: DataFrame, factory: ModelFactory, shapes: Sequen
 def aligned_batches(catalog: DataFrame, frames: DataFrame, flashes: DataFrame,
                     x_types: Sequence[str] = MULTICHANNEL_INPUTS, y_types: Sequence[str] = (MULTICHANNEL_TARGET,),
                     batch_size: int = 8, normalized: bool = True, after: str | None = DEFAULT_AFTER,
-                    params: Mapping[str, tuple[float, float]] = NORMALIZE_PARAMS) -> DataFrame:
+                    params: Mapping[str, tuple[float, float]] = NORMALIZE_PARAMS,
+                    shuffle_seed: int | None = None, epoch: int = 0, unwrap: bool = False,
+                    n_frames: int = 49, value_type: str = "float") -> DataFrame:
     """Batches of co-located input (``x``) and target (``y``) sequences, long form.
 
     Samples are the events with exactly one row of every requested sensor
-    (after ``after``, no missing data), numbered in id order and cut into full
-    batches. One row per sample, role, sensor and frame: raster pixels
-    (normalized per sensor when ``normalized``) or lightning cell counts.
+    (after ``after``, no missing data); with ``unwrap`` each (event, frame) is
+    a sample of its own. Samples are ordered by id (and frame), or by a seeded
+    pseudo-random key for ``shuffle_seed`` and ``epoch``, numbered, and cut
+    into full batches. One row per sample, role, sensor and frame: raster
+    pixels (normalized per sensor when ``normalized``) or lightning cell
+    counts, as ``array<value_type>``.
     """
     types = [*x_types, *y_types]
-    batched = assign_batches(numbered_samples(sample_index(catalog, types, after)), batch_size)
-    kept = batched.select("id", "position", "batch")
+    index = sample_index(catalog, types, after).select("id")
+    keys = ["id"]
+    if unwrap:
+        index = unwrap_time(index, n_frames).withColumn("frame", F.col("frame").cast("int"))
+        keys = ["id", "frame"]
+    if shuffle_seed is not None:
+        sample_key = F.concat_ws(":", *[F.col(k).cast("string") for k in keys])
+        index = index.withColumn("_key", seeded_order_key(shuffle_seed, epoch, sample_key))
+        order = ["_key", *keys]
+    else:
+        order = keys
+    numbered = global_ordinal(index, order, "position", "n_samples")
+    kept = assign_batches(numbered, batch_size).select(*keys, "position", "batch")
     role = F.when(F.col("img_type").isin(list(x_types)), "x").otherwise("y")
+    events = kept.select("id").distinct()
     parts = []
     rasters = [t for t in types if t != LIGHTNING_TYPE]
     if rasters:
         raw = (frames.filter(F.col("img_type").isin(rasters))
-                     .join(broadcast_if_small(kept.select("id")), "id", "left_semi").dropDuplicates())
+                     .join(broadcast_if_small(events), "id", "left_semi").dropDuplicates())
         values = (normalize(F.col("pixels"), F.col("img_type"), params) if normalized
                   else F.col("pixels").cast("array<double>"))
         parts.append(raw.select("id", "img_type", "frame", values.alias("values")))
     if LIGHTNING_TYPE in types:
-        grids = dense_grids(cell_counts(flashes_of(flashes, kept)), kept)
+        grids = dense_grids(cell_counts(flashes_of(flashes, events)), events)
         parts.append(grids.select("id", F.lit(LIGHTNING_TYPE).alias("img_type"), "frame",
                                   F.col("counts").cast("array<double>").alias("values")))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    return (stacked.join(kept, "id")
+    return (stacked.join(kept, keys)
                    .select("batch", "position", "id", role.alias("role"), "img_type",
-                           F.col("frame").cast("int").alias("frame"), "values"))
+                           F.col("frame").cast("int").alias("frame"),
+                           F.col("values").cast(f"array<{value_type}>").alias("values")))
 
 
 # ------------------------------------------------------------------- jobs

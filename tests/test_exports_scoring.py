@@ -74,3 +74,17 @@ def test_multichannel_shard_partition(spark, sf):
     assert not (a & b) and a | b == keys(everything)
     row = everything.first()
     assert len(row.lght) == 2304 and len(row.ir069) == 16 and len(row.vil) == 64
+
+
+def test_aligned_batches_options(spark, sf):
+    args = [spark.read.parquet(f"{sf}/{t}.parquet") for t in ("event_catalog", "sensor_frames", "flashes")]
+    plain = scoring.aligned_batches(*args, x_types=("lght",), y_types=("vil",))
+    shuffled = scoring.aligned_batches(*args, x_types=("lght",), y_types=("vil",), shuffle_seed=42, epoch=1)
+    ids = lambda df: {r.id for r in df.select("id").distinct().collect()}
+    n_events = len(ids(plain))
+    assert n_events % 8 == 0 and len(ids(shuffled)) == n_events
+    assert plain.filter("img_type = 'lght'").groupBy("id").count().filter("count != 49").count() == 0
+    unwrapped = scoring.aligned_batches(*args, x_types=("lght",), y_types=("vil",), unwrap=True)
+    per_sample = unwrapped.groupBy("position").agg(F.countDistinct("frame").alias("f"))
+    assert per_sample.filter("f != 1").count() == 0
+    assert dict(unwrapped.dtypes)["values"] == "array<float>"
