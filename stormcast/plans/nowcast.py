@@ -175,6 +175,7 @@ def read_training_shard(dataset: DataFrame, rank: int, size: int, end: int | Non
 def samples_at_index(dataset: DataFrame, indices: list[int]) -> DataFrame:
     """All rows of the requested samples; unknown indices return nothing."""
     wanted = dataset.sparkSession.createDataFrame([(int(i),) for i in indices], "sample_idx bigint")
+    # The requested indices are the caller's list, already held in memory.
     return dataset.join(F.broadcast(wanted.distinct()), "sample_idx", "left_semi")
 
 

@@ -186,6 +186,7 @@ def complete_event_ids(catalog: DataFrame, types: Sequence[str] = RASTER_TYPES)
 def last_event_rows(catalog: DataFrame, types: Sequence[str] = RASTER_TYPES) -> DataFrame:
     """All catalog rows of the greatest complete id (binary order)."""
     last = complete_event_ids(catalog, types).agg(F.max("id").alias("_last"))
+    # A global aggregate: exactly one row, so broadcasting it is safe.
     return catalog.join(F.broadcast(last), F.col("id") == F.col("_last"), "left_semi")
 
 
