@@ -11,7 +11,6 @@ a window over an event, so a hot event id costs no more than any other.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
