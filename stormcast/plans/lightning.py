@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stormcast.functions.times import plus_seconds
-from stormcast.operators.grids import (cell_counts, dense_grids, flashes_of, frame_cell_counts,
+from stormcast.operators.grids import (GRID_SIDE, cell_counts, dense_grids, flashes_of, frame_cell_counts,
                                        in_grid, lightning_event_ids, lightning_event_times)
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.sources.tables import read_table
@@ -131,3 +131,57 @@ cells AS (SELECT ev.id, f.frame, k.k FROM ev,
 SELECT cells.id, cells.frame, list(CAST(coalesce(c.n, 0) AS INTEGER) ORDER BY cells.k) AS counts
 FROM cells LEFT JOIN c ON cells.id = c.id AND cells.frame = c.frame AND cells.k = c.k
 GROUP BY cells.id, cells.frame"""
+
+
+def lightning_radar_overlap(catalog: DataFrame, flashes: DataFrame, frames: DataFrame,
+                            threshold: int = 74, missing: int = 255) -> DataFrame:
+    """Per lightning event and frame: how much lightning falls on heavy radar echo.
+
+    Each in-bounds flash cell (full-grid frame rule) is mapped onto the
+    event's stored radar frame of the same number: pixel
+    ``(floor(y * height / 48), floor(x * width / 48))``. Heavy means a radar
+    value ``>= threshold`` that is not the missing marker. Frames with no
+    flashes, no radar frame, or two different radar rows are left out.
+    Output: cells with flashes, flash count, and both counted on heavy echo,
+    plus the heavy share of flashes.
+    """
+    cells = cell_counts(flashes_of(flashes, lightning_event_ids(catalog)))
+    radar = (frames.filter(F.col("img_type") == "vil")
+                   .groupBy("id", "frame")
+                   .agg(F.min(F.struct("height", "width", "pixels")).alias("_lo"),
+                        F.max(F.struct("height", "width", "pixels")).alias("_hi"))
+                   .filter(F.col("_lo") == F.col("_hi"))
+                   .select(F.col("id").alias("_id"), F.col("frame").alias("_frame"), "_lo.*"))
+    joined = cells.join(radar, (F.col("id") == F.col("_id")) & (F.col("frame") == F.col("_frame")))
+    ry = F.floor(F.col("y") * F.col("height") / GRID_SIDE)
+    rx = F.floor(F.col("x") * F.col("width") / GRID_SIDE)
+    value = F.try_element_at("pixels", (ry * F.col("width") + rx + 1).cast("int"))
+    heavy = (value >= threshold) & (value != missing)
+    return (joined.groupBy("id", "frame")
+                  .agg(F.count(F.lit(1)).alias("n_cells"), F.sum("n").cast("bigint").alias("n_flashes"),
+                       F.count(F.when(heavy, 1)).alias("n_cells_heavy"),
+                       F.coalesce(F.sum(F.when(heavy, F.col("n"))), F.lit(0)).cast("bigint").alias("n_flashes_heavy"))
+                  .withColumn("heavy_share", F.col("n_flashes_heavy") / F.col("n_flashes")))
+
+
+def lightning_radar_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    return lightning_radar_overlap(read_table(spark, root, "event_catalog"), read_table(spark, root, "flashes"),
+                                   read_table(spark, root, "sensor_frames"))
+
+
+LIGHTNING_RADAR_OVERLAP_SQL = """
+WITH ev AS (SELECT DISTINCT id FROM event_catalog WHERE img_type = 'lght'),
+c AS (SELECT id, CAST(least(greatest(floor((t + 7200) / 300), 0), 48) AS INTEGER) AS frame,
+             floor(y) AS y, floor(x) AS x, count(*) AS n
+      FROM flashes WHERE id IN (SELECT id FROM ev) AND x >= 0 AND x < 48 AND y >= 0 AND y < 48
+      GROUP BY 1, 2, 3, 4),
+d AS (SELECT DISTINCT id, frame, height, width, pixels FROM sensor_frames WHERE img_type = 'vil'),
+r AS (SELECT d.* FROM d JOIN (SELECT id, frame FROM d GROUP BY 1, 2 HAVING count(*) = 1) u USING (id, frame)),
+j AS (SELECT c.id, c.frame, c.n,
+             r.pixels[CAST(floor(c.y * r.height / 48) * r.width + floor(c.x * r.width / 48) + 1 AS INTEGER)] AS v
+      FROM c JOIN r ON c.id = r.id AND c.frame = r.frame)
+SELECT id, frame, count(*) AS n_cells, CAST(sum(n) AS BIGINT) AS n_flashes,
+       count(CASE WHEN v >= 74 AND v <> 255 THEN 1 END) AS n_cells_heavy,
+       CAST(coalesce(sum(CASE WHEN v >= 74 AND v <> 255 THEN n END), 0) AS BIGINT) AS n_flashes_heavy,
+       coalesce(sum(CASE WHEN v >= 74 AND v <> 255 THEN n END), 0) / sum(n) AS heavy_share
+FROM j GROUP BY id, frame"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stormcast.plans.nowcast import (BATCH, N_IN, N_OUT, N_WINDOWS, STRIDE, event_frames, nowcast_events,
                                      numbered_events, window_slots)
+from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER
 from stormcast.sources.tables import read_table
 
@@ -61,21 +62,22 @@ def _count_class(classes: Column, code: int) -> Column:
     return F.size(F.filter(classes, lambda c: c == code))
 
 
-def contingency_counts(pairs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def contingency_counts(pairs: DataFrame, threshold: int = THRESHOLD, by: tuple[str, ...] = ()) -> DataFrame:
     """Per model and step: hits, misses, false alarms, correct negatives and compared samples.
 
     A pixel is 'yes' when ``>= threshold``. Class codes per pixel: 4 hit,
     3 miss, 2 false alarm, 1 correct negative, 0 when either value is missing.
+    ``by`` adds grouping columns of ``pairs`` (placed after the model).
     """
     def classify(t: Column, f: Column) -> Column:
         yes_t, yes_f = t >= threshold, f >= threshold
         return (F.when(t.isNull() | f.isNull(), 0).when(yes_t & yes_f, 4).when(yes_t, 3)
                  .when(yes_f, 2).otherwise(1))
     classes = F.zip_with("truth", "forecast", classify)
-    per_row = pairs.select("model", "step", classes.alias("_c")).select(
-        "model", "step", *[_count_class(F.col("_c"), k).alias(n) for k, n in
-                           [(4, "_h"), (3, "_m"), (2, "_fa"), (1, "_cn")]])
-    return per_row.groupBy("model", "step").agg(
+    per_row = pairs.select("model", *by, "step", classes.alias("_c")).select(
+        "model", *by, "step", *[_count_class(F.col("_c"), k).alias(n) for k, n in
+                                [(4, "_h"), (3, "_m"), (2, "_fa"), (1, "_cn")]])
+    return per_row.groupBy("model", *by, "step").agg(
         (F.lit(5) * (F.col("step") + 1)).cast("int").alias("lead_minutes"),
         F.sum("_h").cast("bigint").alias("hits"), F.sum("_m").cast("bigint").alias("misses"),
         F.sum("_fa").cast("bigint").alias("false_alarms"),
@@ -83,10 +85,10 @@ def contingency_counts(pairs: DataFrame, threshold: int = THRESHOLD) -> DataFram
         F.count(F.lit(1)).alias("n_samples"))
 
 
-def skill_scores(counts: DataFrame) -> DataFrame:
-    """POD, FAR, CSI and bias per model and step; a zero denominator gives NULL."""
+def skill_scores(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """POD, FAR, CSI and bias per model (and ``by``) and step; a zero denominator gives NULL."""
     h, m, fa = F.col("hits").cast("double"), F.col("misses").cast("double"), F.col("false_alarms").cast("double")
-    return counts.select("model", "step", "lead_minutes",
+    return counts.select("model", *by, "step", "lead_minutes",
                          F.try_divide(h, h + m).alias("pod"), F.try_divide(fa, h + fa).alias("far"),
                          F.try_divide(h, h + m + fa).alias("csi"), F.try_divide(h + fa, h + m).alias("bias"))
 
@@ -118,20 +120,43 @@ def forecast_mse_by_lead_job(spark: SparkSession, root: str) -> DataFrame:
     return mse_by_lead(_pairs(spark, root))
 
 
+def skill_by_month(catalog: DataFrame, pairs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Skill scores per model, month of the event ('yyyy-MM' of its radar row) and lead time.
+
+    Per-row class counts are computed before the month is attached; the
+    month table (one row per event) joins the compact counts, not the pixels.
+    """
+    months = (catalog.filter(F.col("img_type") == "vil").groupBy("id")
+                     .agg(F.date_format(F.min("time_utc"), "yyyy-MM").alias("month"))
+                     .withColumnRenamed("id", "_id"))
+    dated = pairs.join(broadcast_if_small(months), F.col("id") == F.col("_id"))
+    return skill_scores(contingency_counts(dated, threshold, by=("month",)), by=("month",))
+
+
+def forecast_skill_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Skill of each model by month of the event and lead time."""
+    return skill_by_month(read_table(spark, root, "event_catalog"), _pairs(spark, root))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
-def _pairs_sql() -> str:
+def _pairs_sql(by_month: bool = False) -> str:
     from stormcast.plans.nowcast import NOWCAST_DATASET_SQL
+    month_cte = ("mo AS (SELECT id, strftime(min(time_utc), '%Y-%m') AS month FROM event_catalog "
+                 "WHERE img_type = 'vil' GROUP BY id),") if by_month else ""
+    px = ("px AS (SELECT model, mo.month, step, unnest(truth) AS t, unnest(fc) AS f FROM pairs JOIN mo USING (id))"
+          if by_month else "px AS (SELECT model, step, unnest(truth) AS t, unnest(fc) AS f FROM pairs)")
     return f"""
 WITH ds AS ({NOWCAST_DATASET_SQL}),
 truth AS (SELECT id, "window", step, pixels AS truth FROM ds WHERE role = 'OUT'),
 last_in AS (SELECT DISTINCT id, "window", pixels AS fc FROM ds WHERE role = 'IN' AND step = 12),
 mf AS (SELECT DISTINCT * FROM model_forecasts),
-pairs AS (SELECT 'persistence' AS model, t.step, t.truth, l.fc FROM truth t JOIN last_in l USING (id, "window")
+pairs AS (SELECT 'persistence' AS model, t.id, t.step, t.truth, l.fc FROM truth t JOIN last_in l USING (id, "window")
           UNION ALL
-          SELECT m.model, t.step, t.truth, m.pixels FROM truth t JOIN mf m
+          SELECT m.model, t.id, t.step, t.truth, m.pixels FROM truth t JOIN mf m
           ON m.id = t.id AND m."window" = t."window" AND m.step = t.step),
-px AS (SELECT model, step, unnest(truth) AS t, unnest(fc) AS f, row_number() OVER () AS r FROM pairs)"""
+{month_cte}
+{px}"""
 
 
 FORECAST_VERIFICATION_SQL = _pairs_sql() + """
@@ -155,3 +180,14 @@ SELECT model, step, lead_minutes,
        CASE WHEN hits + misses + false_alarms > 0 THEN hits / (hits + misses + false_alarms) END AS csi,
        CASE WHEN hits + misses > 0 THEN (hits + false_alarms) / (hits + misses) END AS bias
 FROM c"""
+
+FORECAST_SKILL_BY_MONTH_SQL = _pairs_sql(by_month=True) + """,
+c AS (SELECT model, month, step, count(CASE WHEN t >= 74 AND f >= 74 THEN 1 END) AS h,
+             count(CASE WHEN t >= 74 AND f < 74 THEN 1 END) AS m,
+             count(CASE WHEN t < 74 AND f >= 74 THEN 1 END) AS fa FROM px GROUP BY 1, 2, 3)
+SELECT model, month, step, CAST(5 * (step + 1) AS INTEGER) AS lead_minutes,
+       CASE WHEN h + m > 0 THEN h / (h + m) END AS pod,
+       CASE WHEN h + fa > 0 THEN fa / (h + fa) END AS far,
+       CASE WHEN h + m + fa > 0 THEN h / (h + m + fa) END AS csi,
+       CASE WHEN h + m > 0 THEN (h + fa) / (h + m) END AS bias
+FROM c"""

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
     (lightning.flash_activity_by_event_job, lightning.FLASH_ACTIVITY_BY_EVENT_SQL),
     (lightning.top_flash_events_job, lightning.TOP_FLASH_EVENTS_SQL),
     (lightning.daily_lightning_events_job, lightning.DAILY_LIGHTNING_EVENTS_SQL),
+    (lightning.lightning_radar_overlap_job, lightning.LIGHTNING_RADAR_OVERLAP_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_lightning_matches_sql(spark, request, job, sql, which):

@@ -14,6 +14,7 @@ from tests.oracle import assert_same_rows
     (verification.forecast_verification_job, verification.FORECAST_VERIFICATION_SQL),
     (verification.forecast_skill_scores_job, verification.FORECAST_SKILL_SCORES_SQL),
     (verification.forecast_mse_by_lead_job, verification.FORECAST_MSE_BY_LEAD_SQL),
+    (verification.forecast_skill_by_month_job, verification.FORECAST_SKILL_BY_MONTH_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_nowcast_matches_sql(spark, request, job, sql, which):
