@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     # batches and Arrow batches to Python at a size that fits task memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Streaming aggregation state (one entry per counted grid cell) lives in
+    # RocksDB on local disk, not on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
