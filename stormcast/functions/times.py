@@ -7,8 +7,6 @@ from pyspark.sql import Column, functions as F
 # Standard-time offsets (hours from UTC) of the zone names that storm reports
 # use without explicit hours.
 ZONE_OFFSETS = {"EST": -5, "CST": -6, "MST": -7, "PST": -8, "AKST": -9, "HST": -10}
-# Report time layout: day, month abbreviation (any case), two-digit year, 24-hour time.
-REPORT_TIME_FORMAT = "dd-MMM-yy HH:mm:ss"
 
 
 def plus_seconds(ts: Column, seconds: Column) -> Column:
@@ -30,12 +28,26 @@ def zone_offset_hours(zone: Column, known: dict[str, int] | None = None) -> Colu
     return F.when(explicit != "", explicit.cast("int")).otherwise(F.try_element_at(names, text))
 
 
+# Month abbreviations of report times, in calendar order.
+MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+# Report time text: day, month abbreviation, two-digit year (20yy), 24-hour time.
+REPORT_TIME_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+
+
 def report_time_utc(local_text: Column, zone: Column) -> Column:
     """UTC instant of a local report time such as '30-APR-19 14:52:00' in ``zone``.
 
-    UTC is local time minus the zone offset. Unparsable text or an unknown
-    zone gives NULL. Relies on the session time zone being UTC.
+    UTC is local time minus the zone offset. The instant is assembled from
+    the text's parts in UTC, so the result does not depend on the session
+    time zone. Unparsable text, an impossible date or an unknown zone gives NULL.
     """
-    local = F.try_to_timestamp(F.trim(local_text), F.lit(REPORT_TIME_FORMAT))
+    text = F.trim(local_text)
+    part = lambda i: F.regexp_extract(text, REPORT_TIME_PATTERN, i)
+    months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    month = F.try_element_at(months, F.upper(part(2)))
+    local = F.try_make_timestamp(
+        F.lit(2000) + part(3).cast("int"), month, part(1).cast("int"), part(4).cast("int"),
+        part(5).cast("int"), part(6).cast("decimal(8,6)"), F.lit("UTC"))
+    valid = text.rlike(REPORT_TIME_PATTERN)
     hours = zone_offset_hours(zone)
-    return local - F.make_dt_interval(F.lit(0), hours, F.lit(0), F.lit(0))
+    return F.when(valid, local - F.make_dt_interval(F.lit(0), hours, F.lit(0), F.lit(0)))

@@ -35,3 +35,15 @@ def test_damage_text(spark):
     df = spark.createDataFrame([(" 12.50K",), ("1.2m",), ("3B",), ("",), (None,), ("abc",), ("7",)], "d string")
     got = [r.v for r in df.select(storms.damage_dollars(F.col("d")).alias("v")).collect()]
     assert got == [12500.0, 1200000.0, 3e9, 0.0, 0.0, 0.0, 7.0]
+
+
+def test_report_times_ignore_session_zone(spark):
+    df = spark.createDataFrame([("10-MAR-19 02:30:00", "EST-5")], "t string, z string")
+    expr = report_time_utc(F.col("t"), F.col("z")).cast("long").alias("s")
+    utc = df.select(expr).first().s
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = df.select(expr).first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other == int(dt.datetime(2019, 3, 10, 7, 30, tzinfo=dt.timezone.utc).timestamp())
