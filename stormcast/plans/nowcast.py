@@ -42,9 +42,12 @@ DATASET_COLUMNS = ["sample_idx", "id", "window", "role", "step", "height", "widt
 
 
 def nowcast_events(catalog: DataFrame, frames: DataFrame, after: str | None = DEFAULT_AFTER,
-                   img_type: str = "vil") -> DataFrame:
-    """Ids of events eligible for the nowcast set (see module docstring)."""
-    rows = complete_data(filter_time_range(catalog.filter(F.col("img_type") == img_type), after))
+                   img_type: str = "vil", until: str | None = None) -> DataFrame:
+    """Ids of events eligible for the nowcast set (see module docstring).
+
+    ``after`` and ``until`` bound ``time_utc`` as ``after < time_utc <= until``.
+    """
+    rows = complete_data(filter_time_range(catalog.filter(F.col("img_type") == img_type), after, until))
     single = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).select("id")
     chosen = (frames.filter((F.col("img_type") == img_type) & F.col("frame").between(0, FRAMES - 1))
                     .join(broadcast_if_small(single), "id", "left_semi"))
@@ -109,6 +112,21 @@ def nowcast_dataset(catalog: DataFrame, frames: DataFrame, batch: int = BATCH,
     return dataset_from_events(numbered, frames, batch, distinct)
 
 
+def split_datasets(catalog: DataFrame, frames: DataFrame, cutoff: str = DEFAULT_AFTER,
+                   batch: int = BATCH, distinct: bool = True) -> DataFrame:
+    """Training and test datasets in one table, told apart by ``split``.
+
+    ``test`` holds events after ``cutoff`` and ``train`` those at or before
+    it; each side is numbered and batched on its own, so ``sample_idx`` runs
+    from 0 within a split.
+    """
+    parts = []
+    for name, after, until in (("train", None, cutoff), ("test", cutoff, None)):
+        numbered = numbered_events(nowcast_events(catalog, frames, after, until=until), batch)
+        parts.append(dataset_from_events(numbered, frames, batch, distinct).withColumn("split", F.lit(name)))
+    return parts[0].unionByName(parts[1])
+
+
 def write_nowcast_dataset(dataset: DataFrame, path: str, n_samples: int, n_chunks: int = N_CHUNKS,
                           n_tasks: int | None = None) -> DataFrame:
     """Replace the dataset at ``path``, in ``n_chunks`` chunk folders by sample_idx range.

@@ -49,3 +49,17 @@ def test_contingency_classes(spark):
                                   "model string, step int, truth array<int>, forecast array<int>")
     row = verification.contingency_counts(pairs).first()
     assert (row.hits, row.misses, row.false_alarms, row.correct_negatives) == (1, 1, 1, 1)
+
+
+def test_split_datasets(spark, sf):
+    catalog = spark.read.parquet(f"{sf}/event_catalog.parquet")
+    frames = spark.read.parquet(f"{sf}/sensor_frames.parquet")
+    both = nowcast.split_datasets(catalog, frames)
+    test_side = both.filter("split = 'test'").drop("split")
+    expected = nowcast.nowcast_dataset(catalog, frames)
+    key = lambda df: sorted((r.sample_idx, r.id, r.role, r.step) for r in df.select("sample_idx", "id", "role", "step").collect())
+    assert key(test_side) == key(expected)
+    train_ids = {r.id for r in both.filter("split = 'train'").select("id").distinct().collect()}
+    assert not train_ids & {r.id for r in expected.select("id").distinct().collect()}
+    if train_ids:
+        assert both.filter("split = 'train'").agg(F.min("sample_idx")).first()[0] == 0
