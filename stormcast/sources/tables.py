@@ -4,8 +4,7 @@ Tables are Parquet folders. Jobs write through three sinks:
 
 * ``overwrite_table`` replaces a table as a whole (a rerun gives the same table);
 * ``append_table`` adds one run's rows as a ``load_id=<run>`` partition, so each
-  run's rows stay addressable and a rerun appends them again;
-* ``write_chunked`` writes a table in numbered chunks by a key range.
+  run's rows stay addressable and a rerun appends them again.
 
 Each sink returns the rows it stored, read back from storage, so callers never
 recompute the plan that produced them.
@@ -50,20 +49,3 @@ def append_table(df: DataFrame, path: str, run_id: str | None = None) -> DataFra
     part = os.path.join(path, f"load_id={run_id}")
     df.write.mode("append").parquet(part)
     return df.sparkSession.read.parquet(part)
-
-
-def write_chunked(df: DataFrame, path: str, chunk_col: str, sort_cols: list[str],
-                  n_tasks: int | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` partitioned into ``chunk_col`` folders.
-
-    Rows are range-partitioned on ``sort_cols`` so every write task holds a
-    contiguous key range (rows of one key never split across tasks) and each
-    chunk folder may hold many files written in parallel.
-    """
-    spark = df.sparkSession
-    n = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *sort_cols)
-       .sortWithinPartitions(*sort_cols)
-       .write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy(chunk_col).parquet(path))
-    return spark.read.parquet(path)
