@@ -1,6 +1,6 @@
 """Table sources and sinks on a Parquet warehouse.
 
-Tables are Parquet folders. Jobs write through three sinks:
+Tables are Parquet folders. Jobs write through two sinks:
 
 * ``overwrite_table`` replaces a table as a whole (a rerun gives the same table);
 * ``append_table`` adds one run's rows as a ``load_id=<run>`` partition, so each
