@@ -47,3 +47,23 @@ def test_report_times_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other == int(dt.datetime(2019, 3, 10, 7, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_long_reports_take_the_cell_path(spark, sf):
+    catalog = spark.read.parquet(f"{sf}/event_catalog.parquet")
+    storms_df = spark.read.parquet(f"{sf}/storm_reports.parquet")
+    # A made-up report over a whole year that covers the first catalog row's patch.
+    row = catalog.filter("img_type = 'vil'").first()
+    lat = (row.llcrnrlat + row.urcrnrlat) / 2
+    lon = (row.llcrnrlon + row.urcrnrlon) / 2
+    extra = storms_df.limit(1).withColumn("EVENT_ID", F.lit(999999999).cast("decimal(38,9)")) \
+        .withColumn("BEGIN_DATE_TIME", F.lit("01-JAN-18 00:00:00")) \
+        .withColumn("END_DATE_TIME", F.lit("31-DEC-19 23:59:00")) \
+        .withColumn("CZ_TIMEZONE", F.lit("CST-6")) \
+        .withColumn("BEGIN_LAT", F.lit(str(lat))).withColumn("BEGIN_LON", F.lit(str(lon)))
+    both = storms_df.unionByName(extra)
+    short_only = storms.spacetime_storm_match(catalog, both, max_report_buckets=10 ** 6)
+    split = storms.spacetime_storm_match(catalog, both)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(split) == rows(short_only)
+    assert split.filter("EVENT_ID = 999999999").count() >= 1
