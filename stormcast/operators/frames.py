@@ -11,9 +11,7 @@ need to collide in both hashes to be confused.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
-
-from stormcast.operators.sizing import broadcast_if_small
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 KEYS = ["id", "img_type", "frame", "height", "width"]
 IDENTITY = [*KEYS, "_fp1", "_fp2"]
@@ -39,19 +37,17 @@ def distinct_value_counts(frames: DataFrame, value: Column | None = None) -> Dat
     """Per distinct frame row and value, the number of its pixels with that value.
 
     ``value`` maps the exploded pixel column ``_v`` to the counted value
-    (default: the pixel itself). Counts are reduced map-side per (row, value);
-    repeats of a row are divided out using the number of copies of its
-    identity, so each distinct row counts once.
+    (default: the pixel itself). Counts are reduced map-side per (row, value)
+    in one pass over the pixels; the number of copies of a row is counted in
+    the same pass (its pixels at position 0) and divided out, so each
+    distinct row counts once. The copy count is spread over a row's value
+    counts with a window on the compact per-row histogram.
     """
     tagged = with_identity(frames)
     v = value if value is not None else F.col("_v")
-    exploded = tagged.select(*IDENTITY, F.explode("pixels").alias("_v")).select(*IDENTITY, v.alias("value"))
-    counts = exploded.groupBy(*IDENTITY, "value").agg(F.count(F.lit(1)).alias("_n"))
-    copies = (tagged.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_copies"))
-                    .select(*[F.col(c).alias(f"_c_{c}") for c in IDENTITY], "_copies"))
-    cond = None
-    for c in IDENTITY:
-        term = F.col(c) == F.col(f"_c_{c}")
-        cond = term if cond is None else cond & term
-    joined = counts.join(broadcast_if_small(copies), cond)
-    return joined.select(*KEYS, "value", (F.col("_n") / F.col("_copies")).cast("bigint").alias("n"))
+    exploded = (tagged.select(*IDENTITY, F.posexplode("pixels").alias("_pos", "_v"))
+                      .select(*IDENTITY, v.alias("value"), "_pos"))
+    counts = exploded.groupBy(*IDENTITY, "value").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_pos") == 0, 1)).alias("_first"))
+    copies = F.sum("_first").over(Window.partitionBy(*IDENTITY))
+    return counts.select(*KEYS, "value", (F.col("_n") / copies).cast("bigint").alias("n"))

@@ -45,3 +45,14 @@ def test_normalize_round_trip_and_zero_scale(spark):
     assert back == [14.0]
     with pytest.raises(ValueError):
         px.normalize(F.col("p"), F.col("img_type"), {"t": (0.0, 1.0)})
+
+
+def test_repeats_count_once_but_different_rows_both_count(spark):
+    from stormcast.operators.frames import distinct_reductions, distinct_value_counts
+    rows = [("e", "vil", 0, 1, 3, [1, 1, 2])] * 3 + [("e", "vil", 0, 1, 3, [2, 2, 2]), ("f", "vil", 1, 1, 3, [])]
+    frames = spark.createDataFrame(rows, "id string, img_type string, frame int, height int, width int, "
+                                         "pixels array<smallint>")
+    counts = sorted((r.id, r.value, r.n) for r in distinct_value_counts(frames).collect())
+    assert counts == [("e", 1, 2), ("e", 2, 1), ("e", 2, 3)]
+    sizes = sorted(r.n for r in distinct_reductions(frames, n=F.size("pixels")).collect())
+    assert sizes == [0, 3, 3]
