@@ -37,7 +37,7 @@ def frame_stats(frames: DataFrame, missing: dict[str, int] | None = None) -> Dat
     marker = F.try_element_at(F.create_map(*[x for k, v in markers.items() for x in (F.lit(k), F.lit(v))]),
                               F.col("img_type"))
     n_missing = F.when(marker.isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("pixels", lambda p: p == marker)))
+        F.size("pixels") - F.size(F.array_remove("pixels", marker)))
     per_frame = distinct_reductions(frames, _lo=F.array_min("pixels"), _hi=F.array_max("pixels"),
                                     _n=F.size("pixels"), _miss=n_missing)
     return per_frame.groupBy("id", "img_type").agg(
@@ -82,17 +82,17 @@ def vil_pixel_quantiles(catalog: DataFrame, frames: DataFrame,
 
 
 def vil_standardization_fit(frames: DataFrame) -> DataFrame:
-    """Count, mean and population standard deviation of all stored radar values."""
-    zero = F.lit(0).cast("bigint")
-    per_row = distinct_reductions(
-        frames.filter(F.col("img_type") == "vil"),
-        _n=F.size("pixels").cast("bigint"),
-        _s=F.aggregate("pixels", zero, lambda a, x: a + x),
-        _ss=F.aggregate("pixels", zero, lambda a, x: a + x.cast("bigint") * x))
-    tot = per_row.agg(F.sum("_n").alias("n"), F.sum("_s").cast("double").alias("s"),
-                      F.sum("_ss").cast("double").alias("ss"))
+    """Count, mean and population standard deviation of all stored radar values.
+
+    Built from each distinct frame row's value histogram, so sums are exact
+    integers and the per-pixel work is a code-generated aggregation.
+    """
+    hist = distinct_value_counts(frames.filter(F.col("img_type") == "vil"))
+    v = F.col("value").cast("bigint")
+    tot = hist.agg(F.sum("n").alias("n"), F.sum(v * F.col("n")).cast("double").alias("s"),
+                   F.sum(v * v * F.col("n")).cast("double").alias("ss"))
     mean = F.col("s") / F.col("n")
-    return tot.select(F.col("n").alias("n_pixels"), mean.alias("mean"),
+    return tot.select(F.col("n").cast("bigint").alias("n_pixels"), mean.alias("mean"),
                       F.sqrt(F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0))).alias("std"))
 
 
