@@ -27,7 +27,7 @@ def write_catalog_by_sensor_year(catalog: DataFrame, path: str, n_tasks: int | N
     (laid.repartitionByRange(n, "img_type", "year", "id").sortWithinPartitions("img_type", "year", "id")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("img_type", "year").parquet(path))
-    return spark.read.parquet(path)
+    return spark.read.schema(laid.schema).parquet(path)
 
 
 def write_frames_by_sensor(frames: DataFrame, path: str, n_tasks: int | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def write_frames_by_sensor(frames: DataFrame, path: str, n_tasks: int | None = N
     (frames.repartitionByRange(n, "img_type", "id", "frame").sortWithinPartitions("img_type", "id", "frame")
            .write.mode("overwrite").option("partitionOverwriteMode", "static")
            .partitionBy("img_type").parquet(path))
-    return spark.read.parquet(path)
+    return spark.read.schema(frames.schema).parquet(path)
 
 
 def read_catalog_partitions(spark: SparkSession, path: str, img_types: Sequence[str] | None = None,

@@ -39,6 +39,8 @@ BATCH = 8
 N_CHUNKS = 20
 FRAMES = 49
 DATASET_COLUMNS = ["sample_idx", "id", "window", "role", "step", "height", "width", "pixels"]
+STORED_SCHEMA = ("sample_idx bigint, id string, window int, role string, step int, height int, width int, "
+                 "pixels array<smallint>, chunk int")
 
 
 def nowcast_events(catalog: DataFrame, frames: DataFrame, after: str | None = DEFAULT_AFTER,
@@ -147,7 +149,8 @@ def write_nowcast_dataset(dataset: DataFrame, path: str, n_samples: int, n_chunk
                       .sortWithinPartitions(*keys))
     (chunked.write.mode("overwrite").option("partitionOverwriteMode", "static")
             .partitionBy("chunk").parquet(path))
-    return spark.read.parquet(path).drop("chunk")
+    # Read back with the known schema: an empty dataset leaves no files to infer it from.
+    return spark.read.schema(chunked.schema).parquet(path).drop("chunk")
 
 
 def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str, batch: int = BATCH) -> DataFrame:
@@ -175,6 +178,11 @@ def make_trigger_handler(spark: SparkSession, root: str, out_path: str) -> Calla
     return handler
 
 
+def read_nowcast_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """The stored dataset (all chunks), also when it holds no samples."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*DATASET_COLUMNS)
+
+
 def read_training_shard(dataset: DataFrame, rank: int, size: int, end: int | None = None,
                         standardized: bool = True) -> DataFrame:
     """Samples ``rank, rank + size, ...`` (below ``end``), optionally standardized to ``z``."""
@@ -225,10 +233,10 @@ def _dataset(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame
 
 
 def nowcast_dataset_build_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store the nowcast dataset in the warehouse; return the stored rows."""
-    handler = make_trigger_handler(spark, root, os.path.join(warehouse_root(spark), "nowcast_dataset"))
-    handler({"ignored": True}, None)
-    return spark.read.parquet(os.path.join(warehouse_root(spark), "nowcast_dataset")).select(*DATASET_COLUMNS)
+    """Build and store the nowcast dataset from a trigger (its payload is ignored); return the stored rows."""
+    path = os.path.join(warehouse_root(spark), "nowcast_dataset")
+    make_trigger_handler(spark, root, path)({"ignored": True}, None)
+    return read_nowcast_dataset(spark, path)
 
 
 def training_shard_read_job(spark: SparkSession, root: str) -> DataFrame:
