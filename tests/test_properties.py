@@ -1,4 +1,7 @@
-"""Property tests: CSV encoding round trips and order-independence of numbering."""
+"""Property tests: CSV encoding round trips, projection round trips and
+independence of results from input order and partitioning."""
+
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -35,3 +38,40 @@ def test_numbering_ignores_partitioning(spark, ids, parts):
     a = {r.id: r.position for r in samples.numbered_samples(df.repartition(parts)).collect()}
     expected = {k: i for i, k in enumerate(sorted(ids, key=lambda s: s.encode()))}
     assert a == expected
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_results_ignore_input_partitioning(spark, odd):
+    from stormcast.operators.grids import cell_counts, flashes_of, lightning_event_ids
+    from stormcast.operators.joins import one_per_key
+
+    catalog = spark.read.parquet(f"{odd}/event_catalog.parquet")
+    flashes = spark.read.parquet(f"{odd}/flashes.parquet")
+    accounts = spark.read.parquet(f"{odd}/lake_accounts.parquet")
+    grid = lambda f, c: cell_counts(flashes_of(f, lightning_event_ids(c)))
+    assert _rows(grid(flashes, catalog)) == _rows(grid(flashes.repartition(7), catalog.repartition(3)))
+    assert _rows(one_per_key(accounts, ["acct_number"])) == _rows(
+        one_per_key(accounts.repartition(5).orderBy(F.rand(3)), ["acct_number"]))
+    assert _rows(samples.sample_index(catalog)) == _rows(samples.sample_index(catalog.repartition(6)))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.floats(-60, 60), st.floats(-179, 179)), min_size=1, max_size=30),
+       st.floats(20, 50), st.floats(-120, -70))
+def test_projection_round_trip(spark, points, lat0, lon0):
+    from stormcast.functions.geo import forward, inverse
+
+    df = spark.createDataFrame(points, "lat double, lon double")
+    x, y = forward(F.col("lat"), F.col("lon"), F.lit(lat0), F.lit(lon0), F.lit(6370997.0))
+    lon, lat = inverse(x, y, F.lit(lat0), F.lit(lon0), F.lit(6370997.0))
+    for r in df.select("lat", "lon", lat.alias("lat2"), lon.alias("lon2")).collect():
+        # points more than 90 degrees from the centre fold back: compare only the near hemisphere
+        cos_c = (math.sin(math.radians(lat0)) * math.sin(math.radians(r.lat))
+                 + math.cos(math.radians(lat0)) * math.cos(math.radians(r.lat))
+                 * math.cos(math.radians(r.lon - lon0)))
+        if cos_c > 0.05:
+            assert abs(r.lat2 - r.lat) < 1e-6
+            assert abs(((r.lon2 - r.lon + 180) % 360) - 180) < 1e-6
