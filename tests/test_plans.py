@@ -37,3 +37,26 @@ def test_no_python_in_relational_jobs(spark, sf):
     for job in (marts.storm_catalog_mart_job, storms.storm_damage_by_state_job, lightning.flash_activity_by_event_job):
         text = plan_text(job(spark, sf))
         assert "EvalPython" not in text and "MapInPandas" not in text
+
+
+def _all_jobs():
+    import inspect
+
+    from stormcast.plans import (exports, geography, ingest, layout, lightning, marts, nowcast, rasters,
+                                 samples, scoring, storms, verification)
+    mods = [exports, geography, ingest, layout, lightning, marts, nowcast, rasters, samples, scoring,
+            storms, verification]
+    skip = {"nowcast_dataset_build_job", "catalog_upsert_merge_job"}  # write-then-read jobs checked elsewhere
+    return sorted((f"{m.__name__}.{n}", f) for m in mods for n, f in inspect.getmembers(m, inspect.isfunction)
+                  if n.endswith("_job") and f.__module__ == m.__name__ and n not in skip)
+
+
+PYTHON_JOBS = {"lightning_grid_counts_job", "multichannel_shard_read_job", "aligned_batches_job"}
+
+
+def test_no_cartesian_products_and_python_only_where_needed(spark, sf):
+    for name, job in _all_jobs():
+        text = plan_text(job(spark, sf))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+        if name.rsplit(".", 1)[1] not in PYTHON_JOBS:
+            assert "EvalPython" not in text and "MapInPandas" not in text, name
