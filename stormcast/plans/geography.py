@@ -96,3 +96,28 @@ f AS (SELECT f.id, f.t, f.lat, f.lon, pr.*, radians(f.lat) AS fphi, radians(f.lo
 g AS (SELECT *, radius * sqrt(2 / (1 + sin(phi0) * sin(fphi) + cos(phi0) * cos(fphi) * cos(fd))) AS fk FROM f)
 SELECT id, t, lat, lon, (fk * cos(fphi) * sin(fd) - ref_x) / bin_x AS px,
        (fk * (cos(phi0) * sin(fphi) - sin(phi0) * cos(fphi) * cos(fd)) - ref_y) / bin_y AS py FROM g""")
+
+
+def _inverse_sql(x: str, y: str) -> str:
+    """DuckDB select list turning projected metres into lon_deg, lat_deg (see ``functions.geo``)."""
+    u, v = f"(({x}) / radius)", f"(({y}) / radius)"
+    rho = f"sqrt({u} * {u} + {v} * {v})"
+    c = f"(2 * asin({rho} / 2))"
+    lat = f"degrees(asin(cos({c}) * sin(phi0) + {v} * sin({c}) * cos(phi0) / {rho}))"
+    dlon = f"degrees(atan2({u} * sin({c}), {rho} * cos(phi0) * cos({c}) - {v} * sin(phi0) * sin({c})))"
+    wrap = lambda e: f"((((({e}) + 180) % 360) + 360) % 360 - 180)"
+    return (f"CASE WHEN {rho} = 0 THEN {wrap('lon0')} ELSE {wrap('lon0 + ' + dlon)} END AS lon_deg, "
+            f"CASE WHEN {rho} = 0 THEN lat0 ELSE {lat} END AS lat_deg")
+
+
+# Each flash's grid position back to longitude and latitude.
+PIXEL_TO_GEO_SQL = ("WITH " + _PARAMS_SQL.format(where="WHERE img_type = 'lght'") + """
+SELECT f.id, f.t, f.x, f.y, """ + _inverse_sql("pr.ref_x + f.x * pr.bin_x", "pr.ref_y + f.y * pr.bin_y")
+                    + " FROM flashes f JOIN pr ON f.id = pr.id")
+
+# Every pixel of each distinct radar row's 8 x 8 grid with its longitude and latitude.
+GEOREFERENCE_GRID_SQL = ("WITH " + _PARAMS_SQL.format(where="WHERE img_type = 'vil'") + """,
+cells AS (SELECT pr.*, CAST(gy.range AS INTEGER) AS gy, CAST(gx.range AS INTEGER) AS gx
+          FROM pr, range(8) gy, range(8) gx)
+SELECT id, gy AS y, gx AS x, """ + _inverse_sql("ref_x + gx * width_m / 8", "ref_y + gy * height_m / 8")
+                         + " FROM cells")

@@ -11,6 +11,8 @@ from tests.oracle import assert_same_rows
 @pytest.mark.parametrize("job, sql", [
     (geography.projection_params_job, geography.PROJECTION_PARAMS_SQL),
     (geography.flash_pixel_coords_job, geography.FLASH_PIXEL_COORDS_SQL),
+    (geography.pixel_to_geo_job, geography.PIXEL_TO_GEO_SQL),
+    (geography.georeference_grid_job, geography.GEOREFERENCE_GRID_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_geography_matches_sql(spark, request, job, sql, which):
