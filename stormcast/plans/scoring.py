@@ -198,3 +198,33 @@ def aligned_batches_job(spark: SparkSession, root: str) -> DataFrame:
     """Normalized infrared-and-lightning inputs with radar targets, in batches of eight."""
     return aligned_batches(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"),
                            read_table(spark, root, "flashes"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Worker 0 of 2's share of the first 100 multi-channel events, with lightning grids.
+MULTICHANNEL_SHARD_READ_SQL = """
+WITH mc AS (SELECT id FROM event_catalog WHERE img_type IN ('ir069', 'ir107', 'lght', 'vil') GROUP BY id
+            HAVING count(*) = 4 AND count(CASE WHEN img_type = 'ir069' THEN 1 END) = 1
+               AND count(CASE WHEN img_type = 'ir107' THEN 1 END) = 1
+               AND count(CASE WHEN img_type = 'lght' THEN 1 END) = 1
+               AND count(CASE WHEN img_type = 'vil' THEN 1 END) = 1),
+num AS (SELECT a.id, count(b.id) AS pos FROM mc a LEFT JOIN mc b ON b.id < a.id GROUP BY a.id),
+kept AS (SELECT id, pos FROM num WHERE pos < 100 AND pos % 2 = 0),
+fr AS (SELECT * FROM sensor_frames WHERE img_type IN ('ir069', 'ir107', 'vil') AND id IN (SELECT id FROM kept)),
+pf AS (SELECT id, frame, min(CASE WHEN img_type = 'ir069' THEN pixels END) AS ir069,
+              min(CASE WHEN img_type = 'ir107' THEN pixels END) AS ir107,
+              min(CASE WHEN img_type = 'vil' THEN pixels END) AS vil FROM fr GROUP BY id, frame),
+c AS (SELECT id, CAST(least(greatest(floor((t + 7200) / 300), 0), 48) AS INTEGER) AS frame,
+             CAST(floor(y) * 48 + floor(x) AS INTEGER) AS k, count(*) AS n
+      FROM flashes WHERE id IN (SELECT id FROM kept) AND x >= 0 AND x < 48 AND y >= 0 AND y < 48
+      GROUP BY 1, 2, 3),
+cells AS (SELECT kept.id, f.frame, k.k FROM kept, (SELECT CAST(range AS INTEGER) AS frame FROM range(49)) f,
+          (SELECT CAST(range AS INTEGER) AS k FROM range(2304)) k),
+g AS (SELECT cells.id, cells.frame, list(CAST(coalesce(c.n, 0) AS FLOAT) ORDER BY cells.k) AS lght
+      FROM cells LEFT JOIN c ON cells.id = c.id AND cells.frame = c.frame AND cells.k = c.k
+      GROUP BY cells.id, cells.frame)
+SELECT k.pos AS position, pf.id, pf.frame, CAST(pf.ir069 AS FLOAT[]) AS ir069, CAST(pf.ir107 AS FLOAT[]) AS ir107,
+       g.lght, CAST(pf.vil AS FLOAT[]) AS vil
+FROM pf JOIN kept k ON pf.id = k.id LEFT JOIN g ON g.id = pf.id AND g.frame = pf.frame
+WHERE pf.ir069 IS NOT NULL AND pf.ir107 IS NOT NULL AND pf.vil IS NOT NULL"""

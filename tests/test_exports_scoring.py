@@ -88,3 +88,8 @@ def test_aligned_batches_options(spark, sf):
     per_sample = unwrapped.groupBy("position").agg(F.countDistinct("frame").alias("f"))
     assert per_sample.filter("f != 1").count() == 0
     assert dict(unwrapped.dtypes)["values"] == "array<float>"
+
+
+def test_multichannel_shard_matches_sql(spark, odd):
+    from tests.oracle import assert_same_rows
+    assert_same_rows(scoring.multichannel_shard_read_job(spark, odd), odd, scoring.MULTICHANNEL_SHARD_READ_SQL)
