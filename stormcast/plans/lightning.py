@@ -1,13 +1,14 @@
-"""Lightning jobs: gridded counts, per-event activity, rankings and daily totals."""
+"""Lightning jobs: gridded counts, per-event activity and tracks, rankings and daily totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stormcast.functions.times import plus_seconds
-from stormcast.operators.grids import (GRID_SIDE, cell_counts, dense_grids, flashes_of, frame_cell_counts,
-                                       in_grid, lightning_event_ids, lightning_event_times)
+from stormcast.operators.grids import (GRID_SIDE, cell_counts, clamped_frame, dense_grids, flashes_of,
+                                       frame_cell_counts, in_grid, lightning_event_ids, lightning_event_times)
 from stormcast.operators.sizing import broadcast_if_small
+from stormcast.schemas import FRAME_SECONDS
 from stormcast.sources.tables import read_table
 
 
@@ -65,6 +66,42 @@ def daily_lightning_events(catalog: DataFrame, flashes: DataFrame) -> DataFrame:
                                             F.count(F.lit(1)).alias("n_events"))
 
 
+def flash_centroid_tracks(catalog: DataFrame, flashes: DataFrame, cell_km: float = 8.0) -> DataFrame:
+    """Per lightning event and active frame, where the lightning is and how it moved.
+
+    Frames follow the full-grid rule; only in-bounds flashes with a time
+    count. ``centroid_x`` / ``centroid_y`` are the mean flash position in grid
+    cells (y grows northward). Each frame is linked to the event's previous
+    frame with flashes: ``step_km`` is the centroid displacement, ``speed_kmh``
+    that distance over the elapsed frames, ``heading_deg`` the compass bearing
+    of the move (0 north, 90 east; NULL when the centroid did not move). The
+    first active frame of an event has NULL link columns.
+
+    Flashes collapse per (id, frame) in a grouped aggregation whose map-side
+    step bounds a hot event to one row per frame in each task; the window then
+    runs over at most 49 rows per event.
+    """
+    events = lightning_event_ids(catalog)
+    per_frame = (flashes_of(flashes, events)
+                 .filter(in_grid() & F.col("t").isNotNull())
+                 .groupBy("id", clamped_frame(F.col("t")).alias("frame"))
+                 .agg(F.count(F.lit(1)).alias("n_flashes"),
+                      F.avg("x").alias("centroid_x"), F.avg("y").alias("centroid_y")))
+    track = Window.partitionBy("id").orderBy("frame")
+    prev_frame = F.lag("frame").over(track)
+    dx = (F.col("centroid_x") - F.lag("centroid_x").over(track)) * F.lit(cell_km)
+    dy = (F.col("centroid_y") - F.lag("centroid_y").over(track)) * F.lit(cell_km)
+    linked = per_frame.select("id", "frame", "n_flashes", "centroid_x", "centroid_y",
+                              prev_frame.alias("prev_frame"), dx.alias("_dx"), dy.alias("_dy"))
+    step = F.sqrt(F.col("_dx") * F.col("_dx") + F.col("_dy") * F.col("_dy"))
+    elapsed_hours = (F.col("frame") - F.col("prev_frame")) * F.lit(FRAME_SECONDS / 3600.0)
+    moved = (F.col("_dx") != 0) | (F.col("_dy") != 0)
+    heading = F.pmod(F.degrees(F.atan2(F.col("_dx"), F.col("_dy"))), F.lit(360.0))
+    return linked.select("id", "frame", "n_flashes", "centroid_x", "centroid_y", "prev_frame",
+                         step.alias("step_km"), (step / elapsed_hours).alias("speed_kmh"),
+                         F.when(moved, heading).alias("heading_deg"))
+
+
 # ------------------------------------------------------------------- jobs
 
 
@@ -86,6 +123,10 @@ def top_flash_events_job(spark: SparkSession, root: str) -> DataFrame:
     return top_flash_events(read_table(spark, root, "flashes"), 20)
 
 
+def flash_centroid_tracks_job(spark: SparkSession, root: str) -> DataFrame:
+    return flash_centroid_tracks(read_table(spark, root, "event_catalog"), read_table(spark, root, "flashes"))
+
+
 def daily_lightning_events_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_lightning_events(read_table(spark, root, "event_catalog"),
                                   read_table(spark, root, "flashes"))
@@ -119,6 +160,21 @@ SELECT CAST(ev.time_utc + to_microseconds(CAST(round(f.t * 1000000) AS BIGINT))
        count(*) AS n_flashes, count(DISTINCT f.id) AS n_events
 FROM flashes f JOIN ev ON f.id = ev.id GROUP BY 1"""
 
+FLASH_CENTROID_TRACKS_SQL = """
+WITH ev AS (SELECT DISTINCT id FROM event_catalog WHERE img_type = 'lght'),
+c AS (SELECT id, CAST(least(greatest(floor((t + 7200) / 300), 0), 48) AS INTEGER) AS frame,
+             count(*) AS n, avg(x) AS cx, avg(y) AS cy
+      FROM flashes WHERE id IN (SELECT id FROM ev) AND x >= 0 AND x < 48 AND y >= 0 AND y < 48
+        AND t IS NOT NULL
+      GROUP BY 1, 2),
+s AS (SELECT *, lag(frame) OVER w AS pf, (cx - lag(cx) OVER w) * 8 AS dx, (cy - lag(cy) OVER w) * 8 AS dy
+      FROM c WINDOW w AS (PARTITION BY id ORDER BY frame))
+SELECT id, frame, n AS n_flashes, cx AS centroid_x, cy AS centroid_y, pf AS prev_frame,
+       sqrt(dx * dx + dy * dy) AS step_km,
+       sqrt(dx * dx + dy * dy) / ((frame - pf) * 300 / 3600.0) AS speed_kmh,
+       CASE WHEN dx <> 0 OR dy <> 0 THEN (degrees(atan2(dx, dy)) + 360) % 360 END AS heading_deg
+FROM s"""
+
 LIGHTNING_GRID_COUNTS_SQL = """
 WITH ev AS (SELECT DISTINCT id FROM event_catalog WHERE img_type = 'lght'),
 c AS (SELECT id, CAST(least(greatest(floor((t + 7200) / 300), 0), 48) AS INTEGER) AS frame,
