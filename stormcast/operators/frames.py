@@ -51,3 +51,19 @@ def distinct_value_counts(frames: DataFrame, value: Column | None = None) -> Dat
         F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_pos") == 0, 1)).alias("_first"))
     copies = F.sum("_first").over(Window.partitionBy(*IDENTITY))
     return counts.select(*KEYS, "value", (F.col("_n") / copies).cast("bigint").alias("n"))
+
+
+def distinct_on_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct rows of ``df``, hash-partitioned on ``keys`` by a single shuffle.
+
+    Each key gathers the set of its distinct remaining columns (as structs,
+    so NULL values are kept). The set is built partially on the map side,
+    so a group of exact copies, however large, collapses to one row per task
+    before the shuffle, and joins on ``keys`` reuse the resulting
+    partitioning. A key's set holds only its distinct rows, which for frames
+    is one per stored version.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+              .select(*keys, F.explode("_rows").alias("_row"))
+              .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))

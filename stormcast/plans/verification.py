@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stormcast.plans.nowcast import (BATCH, N_IN, N_OUT, N_WINDOWS, STRIDE, event_frames, nowcast_events,
                                      numbered_events, window_slots)
+from stormcast.operators.frames import distinct_on_keys
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER
 from stormcast.sources.tables import read_table
@@ -29,12 +30,11 @@ def forecast_pairs(catalog: DataFrame, frames: DataFrame, forecasts: DataFrame,
     Samples are the nowcast dataset's (same selection and numbering, short
     batch tail dropped). ``forecasts`` has (model, id, window, step, pixels);
     persistence forecasts repeat input frame ``12w + 12``. Truth, persistence
-    and model forecasts are each hash-partitioned once on (id, window, step):
-    exact repeats are removed within that partitioning and both joins reuse
-    it, so every pixel array crosses the network once.
+    and model forecasts are each hash-partitioned once on (id, window, step)
+    by ``distinct_on_keys``: exact repeats collapse map-side before that
+    shuffle, and both joins reuse its partitioning, so every distinct pixel
+    array crosses the network once.
     """
-    spark = frames.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["id", "window", "step"]
     events = numbered_events(nowcast_events(catalog, frames, after), batch)
     stored = event_frames(frames, events, distinct=False)
@@ -42,16 +42,16 @@ def forecast_pairs(catalog: DataFrame, frames: DataFrame, forecasts: DataFrame,
                    .filter(F.col("_s.role") == "OUT")
                    .select("id", F.col("_s.window").cast("int").alias("window"),
                            F.col("_s.step").cast("int").alias("step"), F.col("pixels").alias("truth"))
-                   .repartition(n, *keys).dropDuplicates())
+                   .transform(lambda d: distinct_on_keys(d, keys)))
     last_inputs = [STRIDE * w + N_IN - 1 for w in range(N_WINDOWS)]
     persistence = (stored.filter(F.col("frame").isin(last_inputs))
                          .select("id", ((F.col("frame") - (N_IN - 1)) / STRIDE).cast("int").alias("window"),
                                  F.explode(F.sequence(F.lit(0), F.lit(N_OUT - 1))).alias("step"),
                                  F.col("pixels").alias("forecast"))
-                         .repartition(n, *keys).dropDuplicates())
+                         .transform(lambda d: distinct_on_keys(d, keys)))
     models = (forecasts.select("model", "id", F.col("window").cast("int").alias("window"),
                                F.col("step").cast("int").alias("step"), F.col("pixels").alias("forecast"))
-                       .repartition(n, *keys).dropDuplicates())
+                       .transform(lambda d: distinct_on_keys(d, keys)))
     from_persistence = truth.join(persistence, keys).select(
         F.lit(PERSISTENCE).alias("model"), *keys, "truth", "forecast")
     from_models = truth.join(models, keys).select("model", *keys, "truth", "forecast")

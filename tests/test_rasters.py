@@ -56,3 +56,20 @@ def test_repeats_count_once_but_different_rows_both_count(spark):
     assert counts == [("e", 1, 2), ("e", 2, 1), ("e", 2, 3)]
     sizes = sorted(r.n for r in distinct_reductions(frames, n=F.size("pixels")).collect())
     assert sizes == [0, 3, 3]
+
+
+def test_distinct_on_keys_matches_drop_duplicates(spark):
+    from stormcast.operators.frames import distinct_on_keys
+    # Made-up rows: one key repeated many times as exact copies, NULL keys and
+    # pixels, and one key with two different pixel arrays.
+    rows = ([("a", 1, [1, 2])] * 500 + [("a", 1, [1, 3]), ("b", 2, None), ("b", 2, None),
+                                        (None, 3, [0]), (None, 3, [0]), ("c", None, [])])
+    df = spark.createDataFrame(rows, "id string, step int, pixels array<int>").repartition(4)
+    got = distinct_on_keys(df, ["id", "step"])
+    assert got.columns == ["id", "step", "pixels"]
+
+    def key(r):
+        return (str(r.id), str(r.step), str(r.pixels))
+    assert sorted(got.collect(), key=key) == sorted(df.dropDuplicates().collect(), key=key)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_set" in plan
