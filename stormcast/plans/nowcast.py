@@ -138,7 +138,9 @@ def write_nowcast_dataset(dataset: DataFrame, path: str, n_samples: int, n_chunk
     every sample, with all its rows, lands in exactly one chunk. Rows are
     range-partitioned on (sample_idx, role, step); exact repeats are dropped
     within that same partitioning (no second shuffle), and each task writes
-    sorted files into the chunk folders its range covers.
+    sorted files into the chunk folders its range covers. Callers with many
+    copies of one row should drop them before (as ``build_nowcast_dataset``
+    does), since a range partition cannot collapse copies map-side.
     """
     spark = dataset.sparkSession
     per_chunk = max(1, -(-n_samples // n_chunks))
@@ -157,12 +159,15 @@ def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str, batch:
     """Build the dataset from the tables under ``root`` and store it at ``out_path``.
 
     The sample count comes from the stored (checkpointed) event numbering, so
-    sizing the chunks costs no pass over the frames.
+    sizing the chunks costs no pass over the frames. Exact repeats of frame
+    rows are dropped before the windows are laid out: that aggregation
+    collapses copies map-side, so a frame stored many times never sends all
+    its copies to the single task that owns its range in the chunked write.
     """
     frames = read_table(spark, root, "sensor_frames")
     numbered = numbered_events(nowcast_events(read_table(spark, root, "event_catalog"), frames), batch)
     n_samples = numbered.count() * N_WINDOWS
-    return write_nowcast_dataset(dataset_from_events(numbered, frames, batch, distinct=False), out_path, n_samples)
+    return write_nowcast_dataset(dataset_from_events(numbered, frames, batch, distinct=True), out_path, n_samples)
 
 
 def make_trigger_handler(spark: SparkSession, root: str, out_path: str) -> Callable[[object, object], dict]:
