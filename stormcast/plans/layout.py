@@ -5,7 +5,9 @@ by ``img_type`` and ``year`` (and frames by ``img_type``) turns the common
 per-sensor, per-period filters into partition pruning: Spark lists and reads
 only the matching folders. Within a partition rows are range-partitioned and
 sorted by event and frame, so Parquet row-group statistics also narrow
-id-restricted reads.
+id-restricted reads. The range key ends with each row's position in its
+input, so one event stored in very many rows (or many copies of one row) is
+split over several writer tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -19,12 +21,24 @@ from stormcast.session import warehouse_root
 from stormcast.sources.tables import read_table
 
 
+def _spread_by_range(df: DataFrame, n: int, order: list[str]) -> DataFrame:
+    """Range-partition ``df`` into ``n`` tasks on ``order`` and sort each task by it.
+
+    A final tie-break on the row's position in its input lets range bounds
+    fall inside a single value of ``order``. The position is fixed by the
+    input files, so a recomputed task sees the same rows.
+    """
+    spread = df.withColumn("_pos", F.monotonically_increasing_id())
+    return (spread.repartitionByRange(n, *order, "_pos").sortWithinPartitions(*order, "_pos")
+                  .drop("_pos"))
+
+
 def write_catalog_by_sensor_year(catalog: DataFrame, path: str, n_tasks: int | None = None) -> DataFrame:
     """Replace ``path`` with the catalog partitioned by ``img_type`` and ``year`` of ``time_utc``."""
     spark = catalog.sparkSession
     n = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = catalog.withColumn("year", F.year("time_utc"))
-    (laid.repartitionByRange(n, "img_type", "year", "id").sortWithinPartitions("img_type", "year", "id")
+    (_spread_by_range(laid, n, ["img_type", "year", "id"])
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("img_type", "year").parquet(path))
     return spark.read.schema(laid.schema).parquet(path)
@@ -34,7 +48,7 @@ def write_frames_by_sensor(frames: DataFrame, path: str, n_tasks: int | None = N
     """Replace ``path`` with frame rows partitioned by ``img_type``, sorted by id and frame."""
     spark = frames.sparkSession
     n = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (frames.repartitionByRange(n, "img_type", "id", "frame").sortWithinPartitions("img_type", "id", "frame")
+    (_spread_by_range(frames, n, ["img_type", "id", "frame"])
            .write.mode("overwrite").option("partitionOverwriteMode", "static")
            .partitionBy("img_type").parquet(path))
     return spark.read.schema(frames.schema).parquet(path)
