@@ -64,6 +64,8 @@ def distinct_on_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     is one per stored version.
     """
     rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).dropDuplicates()
     return (df.groupBy(*keys).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
               .select(*keys, F.explode("_rows").alias("_row"))
               .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))

@@ -73,3 +73,6 @@ def test_distinct_on_keys_matches_drop_duplicates(spark):
     assert sorted(got.collect(), key=key) == sorted(df.dropDuplicates().collect(), key=key)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "partial_collect_set" in plan
+    only_keys = distinct_on_keys(df.select("id", "step"), ["id", "step"])
+    assert sorted(map(key, only_keys.withColumn("pixels", F.lit(None)).collect())) == \
+        sorted(map(key, df.select("id", "step").dropDuplicates().withColumn("pixels", F.lit(None)).collect()))
