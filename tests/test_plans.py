@@ -60,3 +60,17 @@ def test_no_cartesian_products_and_python_only_where_needed(spark, sf):
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
         if name.rsplit(".", 1)[1] not in PYTHON_JOBS:
             assert "EvalPython" not in text and "MapInPandas" not in text, name
+
+
+def test_forecast_pairs_collapse_copies_before_the_shuffle(spark, sf):
+    from stormcast.plans import verification
+    text = verification.forecast_verification_job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_set" in text
+    assert "REPARTITION_BY_NUM" not in text
+
+
+def test_centroid_tracks_aggregate_before_the_window(spark, sf):
+    text = plan_text(lightning.flash_centroid_tracks_job(spark, sf))
+    assert "partial_avg" in text and "Window" in text
+    assert "EvalPython" not in text and "ArrowEvalPython" not in text
+    assert "ReadSchema: struct<id:string,t:double,x:double,y:double>" in text
