@@ -29,14 +29,21 @@ DEFAULT_CONF = {
 
 
 def recommended_conf(input_bytes: int, total_cores: int,
-                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+                     target_partition_bytes: int = 256 * 1024 * 1024,
+                     shuffle_fraction: float = 0.25, max_per_core: int = 8) -> dict[str, str]:
     """Shuffle and scan sizing for a cluster run over ``input_bytes`` of input.
 
-    Aim for shuffle partitions of about ``target_partition_bytes`` (at least
-    two per core), let adaptive execution merge small ones and split skewed
-    ones, and read files in splits of the same size.
+    Shuffle partitions are sized on the bytes a job shuffles, which after
+    column pruning, filters and map-side partial aggregation is a fraction
+    (``shuffle_fraction``) of what it reads, at about
+    ``target_partition_bytes`` each. The count stays between two and
+    ``max_per_core`` per core: every map task writes one block per reduce
+    partition, so an unbounded count multiplies shuffle metadata, while
+    adaptive execution merges partitions that come out small and splits
+    skewed ones. Files are read in splits of half the target size.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    wanted = -(-int(input_bytes * shuffle_fraction) // target_partition_bytes)
+    partitions = min(max(2 * total_cores, wanted), max_per_core * total_cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),

@@ -44,4 +44,7 @@ def test_recommended_conf_scales_with_input():
     small = recommended_conf(10 * 2**30, total_cores=64)
     big = recommended_conf(100 * 2**40, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 128
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    # 25 TiB shuffled / 256 MiB asks for 102,400 partitions; capped at 8 per core.
+    assert int(big["spark.sql.shuffle.partitions"]) == 64000
+    mid = recommended_conf(4 * 2**40, total_cores=1000)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 4096
