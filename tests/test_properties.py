@@ -1,5 +1,6 @@
 """Property tests: CSV encoding round trips, projection round trips and
-independence of results from input order and partitioning."""
+independence of results from input order and partitioning, and
+repeat removal by key."""
 
 import math
 
@@ -75,3 +76,14 @@ def test_projection_round_trip(spark, points, lat0, lon0):
         if cos_c > 0.05:
             assert abs(r.lat2 - r.lat) < 1e-6
             assert abs(((r.lon2 - r.lon + 180) % 360) - 180) < 1e-6
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([0, 1]),
+                          st.one_of(st.none(), st.lists(st.integers(0, 3), max_size=3))),
+                min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=5))
+def test_distinct_on_keys_equals_distinct_rows(spark, rows, parts):
+    from stormcast.operators.frames import distinct_on_keys
+    df = spark.createDataFrame(rows, "id string, step int, pixels array<int>").repartition(parts)
+    assert _rows(distinct_on_keys(df, ["id", "step"])) == _rows(df.dropDuplicates())
