@@ -1,6 +1,6 @@
-"""Property tests: CSV encoding round trips, projection round trips and
-independence of results from input order and partitioning, and
-repeat removal by key."""
+"""Property tests: CSV encoding round trips, projection round trips,
+independence of results from input order and partitioning, and repeat
+removal by key."""
 
 import math
 
