@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormcast.llm.exact_dedup import exact_duplicates, normal_text
 from stormcast.llm.near_dedup import NearDuplicates, near_duplicates
+from stormcast.llm.quality_rules import fit_rules, judge_quality
+from stormcast.llm.secret_scan import (KINDS, PATTERNS, add_spans, find_patterns, fit_models, pattern_samples,
+                                       spans_text)
+from stormcast.llm.storage import stored
 from stormcast.sources.tables import read_table
 
 
@@ -19,3 +23,21 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with the same text up to white space, with the text's SHA-256."""
     docs = read_table(spark, root, "documents").withColumn("text_sha256", F.sha2(normal_text(F.col("text")), 256))
     return exact_duplicates(docs, carry=("text_sha256",))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether rules learned from the labels keep it."""
+    docs = read_table(spark, root, "documents")
+    rules = fit_rules(docs, read_table(spark, root, "labels"))
+    return judge_quality(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of secrets in every document, from patterns and from character statistics."""
+    found = stored(find_patterns(read_table(spark, root, "documents")).select("doc_id", "base", "runs"))
+    scanned = add_spans(found, fit_models(pattern_samples(found)))
+    count = lambda kind: F.size(F.filter("base", lambda b: b.kind == KINDS.index(kind))).cast("long")
+    return scanned.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
+                          F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
+                          spans_text(F.col("spans")).alias("spans"))
