@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormcast.llm.exact_dedup import exact_duplicates, normal_text
 from stormcast.llm.near_dedup import NearDuplicates, near_duplicates
+from stormcast.llm.packing import pack_documents
+from stormcast.llm.pieces import piece_digests
 from stormcast.llm.quality_rules import fit_rules, judge_quality
 from stormcast.llm.secret_scan import (KINDS, PATTERNS, add_spans, find_patterns, fit_models, pattern_samples,
                                        spans_text)
 from stormcast.llm.storage import stored
+from stormcast.llm.token_files import read_token_files, write_token_files
+from stormcast.llm.tokens import tokenizer_path
+from stormcast.session import new_run_id, warehouse_root
 from stormcast.sources.tables import read_table
 
 
@@ -41,3 +48,21 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return scanned.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
                           F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
                           spans_text(F.col("spans")).alias("spans"))
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids to compact files and list what reading them back gives."""
+    path = os.path.join(warehouse_root(spark), f"token_files_{new_run_id()}")
+    write_token_files(read_table(spark, root, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=0,
+                      vocabulary=50257)
+    return read_token_files(spark, path, with_ids=False)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4096 tokens."""
+    return pack_documents(read_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1)
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text decoded from them."""
+    return piece_digests(read_table(spark, root, "documents"), tokenizer_path("piece_bpe_32k.model"))
