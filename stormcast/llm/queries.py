@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stormcast.llm.exact_dedup import exact_duplicates, normal_text
 from stormcast.llm.near_dedup import NearDuplicates, near_duplicates
 from stormcast.llm.packing import pack_documents
+from stormcast.llm.page_text import extract_text
 from stormcast.llm.pieces import piece_digests
 from stormcast.llm.quality_rules import fit_rules, judge_quality
 from stormcast.llm.secret_scan import (KINDS, PATTERNS, add_spans, find_patterns, fit_models, pattern_samples,
@@ -66,3 +67,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Checksums of every document's SentencePiece ids and of the text decoded from them."""
     return piece_digests(read_table(spark, root, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, without the furniture of its host's template."""
+    return extract_text(read_table(spark, root, "pages"))
