@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormcast.llm.exact_dedup import exact_duplicates, normal_text
+from stormcast.llm.line_dedup import repeated_lines
 from stormcast.llm.near_dedup import NearDuplicates, near_duplicates
 from stormcast.llm.packing import pack_documents
 from stormcast.llm.page_text import extract_text
+from stormcast.llm.passages import repeated_passages
 from stormcast.llm.pieces import piece_digests
 from stormcast.llm.quality_rules import fit_rules, judge_quality
 from stormcast.llm.secret_scan import (KINDS, PATTERNS, add_spans, find_patterns, fit_models, pattern_samples,
@@ -72,3 +74,13 @@ def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page, without the furniture of its host's template."""
     return extract_text(read_table(spark, root, "pages"))
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, small changes allowed."""
+    return repeated_passages(read_table(spark, root, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that repeat an earlier line of any document, exactly or nearly."""
+    return repeated_lines(read_table(spark, root, "documents"))
