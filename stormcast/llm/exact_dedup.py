@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stormcast.llm.membership import PAGES, key_bitmap, with_mark
 from stormcast.llm.storage import stored
 
-_PAGE_BITS = 32768  # bits in one page built by bitmap_construct_agg
-
 
 def normal_text(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null as empty."""
@@ -21,30 +20,13 @@ def normal_text(text: Column) -> Column:
 
 
 def _shared_groups(rows: DataFrame, key: Column, pages: int) -> DataFrame:
-    """Bitmap pages ``(page, bits)`` that mark each ``key`` held by two rows or more.
-
-    At most ``pages`` rows of 4 KB, whatever the input: safe to broadcast. Keys
-    that fall on a marked bit by chance only cost one more hash each.
-    """
+    """Bitmap of the keys that two rows or more have."""
     shared = rows.groupBy(key.alias("key")).agg(F.count("*").alias("n")).where("n > 1")
-    place = F.pmod("key", F.lit(pages * _PAGE_BITS)) + 1
-    return (shared.select(F.bitmap_bucket_number(place).alias("page"), F.bitmap_bit_position(place).alias("bit"))
-            .groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")))
-
-
-def _in_shared_group(rows: DataFrame, key: Column, groups: DataFrame, pages: int) -> DataFrame:
-    """Add ``shared``: whether the bit of the row's ``key`` is marked."""
-    place = F.pmod(key, F.lit(pages * _PAGE_BITS)) + 1
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))), F.lit(2)) == 1
-    return (rows.withColumn("page", F.bitmap_bucket_number(place))
-            .join(F.broadcast(groups), "page", "left")
-            .withColumn("shared", F.coalesce(marked, F.lit(False))).drop("page", "bits"))
+    return stored(key_bitmap(shared, F.col("key"), pages))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     carry: tuple[str, ...] = (), prefix_chars: int = 256, pages: int = 4096) -> DataFrame:
+                     carry: tuple[str, ...] = (), prefix_chars: int = 256, pages: int = PAGES) -> DataFrame:
     """Group of equal texts of every document.
 
     Texts are equal when they are identical after each run of ASCII white
@@ -59,12 +41,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).alias("id"), *carry, text.alias("text"))
     by_length = F.xxhash64(F.length("text"))
     by_prefix = F.xxhash64(F.length("text"), F.substring("text", 1, prefix_chars))
-    lengths = stored(_shared_groups(rows, by_length, 1))
-    prefixes = stored(_shared_groups(
-        _in_shared_group(rows, by_length, lengths, 1).where("shared"), by_prefix, pages))
+    lengths = _shared_groups(rows, by_length, 1)
+    prefixes = _shared_groups(with_mark(rows, by_length, lengths, "shared", 1).where("shared"), by_prefix, pages)
     # A text alone in its group keeps a key of its own, so that those rows spread evenly.
     alone = F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string"))
-    keyed = stored(_in_shared_group(rows, by_prefix, prefixes, pages)
+    keyed = stored(with_mark(rows, by_prefix, prefixes, "shared", pages)
                    .select("id", *carry, F.when(F.col("shared"), F.sha2("text", 256)).otherwise(alone).alias("key")))
     groups = keyed.groupBy("key").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     return (keyed.join(groups, "key")

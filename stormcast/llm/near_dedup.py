@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from stormcast.llm.components import connected_components
+from stormcast.llm.membership import likely_members
 from stormcast.llm.storage import stored
 from stormcast.llm.words import mix64, shingle_set
 
@@ -181,7 +182,7 @@ def verified_links(docs: DataFrame, families: DataFrame, sizes: DataFrame, setti
         return pa.table({"id": table["id"].take(linked), "other": table["id"].take(label[linked])})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return (docs.select("id", "text").join(placed, "id")
+    return (likely_members(docs.select("id", "text"), families).join(placed, "id")
             .groupBy("component_id", "low", "high").applyInArrow(compare, f"id {kind}, other {kind}"))
 
 
@@ -204,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .agg(F.min("id").alias("first")))
     firsts = stored(sketched.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
                     .dropDuplicates(["id"]))
-    families = candidate_families(firsts, settings)
+    families = stored(candidate_families(firsts, settings))
     links = verified_links(docs, families, firsts.select("id", "n_shingles"), settings)
     components = connected_components(links, "id", "other").withColumnRenamed("id", "first")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "first")).otherwise(F.col("id"))
