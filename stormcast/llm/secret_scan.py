@@ -76,30 +76,32 @@ def _steps(value: Column) -> Column:
                        lambda at: _character(value, at - 1) * _WIDTH + _character(value, at))
 
 
-def fit_models(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def fit_models(samples: DataFrame, weight: float = 64.0) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of every character after every other.
 
     ``samples`` hold ``value`` (at least two characters from ``+`` to ``z``) and
     the label ``random``. All samples are counted; what comes back has one
-    number per pair of characters at most.
+    number per pair of characters at most. A character's chance after another
+    leans on its overall chance as if that had been seen ``weight`` times, so a
+    few mislabelled samples change little.
     """
-    seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    pairs: dict[bool, Counter] = {True: Counter(), False: Counter()}
     counts = (samples.where("value is not null and random is not null and length(value) > 1")
               .select("random", F.explode(_steps(F.col("value"))).alias("step"))
               .where(F.col("step").between(0, _WIDTH * _WIDTH - 1)).groupBy("random", "step").count())
     for row in counts.collect():
-        seen[row["random"]][row["step"]] = row["count"]
-    alphabet = {place for x in seen.values() for step in x for place in divmod(step, _WIDTH)}
-    totals = {label: Counter() for label in seen}
-    for label, steps in seen.items():
-        for step, n in steps.items():
-            totals[label][step // _WIDTH] += n
-
-    def log_chance(label: bool, step: int) -> float:
-        return math.log((seen[label][step] + smoothing)
-                        / (totals[label][step // _WIDTH] + smoothing * max(64, len(alphabet))))
-
-    return [log_chance(True, step) - log_chance(False, step) for step in range(_WIDTH * _WIDTH)]
+        pairs[row["random"]][row["step"]] = row["count"]
+
+    def log_chances(seen: Counter) -> list[float]:
+        before, after = Counter(), Counter()
+        for step, n in seen.items():
+            before[step // _WIDTH] += n
+            after[step % _WIDTH] += n
+        overall = [(after[c] + 0.5) / (seen.total() + 0.5 * _WIDTH) for c in range(_WIDTH)]
+        return [math.log((seen[step] + weight * overall[step % _WIDTH]) / (before[step // _WIDTH] + weight))
+                for step in range(_WIDTH * _WIDTH)]
+
+    return [a - b for a, b in zip(log_chances(pairs[True]), log_chances(pairs[False]))]
 
 
 def pattern_samples(found: DataFrame) -> DataFrame:
