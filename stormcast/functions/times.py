@@ -34,12 +34,12 @@ MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT",
 REPORT_TIME_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 
 
-def report_time_utc(local_text: Column, zone: Column) -> Column:
+def report_time_utc(local_text: Column, zone: Column, known: dict[str, int] | None = None) -> Column:
     """UTC instant of a local report time such as '30-APR-19 14:52:00' in ``zone``.
 
     UTC is local time minus the zone offset. The instant is assembled from
     the text's parts in UTC, so the result does not depend on the session
-    time zone. Unparsable text, an impossible date or an unknown zone gives NULL.
+    time zone. ``known`` replaces the zone names that need no hours. Unparsable text, an impossible date or an unknown zone gives NULL.
     """
     text = F.trim(local_text)
     part = lambda i: F.regexp_extract(text, REPORT_TIME_PATTERN, i)
@@ -49,5 +49,5 @@ def report_time_utc(local_text: Column, zone: Column) -> Column:
         F.lit(2000) + part(3).cast("int"), month, part(1).cast("int"), part(4).cast("int"),
         part(5).cast("int"), part(6).cast("decimal(8,6)"), F.lit("UTC"))
     valid = text.rlike(REPORT_TIME_PATTERN)
-    hours = zone_offset_hours(zone)
+    hours = zone_offset_hours(zone, known)
     return F.when(valid, local - F.make_dt_interval(F.lit(0), hours, F.lit(0), F.lit(0)))

@@ -146,39 +146,20 @@ def unmatched_rows(left: DataFrame, right: DataFrame, left_keys: list[str],
 
 
 def cogroup(left: DataFrame, right: DataFrame, keys: list[str],
-            left_name: str = "left", right_name: str = "right",
-            chunk_rows: int = 10_000) -> DataFrame:
-    """For every key on either side, the lists of rows of both inputs.
-
-    Output: the key columns, ``part``, and one ``array<struct>`` per input
-    named ``left_name`` and ``right_name``. A key whose rows exceed
-    ``chunk_rows`` is spread over several ``part`` rows, each holding a bounded
-    slice of either list (empty when a side has no more rows), so no single
-    row or task ever holds a hot key's whole group. The union of a key's
-    parts gives its complete lists. NULL keys form a group of their own.
+            left_name: str = "left", right_name: str = "right") -> DataFrame:
+    """The rows of both inputs, side by side under their key.
+
+    One output row per input row: the key columns, and its other columns as a
+    struct named ``left_name`` or ``right_name`` (the other is null). A key's
+    rows stand next to each other, left ones first, however many there are; a
+    hot key spreads over several tasks instead of filling one list. NULL keys
+    form a group of their own.
     """
-    def chunked(df: DataFrame, name: str) -> DataFrame:
-        rest = [c for c in df.columns if c not in keys]
-        counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                    .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n"))
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
-        sized = df.join(broadcast_if_small(counts), cond, "inner").select(
-            *keys, *rest, "_n")
-        n_parts = F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("bigint")
-        row_hash = F.xxhash64(*[F.col(c) for c in rest], F.monotonically_increasing_id())
-        return (sized.withColumn("part", F.pmod(row_hash, n_parts))
-                     .groupBy(*keys, "part")
-                     .agg(F.collect_list(F.struct(*[F.col(c) for c in rest])).alias(name)))
-
-    lhs, rhs = chunked(left, left_name), chunked(right, right_name)
-    cond = reduce(lambda a, b: a & b, [lhs[k].eqNullSafe(rhs[k]) for k in keys]) & (
-        lhs["part"] == rhs["part"])
-    joined = lhs.join(rhs, cond, "full")
-    empty_l = F.array().cast(lhs.schema[left_name].dataType)
-    empty_r = F.array().cast(rhs.schema[right_name].dataType)
-    return joined.select(
-        *[F.coalesce(lhs[k], rhs[k]).alias(k) for k in keys],
-        F.coalesce(lhs["part"], rhs["part"]).alias("part"),
-        F.coalesce(lhs[left_name], empty_l).alias(left_name),
-        F.coalesce(rhs[right_name], empty_r).alias(right_name))
+    def side(df: DataFrame, name: str, other: DataFrame, other_name: str) -> DataFrame:
+        rest = lambda x: F.struct(*[F.col(c) for c in x.columns if c not in keys])
+        empty = F.lit(None).cast(other.select(rest(other).alias("x")).schema["x"].dataType)
+        return df.select(*keys, rest(df).alias(name), empty.alias(other_name), F.lit(name == right_name).alias("_right"))
+
+    both = side(left, left_name, right, right_name).unionByName(side(right, right_name, left, left_name))
+    order = [*keys, "_right", F.xxhash64(left_name, right_name)]
+    return both.repartitionByRange(*order).sortWithinPartitions(*order).drop("_right")

@@ -17,16 +17,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 
 
 def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "position",
-                   total_name: str | None = None, n_ranges: int | None = None,
-                   materialize: bool = True) -> DataFrame:
+                   total_name: str | None = None, n_ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (no two rows tie). With ``total_name``,
-    also add the number of rows. With ``materialize`` (the default) the
-    numbered rows are checkpointed to the shared checkpoint folder: later
-    stages read the stored positions instead of recomputing them, which keeps
-    them fixed if executors are lost, and the numbered table's size is known
-    before anything joins it.
+    also add the number of rows. The ordered rows are
+    checkpointed to the shared checkpoint folder, which keeps positions fixed
+    if executors are lost and spares later stages the sort.
     """
     spark = df.sparkSession
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,6 +31,10 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "positi
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_range", F.shiftright("_mid", _LOCAL_BITS))
                 .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    # Sampled ranges can differ each time they are computed, so the ranged rows
+    # are stored before they are counted: counts and rows always agree.
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -44,11 +45,7 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "positi
                  .withColumn(name, F.col("_offset") + F.col("_local")))
     if total_name:
         out = out.withColumn(total_name, F.col("_total"))
-    out = out.drop("_mid", "_range", "_local", "_r", "_offset", "_total")
-    if materialize:
-        checkpoint_root(spark)
-        out = out.checkpoint(eager=True)
-    return out
+    return out.drop("_mid", "_range", "_local", "_r", "_offset", "_total")
 
 
 def seeded_order_key(seed: int, epoch: int, key: Column) -> Column:

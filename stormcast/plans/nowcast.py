@@ -133,9 +133,9 @@ def write_nowcast_dataset(dataset: DataFrame, path: str, n_samples: int, n_chunk
                           n_tasks: int | None = None) -> DataFrame:
     """Replace the dataset at ``path``, in ``n_chunks`` chunk folders by sample_idx range.
 
-    Chunk ``c`` holds samples ``[c * m, (c + 1) * m)`` with
-    ``m = ceil(n_samples / n_chunks)`` (sample_idx runs 0..n_samples-1), so
-    every sample, with all its rows, lands in exactly one chunk. Rows are
+    Sample ``i`` of ``n`` (from 0) goes to chunk ``floor(i * n_chunks / n)``: the
+    chunks differ by one sample at most, none is empty when there are enough
+    samples, and all rows of a sample are in one chunk. Rows are
     range-partitioned on (sample_idx, role, step); exact repeats are dropped
     within that same partitioning (no second shuffle), and each task writes
     sorted files into the chunk folders its range covers. Callers with many
@@ -143,11 +143,10 @@ def write_nowcast_dataset(dataset: DataFrame, path: str, n_samples: int, n_chunk
     does), since a range partition cannot collapse copies map-side.
     """
     spark = dataset.sparkSession
-    per_chunk = max(1, -(-n_samples // n_chunks))
     keys = ["sample_idx", "role", "step"]
     tasks = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunked = (dataset.repartitionByRange(tasks, *keys).dropDuplicates()
-                      .withColumn("chunk", F.floor(F.col("sample_idx") / per_chunk).cast("int"))
+                      .withColumn("chunk", F.expr(f"sample_idx * {n_chunks} div {max(1, n_samples)}").cast("int"))
                       .sortWithinPartitions(*keys))
     (chunked.write.mode("overwrite").option("partitionOverwriteMode", "static")
             .partitionBy("chunk").parquet(path))

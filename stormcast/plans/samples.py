@@ -169,7 +169,7 @@ def shuffled_samples(index: DataFrame, seed: int, epochs: Sequence[int]) -> Data
         per_epoch = part if per_epoch is None else per_epoch.unionByName(part)
     numbered = global_ordinal(per_epoch, ["epoch", "_key", "id"], "_global", "_all")
     n = F.col("_all") / F.lit(len(epochs))
-    epoch_rank = F.array_position(F.array(*[F.lit(int(e)) for e in epochs]), F.col("epoch")) - 1
+    epoch_rank = F.array_position(F.array(*[F.lit(int(e)) for e in sorted(epochs)]), F.col("epoch")) - 1
     position = (F.col("_global") - epoch_rank * n).cast("bigint")
     return numbered.select(F.col("epoch").cast("int").alias("epoch"), "id",
                            position.alias("position"), n.cast("bigint").alias("n_samples"))

@@ -13,7 +13,9 @@ recompute the plan that produced them.
 from __future__ import annotations
 
 import os
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcast.session import new_run_id
@@ -24,12 +26,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def full_location(path: str) -> str:
+    """``path`` made absolute, so that it names one place from any working folder; URIs stay as they are."""
+    return path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path) else os.path.abspath(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """Whether ``path`` holds a Parquet table.
+
+    Only a missing or empty folder means no; any other error, such as storage
+    that fails for a moment, is raised.
+    """
     try:
         spark.read.parquet(path).schema
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 

@@ -44,11 +44,12 @@ def test_sql_null_semantics(sides):
 def test_unmatched_and_cogroup(sides):
     left, right = sides
     assert rows(joins.unmatched_rows(left, right, ["k"])) == Counter({(2, "c"): 1})
-    groups = joins.cogroup(left, right, ["k"], chunk_rows=1)
+    groups = joins.cogroup(left, right, ["k"])
     sizes = {}
     for r in groups.collect():
         a, b = sizes.get(r.k, (0, 0))
-        sizes[r.k] = (a + len(r.left), b + len(r.right))
+        assert (r.left is None) != (r.right is None)
+        sizes[r.k] = (a + (r.left is not None), b + (r.right is not None))
     assert sizes == {1: (2, 2), 2: (1, 0), 3: (0, 1), None: (1, 1)}
 
 

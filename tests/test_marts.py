@@ -32,7 +32,7 @@ def test_cogroup_lists_every_row_once(spark, odd):
     out = marts.orders_accounts_cogroup_job(spark, odd)
     orders = spark.read.parquet(f"{odd}/lake_orders.parquet")
     accounts = spark.read.parquet(f"{odd}/lake_accounts.parquet")
-    sizes = out.selectExpr("sum(size(orders)) o", "sum(size(accounts)) a").first()
+    sizes = out.selectExpr("count(orders) o", "count(accounts) a").first()
     assert sizes.o == orders.count() and sizes.a == accounts.count()
     keys = out.select("acct_number").distinct().count()
     expected = orders.select("acct_number").union(accounts.select("acct_number")).distinct().count()

@@ -37,7 +37,7 @@ def test_chunks_hold_each_sample_once(spark, sf):
     path = spark.conf.get("spark.sql.warehouse.dir") + "/nowcast_dataset"
     chunks = spark.read.parquet(path).groupBy("sample_idx").agg(F.count_distinct("chunk").alias("c"))
     assert chunks.filter("c != 1").count() == 0
-    assert spark.read.parquet(path).select("chunk").distinct().count() <= 20
+    assert spark.read.parquet(path).select("chunk").distinct().count() == 20
     shards = [nowcast.read_training_shard(stored, k, 4, standardized=False).select("sample_idx").distinct()
               for k in range(4)]
     total = sum(s.count() for s in shards)
