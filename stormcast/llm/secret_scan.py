@@ -82,14 +82,15 @@ def fit_models(samples: DataFrame, weight: float = 64.0) -> list[float]:
     ``samples`` hold ``value`` (at least two characters from ``+`` to ``z``) and
     the label ``random``. All samples are counted; what comes back has one
     number per pair of characters at most. A character's chance after another
-    leans on its overall chance as if that had been seen ``weight`` times, so a
-    few mislabelled samples change little.
+    leans on its overall chance as if that had been seen ``weight`` times. Pairs
+    seen once in ordinary samples don't count: they may come from a random
+    string that nothing marked as one.
     """
     pairs: dict[bool, Counter] = {True: Counter(), False: Counter()}
     counts = (samples.where("value is not null and random is not null and length(value) > 1")
               .select("random", F.explode(_steps(F.col("value"))).alias("step"))
               .where(F.col("step").between(0, _WIDTH * _WIDTH - 1)).groupBy("random", "step").count())
-    for row in counts.collect():
+    for row in counts.where("random or count > 1").collect():
         pairs[row["random"]][row["step"]] = row["count"]
 
     def log_chances(seen: Counter) -> list[float]:
