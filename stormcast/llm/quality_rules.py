@@ -139,8 +139,8 @@ def learn_rules(rows: list[dict], features: list[str], least_precision: float =
     """Decision list of rules for bad rows, in the order learned.
 
     ``rows`` hold the features and ``bad``. Every third row is set aside for
-    pruning. Learning ends when a rule's precision over all remaining rows is
-    below ``least_precision`` or it covers fewer than ``least_covered``.
+    pruning. A rule is kept if its precision over all remaining rows is at least
+    ``least_precision`` and it covers at least ``least_covered`` of them.
     """
     rules: list[Rule] = []
     while any(row["bad"] for row in rows):
@@ -154,10 +154,13 @@ def learn_rules(rows: list[dict], features: list[str], least_precision: float =
         while len(rule) > 1 and _worth(rule[:-1], prune) >= _worth(rule, prune):
             rule = rule[:-1]
         hit = [row["bad"] for row in rows if _covers(rule, row)] if rule else []
-        if len(hit) < least_covered or sum(hit) < least_precision * len(hit):
+        if not any(hit):
             break
-        rules.append(rule)
-        rows = [row for row in rows if not _covers(rule, row)]
+        precise = len(hit) >= least_covered and sum(hit) >= least_precision * len(hit)
+        if precise:
+            rules.append(rule)
+        # A rule that isn't precise enough is left out, and so are the bad rows that led to it.
+        rows = [row for row in rows if not (_covers(rule, row) and (precise or row["bad"]))]
     return rules
 
 
