@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stormcast.session import checkpoint_root
+from stormcast.session import checkpoint_root, scratch_path
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -15,3 +15,10 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as a compressed Parquet table: smaller, and later steps read only the columns they use."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
