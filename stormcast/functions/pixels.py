@@ -97,11 +97,6 @@ def standardize(pixels: Column, mean: float = VIL_MEAN, scale: float = VIL_SCALE
     return F.transform(pixels, lambda x: ((x.cast("double") - mean) / scale).cast("float"))
 
 
-def unstandardize(z: Column, mean: float = VIL_MEAN, scale: float = VIL_SCALE) -> Column:
-    """``z * scale + mean`` in double precision."""
-    return F.transform(z, lambda v: v.cast("double") * scale + mean)
-
-
 def band_of(v: Column, levels: list[int] = VIL_LEVELS) -> Column:
     """Display band: -1 under the first level, len-1 at or over the last, else
     the number of levels <= v, minus one (bands are half-open)."""

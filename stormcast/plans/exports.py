@@ -56,11 +56,6 @@ def read_inferred_csv(spark: SparkSession, paths: str | list[str], time_column:
     return df
 
 
-def landed_file_paths(lines: DataFrame, folder: str) -> DataFrame:
-    """Distinct file names delivered under ``folder``."""
-    return lines.filter(F.col("file_name").startswith(folder + "/")).select("file_name").distinct()
-
-
 # ------------------------------------------------------------- image labels
 
 Labeller = Callable[[str], Sequence[str]]

@@ -62,8 +62,3 @@ REGISTRY_TYPES = {
     "DATETIME": T.TimestampNTZType(),
     "TIMESTAMP": T.TimestampType(),
 }
-
-
-def ddl(columns: list[tuple[str, str]]) -> str:
-    """``name type, ...`` text for a column list."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns)

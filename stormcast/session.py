@@ -83,16 +83,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def stable_checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder whose path stays the same across restarts (streaming progress).
-
-    The cluster's ``spark.checkpoint.dir`` setting, else a folder in the warehouse.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir")
-    return (root or os.path.join(warehouse_root(spark), "_checkpoints")).rstrip("/")
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """Folder that holds the tables jobs write (the session's warehouse)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
