@@ -9,6 +9,8 @@ which cut up the normalised text, are projected back through that record.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,9 @@ class PieceEncoder:
         marks = [piece.piece.lstrip("▁") for piece in parsed.pieces]
         self.by_word = (self.rules.add_dummy_prefix and not self.suffix and self.rules.escape_whitespaces
                         and not self.map.units and not any("▁" in x or " " in x for x in marks))
+        # Source bytes that a piece of such a word stands for, its space included; 0 where only the word tells.
+        self.spans = np.array([0 if piece.type == piece.UNKNOWN else 1 if piece.type == piece.BYTE
+                               else len(piece.piece.replace("▁", " ").encode()) for piece in parsed.pieces], np.int32)
         self.words: dict[str, tuple[bytes, bytes]] = {}
         self.limit = limit
 
@@ -115,23 +120,32 @@ class PieceEncoder:
             raise ValueError("pieces do not cover the normalised text")
         return ids, np.array(origin, np.int64)[stops]
 
+    def _word_parts(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Per word: its ids, and how many source bytes each stands for, with a space before the word."""
+        found = self.model.encode(words, num_threads=1) if words else []
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        sizes, start = self.spans[ids], 0
+        known, ids, spans = sizes.all(), ids.tobytes(), sizes.tobytes()
+        for word, stop in zip(words, accumulate(4 * len(x) for x in found)):
+            part = spans[start:stop]
+            if not known and not sizes[start // 4:stop // 4].all():
+                own = np.diff(self.whole(word)[1]).astype(np.int32)
+                own[0] += 1
+                part = own.tobytes()
+            yield ids[start:stop], part
+            start = stop
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Like ``whole``; null counts as empty."""
         text = text or ""
         words = text.split(" ")
         if not self.by_word or "" in words or "▁" in text:
             return self.whole(text)
-        parts = []
-        for word in words:
-            part = self.words.get(word)
-            if part is None:
-                ids, bounds = self.whole(word)
-                sizes = np.diff(bounds)
-                sizes[0] += 1  # the space before the word
-                part = ids.tobytes(), sizes.astype(np.int32).tobytes()
-                if len(self.words) < self.limit:
-                    self.words[word] = part
-            parts.append(part)
+        new = [word for word in dict.fromkeys(words) if word not in self.words]
+        fresh = dict(zip(new, self._word_parts(new)))
+        parts = [self.words.get(word) or fresh[word] for word in words]
+        if len(self.words) < self.limit:
+            self.words |= fresh
         ids, sizes = (np.frombuffer(b"".join(x), np.int32) for x in zip(*parts))
         bounds = np.zeros(len(ids) + 1, np.int64)
         np.cumsum(sizes, out=bounds[1:])

@@ -10,6 +10,7 @@ encoded as a whole.
 from __future__ import annotations
 
 import os
+import struct
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -51,7 +52,7 @@ class TextEncoder:
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian 32-bit integers; null counts as empty."""
