@@ -33,10 +33,9 @@ class _Model:
 
     def __init__(self, vocabulary: int) -> None:
         self.counts = np.ones(vocabulary, np.int64)
+        # The id that followed last, times 4, plus how far to trust it (0 to 3).
         self.after_one = np.zeros(vocabulary, np.int64)
-        self.trust_one = np.zeros(vocabulary, np.int64)
         self.after_two = np.zeros(1 << _PAIR_BITS, np.int64)
-        self.trust_two = np.zeros(1 << _PAIR_BITS, np.int64)
         self.tried = np.full(32, 8.0)
         self.hits = np.full((2, 32), 0.5)
         self.step, self.recent = 0, []
@@ -58,9 +57,9 @@ class _Model:
     def predict(self, before: np.ndarray, last: np.ndarray) -> None:
         self.last = last
         self.pair = ((before * 40503 + last * 60493) ^ (last >> 3)) & ((1 << _PAIR_BITS) - 1)
-        self.one, self.two = self.after_one[last], self.after_two[self.pair]
-        self.sure_one, self.sure_two = self.trust_one[last], self.trust_two[self.pair]
-        self.state = self.sure_two * 8 + self.sure_one * 2 + (self.one == self.two)
+        self.entry_one, self.entry_two = self.after_one[last], self.after_two[self.pair]
+        self.one, self.two = self.entry_one >> 2, self.entry_two >> 2
+        self.state = (self.entry_two & 3) * 8 + (self.entry_one & 3) * 2 + (self.one == self.two)
         self.weight_two, self.weight_one = self.weights[0][self.state], self.weights[1][self.state]
         self.weight_zero = _TOTAL - self.weight_two - self.weight_one
 
@@ -84,14 +83,14 @@ class _Model:
 
     def learn(self, ids: np.ndarray) -> None:
         hit_two, hit_one = ids == self.two, ids == self.one
-        self.tried += np.bincount(self.state, minlength=32)
-        self.hits[0] += np.bincount(self.state[hit_two], minlength=32)
-        self.hits[1] += np.bincount(self.state[hit_one & ~hit_two], minlength=32)
-        for table, trust, place, hit, sure, old in (
-                (self.after_one, self.trust_one, self.last, hit_one, self.sure_one, self.one),
-                (self.after_two, self.trust_two, self.pair, hit_two, self.sure_two, self.two)):
-            table[place] = np.where(sure > 0, old, ids)
-            trust[place] = np.where(hit, np.minimum(sure + 1, 3), np.maximum(sure - 1, 0))
+        # Outcomes: neither came true, order 1 alone did, order 2 did.
+        outcome = np.bincount(self.state + 32 * np.where(hit_two, 2, hit_one), minlength=96).reshape(3, 32)
+        self.tried += outcome.sum(axis=0)
+        self.hits += outcome[:0:-1]
+        for table, place, hit, entry in ((self.after_one, self.last, hit_one, self.entry_one),
+                                         (self.after_two, self.pair, hit_two, self.entry_two)):
+            sure = entry & 3
+            table[place] = np.where(hit, entry + (sure < 3), np.where(sure > 0, entry - 1, ids << 2))
         self.recent.append(ids)
         self.step += 1
         if self.step % 16 == 0 or self.step & (self.step - 1) == 0:
