@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stormcast.functions.times import plus_seconds
-from stormcast.operators.grids import (GRID_SIDE, cell_counts, clamped_frame, dense_grids, flashes_of,
-                                       frame_cell_counts, in_grid, lightning_event_ids, lightning_event_times)
+from stormcast.operators.grids import (GRID_SIDE, cell_counts, clamped_frame, dense_grids,
+                                       frame_cell_counts, in_grid, lightning_event_ids, lightning_event_times, of_events)
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.schemas import FRAME_SECONDS
 from stormcast.sources.tables import read_table
@@ -15,12 +15,12 @@ from stormcast.sources.tables import read_table
 def lightning_grid_counts(catalog: DataFrame, flashes: DataFrame) -> DataFrame:
     """Per lightning event and frame 0..48, the 2304 cell counts (zeros included)."""
     events = lightning_event_ids(catalog)
-    return dense_grids(cell_counts(flashes_of(flashes, events)), events)
+    return dense_grids(of_events(cell_counts(flashes), events), events)
 
 
 def lightning_frame_grid(catalog: DataFrame, flashes: DataFrame, frame: int = 0) -> DataFrame:
     """Per lightning event and cell with flashes, the count in one frame (exact edges)."""
-    return frame_cell_counts(flashes_of(flashes, lightning_event_ids(catalog)), frame)
+    return of_events(frame_cell_counts(flashes, frame), lightning_event_ids(catalog))
 
 
 def flash_activity(catalog: DataFrame, flashes: DataFrame) -> DataFrame:
@@ -31,8 +31,7 @@ def flash_activity(catalog: DataFrame, flashes: DataFrame) -> DataFrame:
     """
     events = lightning_event_times(catalog)
     in_window = in_grid() & F.col("t").between(-7200, 7200)
-    per_id = (flashes_of(flashes, events)
-              .groupBy("id").agg(F.count(F.lit(1)).alias("n_flashes"),
+    per_id = (flashes.groupBy("id").agg(F.count(F.lit(1)).alias("n_flashes"),
                                  F.count(F.when(in_window, 1)).alias("n_in_grid"),
                                  F.min("t").alias("_t0"), F.max("t").alias("_t1"))
               .withColumnRenamed("id", "_id"))
@@ -52,14 +51,18 @@ def top_flash_events(flashes: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "id", "n_flashes")
 
 
-def daily_lightning_events(catalog: DataFrame, flashes: DataFrame) -> DataFrame:
+def daily_lightning_events(catalog: DataFrame, flashes: DataFrame, parts: int = 16) -> DataFrame:
     """Per UTC day of flash time: flash rows and distinct events with flashes.
 
     Both counts are exact: a first aggregation to (day, id) collapses each
-    event's flashes, and a second counts rows per day.
+    event's flashes, and a second counts rows per day. The flashes of an
+    event are dealt by time into ``parts``, so that a join too large for a
+    broadcast spreads a busy event over as many tasks.
     """
-    events = lightning_event_times(catalog).withColumnRenamed("id", "_id")
-    timed = flashes.join(broadcast_if_small(events), F.col("id") == F.col("_id"))
+    events = (lightning_event_times(catalog).withColumnRenamed("id", "_id")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    part = F.pmod(F.xxhash64("t"), F.lit(parts)).cast("int")
+    timed = flashes.join(broadcast_if_small(events), (F.col("id") == F.col("_id")) & (part == F.col("_part")))
     day = F.to_date(plus_seconds(F.col("time_utc"), F.col("t")))
     per_event_day = timed.groupBy(day.alias("day"), "id").agg(F.count(F.lit(1)).alias("n"))
     return per_event_day.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_flashes"),
@@ -82,11 +85,11 @@ def flash_centroid_tracks(catalog: DataFrame, flashes: DataFrame, cell_km: float
     runs over at most 49 rows per event.
     """
     events = lightning_event_ids(catalog)
-    per_frame = (flashes_of(flashes, events)
-                 .filter(in_grid() & F.col("t").isNotNull())
+    per_frame = (flashes.filter(in_grid() & F.col("t").isNotNull())
                  .groupBy("id", clamped_frame(F.col("t")).alias("frame"))
                  .agg(F.count(F.lit(1)).alias("n_flashes"),
-                      F.avg("x").alias("centroid_x"), F.avg("y").alias("centroid_y")))
+                      F.avg("x").alias("centroid_x"), F.avg("y").alias("centroid_y"))
+                 .transform(lambda counts: of_events(counts, events)))
     track = Window.partitionBy("id").orderBy("frame")
     prev_frame = F.lag("frame").over(track)
     dx = (F.col("centroid_x") - F.lag("centroid_x").over(track)) * F.lit(cell_km)
@@ -201,7 +204,7 @@ def lightning_radar_overlap(catalog: DataFrame, flashes: DataFrame, frames: Data
     Output: cells with flashes, flash count, and both counted on heavy echo,
     plus the heavy share of flashes.
     """
-    cells = cell_counts(flashes_of(flashes, lightning_event_ids(catalog)))
+    cells = of_events(cell_counts(flashes), lightning_event_ids(catalog))
     radar = (frames.filter(F.col("img_type") == "vil")
                    .groupBy("id", "frame")
                    .agg(F.min(F.struct("height", "width", "pixels")).alias("_lo"),

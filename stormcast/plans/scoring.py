@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from stormcast.functions.pixels import NORMALIZE_PARAMS, VIL_MEAN, VIL_SCALE, normalize, standardize
-from stormcast.operators.grids import cell_counts, dense_grids, flashes_of
+from stormcast.operators.grids import cell_counts, dense_grids, of_events
 from stormcast.operators.ordinal import global_ordinal, seeded_order_key
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.nowcast import N_IN, N_OUT
@@ -103,7 +103,7 @@ def multichannel_frames(catalog: DataFrame, frames: DataFrame, flashes: DataFram
     per_frame = raw.groupBy("id", "frame").agg(*[
         F.min(F.when(F.col("img_type") == t, F.col("pixels"))).alias(t) for t in rasters])
     complete = per_frame.filter(F.greatest(*[F.col(t).isNull().cast("int") for t in rasters]) == 0)
-    grids = dense_grids(cell_counts(flashes_of(flashes, kept)), kept).select(
+    grids = dense_grids(of_events(cell_counts(flashes), kept), kept).select(
         F.col("id").alias("_gid"), F.col("frame").alias("_gf"), F.col("counts"))
     joined = (complete.join(kept, "id")
                       .join(grids, (F.col("id") == F.col("_gid")) & (F.col("frame") == F.col("_gf")), "left"))
@@ -173,7 +173,7 @@ def aligned_batches(catalog: DataFrame, frames: DataFrame, flashes: DataFrame,
                   else F.col("pixels").cast("array<double>"))
         parts.append(raw.select("id", "img_type", "frame", values.alias("values")))
     if LIGHTNING_TYPE in types:
-        grids = dense_grids(cell_counts(flashes_of(flashes, events)), events)
+        grids = dense_grids(of_events(cell_counts(flashes), events), events)
         parts.append(grids.select("id", F.lit(LIGHTNING_TYPE).alias("img_type"), "frame",
                                   F.col("counts").cast("array<double>").alias("values")))
     stacked = parts[0]

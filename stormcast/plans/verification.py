@@ -123,14 +123,17 @@ def forecast_mse_by_lead_job(spark: SparkSession, root: str) -> DataFrame:
 def skill_by_month(catalog: DataFrame, pairs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Skill scores per model, month of the event ('yyyy-MM' of its radar row) and lead time.
 
-    Per-row class counts are computed before the month is attached; the
-    month table (one row per event) joins the compact counts, not the pixels.
+    Pixels are reduced to counts per event first; the month table (one row
+    per event) joins those counts.
     """
     months = (catalog.filter(F.col("img_type") == "vil").groupBy("id")
                      .agg(F.date_format(F.min("time_utc"), "yyyy-MM").alias("month"))
                      .withColumnRenamed("id", "_id"))
-    dated = pairs.join(broadcast_if_small(months), F.col("id") == F.col("_id"))
-    return skill_scores(contingency_counts(dated, threshold, by=("month",)), by=("month",))
+    dated = contingency_counts(pairs, threshold, by=("id",)).join(
+        broadcast_if_small(months), F.col("id") == F.col("_id"))
+    counts = dated.groupBy("model", "month", "step", "lead_minutes").agg(
+        *[F.sum(name).alias(name) for name in ("hits", "misses", "false_alarms")])
+    return skill_scores(counts, by=("month",))
 
 
 def forecast_skill_by_month_job(spark: SparkSession, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ def test_dense_grid_sums_to_in_bounds_flashes(spark, odd):
     assert grid.select(F.size("counts").alias("s")).distinct().collect()[0].s == 2304
     total = grid.select(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("s")) \
                 .agg(F.sum("s")).first()[0]
-    expected = grids.flashes_of(flashes, grids.lightning_event_ids(catalog)).filter(grids.in_grid()).count()
+    expected = grids.of_events(flashes, grids.lightning_event_ids(catalog)).filter(grids.in_grid()).count()
     assert total == expected
 
 

@@ -74,3 +74,22 @@ def test_centroid_tracks_aggregate_before_the_window(spark, sf):
     assert "partial_avg" in text and "Window" in text
     assert "EvalPython" not in text and "ArrowEvalPython" not in text
     assert "ReadSchema: struct<id:string,t:double,x:double,y:double>" in text
+
+
+def test_flashes_are_counted_before_they_are_shuffled_by_event(spark, sf, monkeypatch):
+    """Where the events are too many for a broadcast, a busy event's flashes don't meet in one task."""
+    from stormcast.operators import grids
+    monkeypatch.setattr(grids, "broadcast_if_small", lambda df: df)
+    monkeypatch.setattr(lightning, "broadcast_if_small", lambda df: df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (lightning.lightning_frame_grid_job, lightning.flash_activity_by_event_job,
+                    lightning.flash_centroid_tracks_job, lightning.daily_lightning_events_job):
+            plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString().splitlines()
+            scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "t#" in line)
+            shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange hashpartitioning" in line)
+            counted = any("partial_count" in line for line in plan[shuffle:scan])
+            assert counted or "_part" in plan[shuffle] or "pmod" in plan[shuffle], job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

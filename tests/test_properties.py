@@ -46,13 +46,13 @@ def _rows(df):
 
 
 def test_results_ignore_input_partitioning(spark, odd):
-    from stormcast.operators.grids import cell_counts, flashes_of, lightning_event_ids
+    from stormcast.operators.grids import cell_counts, lightning_event_ids, of_events
     from stormcast.operators.joins import one_per_key
 
     catalog = spark.read.parquet(f"{odd}/event_catalog.parquet")
     flashes = spark.read.parquet(f"{odd}/flashes.parquet")
     accounts = spark.read.parquet(f"{odd}/lake_accounts.parquet")
-    grid = lambda f, c: cell_counts(flashes_of(f, lightning_event_ids(c)))
+    grid = lambda f, c: cell_counts(of_events(f, lightning_event_ids(c)))
     assert _rows(grid(flashes, catalog)) == _rows(grid(flashes.repartition(7), catalog.repartition(3)))
     assert _rows(one_per_key(accounts, ["acct_number"])) == _rows(
         one_per_key(accounts.repartition(5).orderBy(F.rand(3)), ["acct_number"]))
