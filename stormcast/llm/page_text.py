@@ -176,7 +176,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), _HOST, 1))
     pages = pages.select(F.col(id_col).alias("key"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                          host.alias("host"))
-    templates = stored(host_templates(occurrence_vectors(pages), least_pages))
+    vectors = stored(occurrence_vectors(pages))  # read four times below; parsing the pages is the costly part
+    templates = stored(host_templates(vectors, least_pages))
 
     def extract(batches):
         for batch in batches:
