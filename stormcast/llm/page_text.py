@@ -8,6 +8,7 @@ have it and it contains markup; valid classes nest inside the class of the page
 body, and their texts (notices, labels, credits) belong to the template. What
 is left in the slots of the main element is the page's own text.
 
+Copies of a page count as one page, since their own text occurs together too.
 Vectors are compared by fingerprints, sums of one hash per page, so a host with
 any number of pages is reduced by map-side sums and never gathered.
 """
@@ -111,36 +112,67 @@ def _text_key(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _main_text(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """What the names of elements alone tell to be the page's own text; all blocks if they tell nothing."""
+    free = [block for block in blocks if _own_text(block[0], None)] or blocks
+    inside = [block for block in free if any(_names(label) & MAIN for label in block[0].split("/"))]
+    size = lambda chosen: sum(len(text) for _, text in chosen)
+    return inside if 2 * size(inside) >= size(free) else free
+
+
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """One row per host and main text: ``host``, ``content`` (hash of that text) and the page's tokens.
+
+    ``pages`` hold ``host`` and ``html``. Copies of a page count once, also if
+    something around their main text differs: what only copies share is their
+    own text, not the template's. Tokens are elements' paths and blocks' texts,
+    as ``tokens`` (hashes), ``counts`` and ``paths`` (null for a text).
+    """
+    def parse(batches):
+        for batch in batches:
+            contents, found = [], []
+            for page in batch.column(1).to_pylist():
+                blocks, opened = page_blocks(page)
+                contents.append(_text_key("\n".join(text for _, text in _main_text(blocks))))
+                texts = Counter(_text_key(text) for _, text in blocks)
+                found.append([(_text_key(path), n, path)
+                              for path, n in opened.items()] + [(key, n, None) for key, n in texts.items()])
+            ends = pa.array(np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32))
+            tokens, counts, paths = zip(*(x for page in found for x in page)) if any(found) else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(contents, pa.int64()),
+                 *[pa.ListArray.from_arrays(ends, pa.array(values, kind)) for values, kind in (
+                     (tokens, pa.int64()), (counts, pa.int32()), (paths, pa.string()))]],
+                names=["host", "content", "tokens", "counts", "paths"])
+
+    return (pages.select("host", "html").mapInArrow(
+        parse, "host string, content long, tokens array<long>, counts array<int>, paths array<string>")
+        .dropDuplicates(["host", "content"]))
+
+
 def occurrence_vectors(pages: DataFrame) -> DataFrame:
-    """Per host and token (an element's path or a block's text): fingerprint of its counts over the pages.
+    """Per host and token: fingerprint of its counts over the pages that ``page_tokens`` gives.
 
-    ``pages`` hold ``host`` and ``html``. Returns ``host``, ``token``, ``path``
-    (null for texts), ``pages`` and ``vector``.
+    Returns ``host``, ``token``, ``path``, ``pages`` and ``vector``.
     """
     def count(batches):
         for batch in batches:
             sums: dict[tuple, list[int]] = {}
-            for host, page, place in zip(*(column.to_pylist() for column in batch.columns)):
-                blocks, opened = page_blocks(page)
-                tokens = {(host, _text_key(path), path): n for path, n in opened.items()}
-                for (_, text), n in Counter(blocks).items():
-                    key = host, _text_key(text), None
-                    tokens[key] = tokens.get(key, 0) + n
-                numbers = np.fromiter(tokens.values(), np.uint64, len(tokens)) + np.uint64(place & (1 << 64) - 1)
+            for host, place, tokens, counts, paths in zip(*(column.to_pylist() for column in batch.columns)):
+                numbers = np.array(counts, np.uint64) + np.uint64(place & (1 << 64) - 1)
                 marks = (mix64(mix64(numbers)) >> np.uint64(64 - _VECTOR_BITS)).tolist()
-                for key, mark in zip(tokens, marks):
-                    total = sums.setdefault(key, [0, 0])
+                for token, path, mark in zip(tokens, paths, marks):
+                    total = sums.setdefault((host, token, path), [0, 0])
                     total[0] += 1
                     total[1] += mark
             if sums:
                 hosts, tokens, paths = zip(*sums)
-                counted, vectors = zip(*sums.values())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(paths, pa.string()),
-                     pa.array(counted, pa.int64()), pa.array(vectors, pa.int64())],
+                     *[pa.array(x, pa.int64()) for x in zip(*sums.values())]],
                     names=["host", "token", "path", "pages", "vector"])
 
-    return (pages.select("host", "html", F.xxhash64("key").alias("place"))
+    return (pages.select("host", "content", "tokens", "counts", "paths")
             .mapInArrow(count, "host string, token long, path string, pages long, vector long")
             .groupBy("host", "token", "path")
             .agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(28,0)")).alias("vector")))
@@ -154,8 +186,9 @@ def host_templates(vectors: DataFrame, least_pages: int = 10) -> DataFrame:
     ``least_pages`` pages have it and some element has the same vector.
     """
     tags, texts = vectors.where("path is not null"), vectors.where("path is null")
-    named = F.exists(F.split(F.element_at(F.split("path", "/"), -1), r"[.]"), lambda name: name.isin(*MAIN))
-    body = tags.where(F.element_at(F.split("path", "/"), -1).rlike(r"^body\b")).select("host", "vector")
+    last = F.element_at(F.split("path", "/"), -1)
+    named = F.exists(F.split(last, r"[.]"), lambda name: name.isin(*MAIN))
+    body = tags.where(last.rlike(r"^body\b")).select("host", "vector")
     main = (tags.where(named).join(body, ["host", "vector"], "left_semi")
             .groupBy("host").agg(F.max_by("path", F.struct(F.length("path"), "path")).alias("main")))
     fixed = (texts.where(F.col("pages") >= least_pages).join(tags, ["host", "vector"], "left_semi")
@@ -176,7 +209,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), _HOST, 1))
     pages = pages.select(F.col(id_col).alias("key"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                          host.alias("host"))
-    vectors = stored(occurrence_vectors(pages))  # read four times below; parsing the pages is the costly part
+    vectors = stored(occurrence_vectors(page_tokens(pages)))  # read four times below; parsing the pages is the costly part
     templates = stored(host_templates(vectors, least_pages))
 
     def extract(batches):

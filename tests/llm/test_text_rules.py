@@ -82,6 +82,19 @@ def test_template_text_is_left_out(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in rows.values())
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """One host has only copies, the other also different pages; each copied article has an id of its own."""
+    copy = "<html><body><p>Visit {0}</p><article id=post-7><h1>Storm</h1><p>Same report</p></article></body>"
+    other = "<html><body><p>Visit {0}</p><article id=post-{0}><p>Report {0}</p><p>Terms</p></article></body>"
+    pages = [(i, f"https://{host}.example/{i}", copy.format(i)) for host, first in (("a", 0), ("b", 100))
+             for i in range(first, first + 12)]
+    pages += [(i, f"https://b.example/{i}", other.format(i)) for i in range(200, 212)]
+    rows = {row["page_id"]: row["text"] for row in extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all("Storm\nSame report" in rows[i] for i in (*range(12), *range(100, 112)))
+    assert all(f"Report {i}" in rows[i] for i in range(200, 212))
+
+
 def test_blocks_of_broken_markup():
     blocks, _ = page_blocks("<p>a < b<script>var x='<p>no</p>'</script><p title='>'>c<!-- d --></div>e<td")
     assert [text for _, text in blocks] == ["a < b", "c", "e<td"]
