@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -93,6 +94,7 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, str]], Counter]:
     return blocks, opened
 
 
+@lru_cache(1 << 14)
 def _names(label: str) -> set[str]:
     return {part for name in label.split(".") for part in (name, *re.split("[-_]+", name))}
 
@@ -120,13 +122,25 @@ def _main_text(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return inside if 2 * size(inside) >= size(free) else free
 
 
+def main_elements(blocks: list[tuple[str, str]], opened: Counter) -> set[str]:
+    """Paths of elements named as the main one that occur once and hold half or more of the text in such elements."""
+    named = {path for path in opened if not MAIN.isdisjoint(path.rpartition("/")[2].split("."))}
+    sizes, total = Counter(), 0
+    for path, text in [block for block in blocks if _own_text(block[0], None)] or blocks:
+        around = [x for x in named if path == x or path.startswith(x + "/")]
+        sizes.update(dict.fromkeys(around, len(text)))
+        total += len(text) if around else 0
+    return {path for path, size in sizes.items() if opened[path] == 1 and 2 * size >= total}
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
     """One row per host and main text: ``host``, ``content`` (hash of that text) and the page's tokens.
 
     ``pages`` hold ``host`` and ``html``. Copies of a page count once, also if
     something around their main text differs: what only copies share is their
     own text, not the template's. Tokens are elements' paths and blocks' texts,
-    as ``tokens`` (hashes), ``counts`` and ``paths`` (null for a text).
+    as ``tokens`` (hashes), ``counts``, ``paths`` (null for a text) and ``mains``
+    (1 for those that ``main_elements`` gives).
     """
     def parse(batches):
         for batch in batches:
@@ -135,61 +149,62 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 blocks, opened = page_blocks(page)
                 contents.append(_text_key("\n".join(text for _, text in _main_text(blocks))))
                 texts = Counter(_text_key(text) for _, text in blocks)
-                found.append([(_text_key(path), n, path)
-                              for path, n in opened.items()] + [(key, n, None) for key, n in texts.items()])
+                mains = main_elements(blocks, opened)
+                found.append([(_text_key(path), n, path, int(path in mains)) for path, n in opened.items()]
+                             + [(key, n, None, 0) for key, n in texts.items()])
             ends = pa.array(np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32))
-            tokens, counts, paths = zip(*(x for page in found for x in page)) if any(found) else ((), (), ())
+            tokens, counts, paths, mains = zip(*(x for page in found for x in page)) if any(found) else [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(contents, pa.int64()),
                  *[pa.ListArray.from_arrays(ends, pa.array(values, kind)) for values, kind in (
-                     (tokens, pa.int64()), (counts, pa.int32()), (paths, pa.string()))]],
-                names=["host", "content", "tokens", "counts", "paths"])
+                     (tokens, pa.int64()), (counts, pa.int32()), (paths, pa.string()), (mains, pa.int32()))]],
+                names=["host", "content", "tokens", "counts", "paths", "mains"])
 
     return (pages.select("host", "html").mapInArrow(
-        parse, "host string, content long, tokens array<long>, counts array<int>, paths array<string>")
+        parse, "host string, content long, tokens array<long>, counts array<int>, paths array<string>, mains array<int>")
         .dropDuplicates(["host", "content"]))
 
 
 def occurrence_vectors(pages: DataFrame) -> DataFrame:
     """Per host and token: fingerprint of its counts over the pages that ``page_tokens`` gives.
 
-    Returns ``host``, ``token``, ``path``, ``pages`` and ``vector``.
+    Returns ``host``, ``token``, ``path``, ``pages``, ``mains`` (pages whose main element
+    it can be) and ``vector``.
     """
     def count(batches):
         for batch in batches:
             sums: dict[tuple, list[int]] = {}
-            for host, place, tokens, counts, paths in zip(*(column.to_pylist() for column in batch.columns)):
+            for host, place, tokens, counts, paths, mains in zip(*(column.to_pylist() for column in batch.columns)):
                 numbers = np.array(counts, np.uint64) + np.uint64(place & (1 << 64) - 1)
                 marks = (mix64(mix64(numbers)) >> np.uint64(64 - _VECTOR_BITS)).tolist()
-                for token, path, mark in zip(tokens, paths, marks):
-                    total = sums.setdefault((host, token, path), [0, 0])
+                for token, path, main, mark in zip(tokens, paths, mains, marks):
+                    total = sums.setdefault((host, token, path), [0, 0, 0])
                     total[0] += 1
-                    total[1] += mark
+                    total[1] += main
+                    total[2] += mark
             if sums:
                 hosts, tokens, paths = zip(*sums)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(paths, pa.string()),
                      *[pa.array(x, pa.int64()) for x in zip(*sums.values())]],
-                    names=["host", "token", "path", "pages", "vector"])
+                    names=["host", "token", "path", "pages", "mains", "vector"])
 
-    return (pages.select("host", "content", "tokens", "counts", "paths")
-            .mapInArrow(count, "host string, token long, path string, pages long, vector long")
+    return (pages.select("host", "content", "tokens", "counts", "paths", "mains")
+            .mapInArrow(count, "host string, token long, path string, pages long, mains long, vector long")
             .groupBy("host", "token", "path")
-            .agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(28,0)")).alias("vector")))
+            .agg(F.sum("pages").alias("pages"), F.sum("mains").alias("mains"), F.sum(F.col("vector").cast("decimal(28,0)")).alias("vector")))
 
 
 def host_templates(vectors: DataFrame, least_pages: int = 10) -> DataFrame:
     """Per host: ``main`` (path of the element that holds the text, null if none) and ``fixed`` (keys of template texts).
 
-    The main element occurs once on every page, like the body, and is the
-    deepest one named as such. A text is the template's when at least
+    The main element is the deepest one that ``main_elements`` gives for half or
+    more of the host's pages. A text is the template's when at least
     ``least_pages`` pages have it and some element has the same vector.
     """
     tags, texts = vectors.where("path is not null"), vectors.where("path is null")
-    last = F.element_at(F.split("path", "/"), -1)
-    named = F.exists(F.split(last, r"[.]"), lambda name: name.isin(*MAIN))
-    body = tags.where(last.rlike(r"^body\b")).select("host", "vector")
-    main = (tags.where(named).join(body, ["host", "vector"], "left_semi")
+    hosts = tags.groupBy("host").agg(F.max("pages").alias("all"))
+    main = (tags.where("mains > 0").join(broadcast_if_small(hosts), "host").where("2 * mains >= all")
             .groupBy("host").agg(F.max_by("path", F.struct(F.length("path"), "path")).alias("main")))
     fixed = (texts.where(F.col("pages") >= least_pages).join(tags, ["host", "vector"], "left_semi")
              .groupBy("host").agg(F.collect_set("token").alias("fixed")))
@@ -217,7 +232,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             texts = []
             for page, main, fixed in zip(*(batch.column(name).to_pylist() for name in ("html", "main", "fixed"))):
                 blocks, opened = page_blocks(page)
-                main, fixed = main if main in opened else None, set(fixed or ())
+                main, fixed = main if main in main_elements(blocks, opened) else None, set(fixed or ())
                 texts.append("\n".join(text for path, text in blocks
                                        if _own_text(path, main) and not (fixed and _text_key(text) in fixed)))
             yield pa.RecordBatch.from_arrays(

@@ -95,6 +95,16 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(f"Report {i}" in rows[i] for i in range(200, 212))
 
 
+def test_page_without_article_leaves_the_others_alone(spark):
+    page = ("<html><body><div>Seen {0} times</div><article><header><h1>Head {0}</h1></header><p>Report {0}</p></article>"
+            "</body></html>")
+    pages = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
+    pages.append((50, "https://a.example/gone", "<html><body><p>Not found</p></body></html>"))
+    rows = {row["page_id"]: row["text"] for row in extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows == {i: f"Head {i}\nReport {i}" for i in range(12)} | {50: "Not found"}
+
+
 def test_blocks_of_broken_markup():
     blocks, _ = page_blocks("<p>a < b<script>var x='<p>no</p>'</script><p title='>'>c<!-- d --></div>e<td")
     assert [text for _, text in blocks] == ["a < b", "c", "e<td"]
