@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormcast.llm.exact_dedup import exact_duplicates, normal_text
+from stormcast.llm.filter_audit import audit_filters
 from stormcast.llm.line_dedup import repeated_lines
+from stormcast.llm.lm_scoring import score_texts
 from stormcast.llm.near_dedup import NearDuplicates, near_duplicates
 from stormcast.llm.packing import pack_documents
 from stormcast.llm.page_text import extract_text
@@ -84,3 +86,15 @@ def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines that repeat an earlier line of any document, exactly or nearly."""
     return repeated_lines(read_table(spark, root, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each language's documents, in all orders of applying them."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
+                         {"good": "quality = 1", "toxic": "toxic = 1"})
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of all documents under a model learned from six sevenths of them."""
+    scores = score_texts(read_table(spark, root, "documents"), "crc32(cast(doc_id as string)) % 7 != 2")
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
