@@ -18,7 +18,6 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -94,9 +93,15 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, str]], Counter]:
     return blocks, opened
 
 
-@lru_cache(1 << 14)
+_SEEN_LABELS: dict[str, set[str]] = {}
+
+
 def _names(label: str) -> set[str]:
-    return {part for name in label.split(".") for part in (name, *re.split("[-_]+", name))}
+    if label not in _SEEN_LABELS:
+        if len(_SEEN_LABELS) >= 1 << 14:
+            _SEEN_LABELS.clear()
+        _SEEN_LABELS[label] = {part for name in label.split(".") for part in (name, *re.split("[-_]+", name))}
+    return _SEEN_LABELS[label]
 
 
 def _own_text(path: str, main: str | None) -> bool:

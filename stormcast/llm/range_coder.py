@@ -25,7 +25,7 @@ _TOTAL_BITS, _ORDER0_BITS = 24, 21
 _TOTAL = 1 << _TOTAL_BITS
 _MOST_PREDICTED = _TOTAL - (1 << _ORDER0_BITS)  # order 0 keeps at least this much for every id
 _PAIR_BITS = 18
-_HEADER = struct.Struct("<4I")   # ids, size of the vocabulary, lanes, CRC-32 of the ids
+_HEADER = "<4I"                  # ids, size of the vocabulary, lanes, CRC-32 of the ids
 
 
 class _Model:
@@ -111,7 +111,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     ids = np.asarray(ids, np.int64)
     check = zlib.crc32(ids.astype("<u4").tobytes())
     if not len(ids):
-        return _HEADER.pack(0, vocabulary, 0, check)
+        return struct.pack(_HEADER, 0, vocabulary, 0, check)
     lanes, steps = _layout(len(ids))
     table = np.zeros(lanes * steps, np.int64)
     table[:len(ids)] = ids
@@ -150,17 +150,17 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     for place in range(len(digits) - 1, 0, -1):
         digits[place - 1] += digits[place] >> _DIGIT
         digits[place] &= _DIGIT_MASK
-    return (_HEADER.pack(len(ids), vocabulary, lanes, check) + sizes.astype("<u4").tobytes()
+    return (struct.pack(_HEADER, len(ids), vocabulary, lanes, check) + sizes.astype("<u4").tobytes()
             + digits[places, lane[order]].astype("<u4").tobytes())
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """Ids of a block; raises ``ValueError`` if they do not match its checksum."""
-    n, vocabulary, lanes, check = _HEADER.unpack_from(block)
+    n, vocabulary, lanes, check = struct.unpack_from(_HEADER, block)
     ids = np.zeros(0, np.int64)
     if n:
-        sizes = np.frombuffer(block, "<u4", lanes, _HEADER.size).astype(np.int64)
-        digits = np.frombuffer(block, "<u4", offset=_HEADER.size + 4 * lanes).astype(np.int64)
+        sizes = np.frombuffer(block, "<u4", lanes, struct.calcsize(_HEADER)).astype(np.int64)
+        digits = np.frombuffer(block, "<u4", offset=struct.calcsize(_HEADER) + 4 * lanes).astype(np.int64)
         digits = np.append(digits, 0)
         steps = _layout(n)[1]
         short = n - (lanes - 1) * steps

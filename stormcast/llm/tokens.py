@@ -1,54 +1,89 @@
-"""Token ids of whole texts, with the ids of recurring words remembered.
+"""Token ids of whole texts, with the ids of recurring words and their pieces remembered.
 
 None of the tokenizers used here joins characters across the start of a word
 that follows a single space. So a text's ids are those of its space-separated
 parts in a row, and each distinct part needs to be encoded once per worker. A
-text where that does not hold (a part is empty or begins with white space) is
-encoded as a whole.
+text where that does not hold (a part is empty or begins with white space, or the
+text has one of the tokenizer's added tokens) is encoded as a whole.
+
+A new part is mostly a known word with other punctuation. It is cut into runs of
+letters and of punctuation, between which these tokenizers cut too, and a new run
+of letters goes straight to the tokenizer's merges.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import struct
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+# ASCII and Latin-1 letters, ASCII punctuation but for the apostrophe, or one line break.
+_RUN = r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+|[!-&(-/:-@\[-`{-~]+|\n(?!\s)"
+_LETTERS = "".join(c for c in map(chr, range(0x100)) if re.fullmatch(_RUN, c) and c.isalpha())
+
 
 class _WholeText(Exception):
     """The text cannot be encoded part by part."""
 
 
+class _Runs(dict):
+    """Ids of runs of letters or punctuation, which may follow a space; a bounded number is kept."""
+
+    def __init__(self, tokenizer, whole, limit: int) -> None:
+        super().__init__()
+        self.model, self.whole, self.limit = tokenizer.model, whole, limit
+        spell = lambda text: "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(
+            tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text))
+        # How the tokenizer spells each letter, and a space before one, for its merges.
+        self.spelling = {ord(letter): spell(letter) for letter in _LETTERS}
+        self.space = spell(" a")[:-1]
+        self.direct = all(self._merged(text) == whole(text) for text in (_LETTERS, " " + _LETTERS))
+
+    def _merged(self, run: str) -> bytes:
+        word = run.translate(self.spelling)
+        ids = [token.id for token in self.model.tokenize(self.space + word[1:] if run[0] == " " else word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self._merged(run) if self.direct and run[-1].isalpha() else self.whole(run)
+        if len(self) < self.limit:
+            self[run] = ids
+        return ids
+
+
 class _Parts(dict):
     """Ids (little-endian 32-bit) of parts that follow a space; a bounded number is kept."""
 
-    def __init__(self, encode, limit: int) -> None:
+    def __init__(self, runs: _Runs, limit: int) -> None:
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.runs, self.limit = runs, limit
+        self.cut = re.compile(_RUN).findall
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace():
             raise _WholeText
-        ids = self.encode(" " + part)
+        runs = self.cut(part)
+        if "".join(runs) == part:
+            ids = self.runs[" " + runs[0]] + b"".join(map(self.runs.__getitem__, runs[1:]))
+        else:
+            ids = self.runs.whole(" " + part)
         if len(self) < self.limit:
             self[part] = ids
         return ids
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer of the ``tokenizers`` library, given as JSON.
-
-    Strings of special tokens inside a text are ordinary text, so no document
-    can contain an end mark.
-    """
+    """Encodes texts exactly as a tokenizer of the ``tokenizers`` library, given as JSON, without adding special tokens."""
 
     def __init__(self, tokenizer_json: str, limit: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.parts = _Parts(self.whole, limit)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts = _Parts(_Runs(self.tokenizer, self.whole, limit), limit)
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -56,7 +91,10 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian 32-bit integers; null counts as empty."""
-        first, *rest = (text or "").split(" ")
+        text = text or ""
+        if any(token in text for token in self.added):
+            return self.whole(text)
+        first, *rest = text.split(" ")
         try:
             return self.whole(first) + b"".join(map(self.parts.__getitem__, rest))
         except _WholeText:

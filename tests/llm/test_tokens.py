@@ -1,26 +1,48 @@
 """Token output against the tokenizer libraries themselves, and exact round trips."""
 
+import importlib
+import pkgutil
+import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
+from tokenizers import Tokenizer
 
+import stormcast.llm
 from stormcast.llm.packing import pack_documents, pack_lengths
 from stormcast.llm.pieces import CharacterMap, PieceEncoder, encode_pieces
 from stormcast.llm.range_coder import decode_block, encode_block
 from stormcast.llm.token_files import read_token_files, write_token_files
 from stormcast.llm.tokens import TextEncoder, tokenizer_path
+from stormcast.session import ship_code_to_workers
 
 TEXTS = ["Hello there, hello world", "", None, "a  b", " lead", "trail ", "x\n y\n \nz", "tab\t next", "élan ▁ ▁▁ mark",
          "  wide　space", "don't stop", "日本 語 🙂 ok", "<|endoftext|> <s> </s>", "word " * 300, "\x00\x1c a"]
 
 
+PIECES = ["don't", "l'eau", " ", "  ", "\n", "\n\n", ".\n", "word", "É", "e\u0301", "²", "ß", "--", "_x", "3.14", "A", "\t", "'", "'s",
+          "’s", "\r\n", "İ", "日本", "a\xadb", "µ", "\x85", "\xa0", "<|endoftext|>"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_by_word_equal_ids_of_the_whole(name):
+def test_ids_equal_the_library(name):
     with open(tokenizer_path(name), encoding="utf-8") as file:
-        encoder = TextEncoder(file.read())
-    for text in TEXTS:
-        assert encoder.encode(text) == encoder.whole(text or "")
+        library, encoder = Tokenizer.from_str(content := file.read()), TextEncoder(content)
+    rng = random.Random(4)
+    for text in TEXTS + ["".join(rng.choices(PIECES, k=rng.randint(1, 12))) for _ in range(4000)]:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert encoder.encode(text) == np.array(ids, "<u4").tobytes(), text
+
+
+def test_functions_can_be_sent_to_workers_without_the_package(spark, tmp_path):
+    ship_code_to_workers()
+    for module in pkgutil.iter_modules(stormcast.llm.__path__, "stormcast.llm."):
+        cloudpickle.dumps([f for f in vars(importlib.import_module(module.name)).values() if callable(f)])
+    write_token_files(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), str(tmp_path / "one"),
+                      tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    assert read_token_files(spark, str(tmp_path / "one")).count() == 1
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 600, 5000])
