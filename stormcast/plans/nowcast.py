@@ -29,18 +29,17 @@ from stormcast.operators.ordinal import global_ordinal
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER, complete_data, filter_time_range
 from stormcast.session import warehouse_root
-from stormcast.sources.tables import read_table
+from stormcast.sources.sample_store import read_samples, store_exists, write_samples
+from stormcast.sources.tables import read_table, table_version
 
 N_WINDOWS = 3
 N_IN = 13
 N_OUT = 12
 STRIDE = 12
 BATCH = 8
-N_CHUNKS = 20
 FRAMES = 49
-DATASET_COLUMNS = ["sample_idx", "id", "window", "role", "step", "height", "width", "pixels"]
 STORED_SCHEMA = ("sample_idx bigint, id string, window int, role string, step int, height int, width int, "
-                 "pixels array<smallint>, chunk int")
+                 "pixels array<smallint>")
 
 
 def nowcast_events(catalog: DataFrame, frames: DataFrame, after: str | None = DEFAULT_AFTER,
@@ -129,31 +128,6 @@ def split_datasets(catalog: DataFrame, frames: DataFrame, cutoff: str = DEFAULT_
     return parts[0].unionByName(parts[1])
 
 
-def write_nowcast_dataset(dataset: DataFrame, path: str, n_samples: int, n_chunks: int = N_CHUNKS,
-                          n_tasks: int | None = None) -> DataFrame:
-    """Replace the dataset at ``path``, in ``n_chunks`` chunk folders by sample_idx range.
-
-    Sample ``i`` of ``n`` (from 0) goes to chunk ``floor(i * n_chunks / n)``: the
-    chunks differ by one sample at most, none is empty when there are enough
-    samples, and all rows of a sample are in one chunk. Rows are
-    range-partitioned on (sample_idx, role, step); exact repeats are dropped
-    within that same partitioning (no second shuffle), and each task writes
-    sorted files into the chunk folders its range covers. Callers with many
-    copies of one row should drop them before (as ``build_nowcast_dataset``
-    does), since a range partition cannot collapse copies map-side.
-    """
-    spark = dataset.sparkSession
-    keys = ["sample_idx", "role", "step"]
-    tasks = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunked = (dataset.repartitionByRange(tasks, *keys).dropDuplicates()
-                      .withColumn("chunk", F.expr(f"sample_idx * {n_chunks} div {max(1, n_samples)}").cast("int"))
-                      .sortWithinPartitions(*keys))
-    (chunked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy("chunk").parquet(path))
-    # Read back with the known schema: an empty dataset leaves no files to infer it from.
-    return spark.read.schema(chunked.schema).parquet(path).drop("chunk")
-
-
 def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str, batch: int = BATCH) -> DataFrame:
     """Build the dataset from the tables under ``root`` and store it at ``out_path``.
 
@@ -166,7 +140,9 @@ def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str, batch:
     frames = read_table(spark, root, "sensor_frames")
     numbered = numbered_events(nowcast_events(read_table(spark, root, "event_catalog"), frames), batch)
     n_samples = numbered.count() * N_WINDOWS
-    return write_nowcast_dataset(dataset_from_events(numbered, frames, batch, distinct=True), out_path, n_samples)
+    write_samples(dataset_from_events(numbered, frames, batch, distinct=True), out_path, n_samples,
+                  ["sample_idx", "role", "step"])
+    return read_samples(spark, out_path, STORED_SCHEMA)
 
 
 def make_trigger_handler(spark: SparkSession, root: str, out_path: str) -> Callable[[object, object], dict]:
@@ -182,11 +158,6 @@ def make_trigger_handler(spark: SparkSession, root: str, out_path: str) -> Calla
     return handler
 
 
-def read_nowcast_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The stored dataset (all chunks), also when it holds no samples."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*DATASET_COLUMNS)
-
-
 def read_training_shard(dataset: DataFrame, rank: int, size: int, end: int | None = None,
                         standardized: bool = True) -> DataFrame:
     """Samples ``rank, rank + size, ...`` (below ``end``), optionally standardized to ``z``."""
@@ -202,13 +173,6 @@ def read_training_shard(dataset: DataFrame, rank: int, size: int, end: int | Non
     return shard
 
 
-def samples_at_index(dataset: DataFrame, indices: list[int]) -> DataFrame:
-    """All rows of the requested samples; unknown indices return nothing."""
-    wanted = dataset.sparkSession.createDataFrame([(int(i),) for i in indices], "sample_idx bigint")
-    # The requested indices are the caller's list, already held in memory.
-    return dataset.join(F.broadcast(wanted.distinct()), "sample_idx", "left_semi")
-
-
 def dataset_shape(dataset: DataFrame) -> DataFrame:
     """Per role: distinct samples, greatest frame height and width, distinct steps."""
     return dataset.groupBy("role").agg(
@@ -231,33 +195,42 @@ def persistence_forecast(catalog: DataFrame, frames: DataFrame, after: str | Non
 # ------------------------------------------------------------------- jobs
 
 
-def _dataset(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
-    return nowcast_dataset(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"),
-                           distinct=distinct)
+def dataset_path(spark: SparkSession, root: str) -> str:
+    """Where the dataset made from the present tables under ``root`` is stored.
+
+    Changed tables get a new place; datasets of earlier versions stay until their owner removes them.
+    """
+    version = table_version(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"))
+    return os.path.join(warehouse_root(spark), f"nowcast_dataset_{version}")
+
+
+def stored_dataset(spark: SparkSession, root: str, indices: list[int] | None = None) -> DataFrame:
+    """Rows of the stored dataset (of the samples in ``indices``); it is built first if the present tables have none."""
+    path = dataset_path(spark, root)
+    if not store_exists(spark, path):
+        build_nowcast_dataset(spark, root, path)
+    return read_samples(spark, path, STORED_SCHEMA, indices)
 
 
 def nowcast_dataset_build_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the nowcast dataset from a trigger (its payload is ignored); return the stored rows."""
-    path = os.path.join(warehouse_root(spark), "nowcast_dataset")
-    make_trigger_handler(spark, root, path)({"ignored": True}, None)
-    return read_nowcast_dataset(spark, path)
+    make_trigger_handler(spark, root, dataset_path(spark, root))({"ignored": True}, None)
+    return stored_dataset(spark, root)
 
 
 def training_shard_read_job(spark: SparkSession, root: str) -> DataFrame:
-    """Worker 1 of 4's samples, standardized; repeats are dropped after the shard filter."""
-    shard = read_training_shard(_dataset(spark, root, distinct=False), rank=1, size=4, standardized=False)
-    shard = shard.select("sample_idx", "role", "step", "pixels").dropDuplicates()
-    return shard.select("sample_idx", "role", "step", standardize(F.col("pixels")).alias("z"))
+    """Worker 1 of 4's samples of the stored dataset, standardized."""
+    return read_training_shard(stored_dataset(spark, root), rank=1, size=4)
 
 
 def samples_at_index_job(spark: SparkSession, root: str) -> DataFrame:
-    """Samples 0, 9, 25 and 1000000; repeats are dropped after the lookup."""
-    return samples_at_index(_dataset(spark, root, distinct=False), [0, 9, 25, 1000000]).dropDuplicates()
+    """Samples 0, 9, 25 and 1000000 of the stored dataset."""
+    return stored_dataset(spark, root, [0, 9, 25, 1000000])
 
 
 def dataset_shape_job(spark: SparkSession, root: str) -> DataFrame:
-    """Shape per role; distinct counts and maxima need no repeat removal."""
-    return dataset_shape(_dataset(spark, root, distinct=False))
+    """Shape of the stored dataset per role."""
+    return dataset_shape(stored_dataset(spark, root))
 
 
 def persistence_forecast_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ import os
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormcast.session import new_run_id
 
@@ -46,6 +46,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def table_version(*tables: DataFrame) -> str:
+    """A name for the present content of tables that are read from files, by the files' names, sizes and times.
+
+    No column of the tables is read.
+    """
+    file = [F.col(f"_metadata.{part}") for part in ("file_path", "file_size", "file_modification_time")]
+    sums = [table.select(F.xxhash64(*file).alias("file")).distinct().agg(F.bit_xor("file")).first()[0] for table in tables]
+    return "_".join(f"{(value or 0) % (1 << 64):016x}" for value in sums)
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows."""
     df.write.mode("overwrite").parquet(path)

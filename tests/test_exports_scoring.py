@@ -52,7 +52,7 @@ def test_label_images_once_per_partition(spark):
 
 
 def test_score_models_restores_units(spark, sf):
-    dataset = nowcast._dataset(spark, sf)
+    dataset = nowcast.stored_dataset(spark, sf)
     inputs = scoring.model_inputs(dataset)
 
     def last_frame():  # a made-up model: repeat the last input frame

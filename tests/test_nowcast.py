@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormcast.plans import nowcast, verification
+from stormcast.sources.tables import table_version
 from tests.oracle import assert_same_rows
 
 
@@ -34,7 +35,7 @@ def test_window_slots(spark):
 
 def test_chunks_hold_each_sample_once(spark, sf):
     stored = nowcast.nowcast_dataset_build_job(spark, sf)
-    path = spark.conf.get("spark.sql.warehouse.dir") + "/nowcast_dataset"
+    path = nowcast.dataset_path(spark, sf)
     chunks = spark.read.parquet(path).groupBy("sample_idx").agg(F.count_distinct("chunk").alias("c"))
     assert chunks.filter("c != 1").count() == 0
     assert spark.read.parquet(path).select("chunk").distinct().count() == 20
@@ -44,6 +45,25 @@ def test_chunks_hold_each_sample_once(spark, sf):
     assert total == stored.select("sample_idx").distinct().count()
 
 
+def test_lookup_reads_only_the_chunks_of_its_samples(spark, sf):
+    n = nowcast.stored_dataset(spark, sf).select("sample_idx").distinct().count()
+    few = nowcast.stored_dataset(spark, sf, [0, 1, n - 1, n + 5])
+    assert few.count() == 3 * 25
+    scan = next(line for line in few._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line)
+    assert "chunk#" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    chunks = {r.path.split("chunk=")[1].split("/")[0] for r in few.select(F.col("_metadata.file_path").alias("path")).collect()}
+    assert chunks == {"0", "19"}
+
+
+def test_changed_tables_are_told_apart(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    spark.range(3).write.parquet(path)
+    before = table_version(spark.read.parquet(path))
+    assert before == table_version(spark.read.parquet(path))
+    spark.range(3).write.mode("append").parquet(path)
+    assert before != table_version(spark.read.parquet(path))
+
+
 def test_contingency_classes(spark):
     pairs = spark.createDataFrame([("m", 0, [74, 74, 73, 73, None], [74, 73, 74, 73, 74])],
                                   "model string, step int, truth array<int>, forecast array<int>")
