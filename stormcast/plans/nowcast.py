@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stormcast.functions.pixels import standardize
 from stormcast.operators.frames import IDENTITY, with_identity
-from stormcast.operators.ordinal import global_ordinal
+from stormcast.operators.ordinal import global_ordinal, seeded_order_key
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER, complete_data, filter_time_range
 from stormcast.session import warehouse_root
@@ -145,6 +145,26 @@ def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str, batch:
     return read_samples(spark, out_path, STORED_SCHEMA)
 
 
+def training_set(catalog: DataFrame, frames: DataFrame, until: str = DEFAULT_AFTER, seed: int = 42) -> DataFrame:
+    """Dataset rows of the events up to ``until``, with samples numbered in a seeded pseudo-random order.
+
+    An event also needs to have no radar row after ``until``, so none is in the
+    dataset of later events too. Every window of an event is a sample of its
+    own place in the order; no samples are dropped to fill batches. The order
+    depends on the seed and on the samples alone.
+    """
+    later = catalog.where((F.col("img_type") == "vil") & (F.col("time_utc") > F.lit(until).cast("timestamp_ntz")))
+    events = nowcast_events(catalog, frames, after=None, until=until).join(later.select("id").distinct(), "id", "left_anti")
+    windows = events.select("id", F.explode(F.sequence(F.lit(0), F.lit(N_WINDOWS - 1))).alias("window"))
+    key = seeded_order_key(seed, 0, F.concat_ws(":", "window", "id"))
+    numbered = global_ordinal(windows.withColumn("_key", key), ["_key", "id", "window"], "sample_idx").drop("_key")
+    slots = event_frames(frames, events).select("*", F.explode(window_slots(F.col("frame"))).alias("_s"))
+    placed = slots.select("id", F.col("_s.window").cast("int").alias("window"), F.col("_s.role").alias("role"),
+                          F.col("_s.step").cast("int").alias("step"), "height", "width", "pixels")
+    return placed.join(broadcast_if_small(numbered), ["id", "window"]).select(
+        "sample_idx", "id", "window", "role", "step", "height", "width", "pixels")
+
+
 def make_trigger_handler(spark: SparkSession, root: str, out_path: str) -> Callable[[object, object], dict]:
     """A handler for an event trigger (such as a file-arrival notice) that rebuilds the dataset.
 
@@ -218,6 +238,15 @@ def nowcast_dataset_build_job(spark: SparkSession, root: str) -> DataFrame:
     return stored_dataset(spark, root)
 
 
+def nowcast_training_set_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the training side apart from the dataset of later events; return the stored rows."""
+    samples = training_set(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"))
+    path = dataset_path(spark, root) + "_training"
+    last = samples.agg(F.max("sample_idx")).first()[0]
+    write_samples(samples, path, (last or 0) + 1, ["sample_idx", "role", "step"])
+    return read_samples(spark, path, STORED_SCHEMA)
+
+
 def training_shard_read_job(spark: SparkSession, root: str) -> DataFrame:
     """Worker 1 of 4's samples of the stored dataset, standardized."""
     return read_training_shard(stored_dataset(spark, root), rank=1, size=4)

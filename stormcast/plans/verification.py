@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stormcast.plans.nowcast import (BATCH, N_IN, N_OUT, N_WINDOWS, STRIDE, event_frames, nowcast_events,
+from stormcast.plans.nowcast import (BATCH, N_IN, N_WINDOWS, NOWCAST_DATASET_SQL, STRIDE, event_frames, nowcast_events,
                                      numbered_events, window_slots)
-from stormcast.operators.frames import distinct_on_keys
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER
 from stormcast.sources.tables import read_table
@@ -25,55 +24,59 @@ PERSISTENCE = "persistence"
 
 def forecast_pairs(catalog: DataFrame, frames: DataFrame, forecasts: DataFrame,
                    batch: int = BATCH, after: str | None = DEFAULT_AFTER) -> DataFrame:
-    """Rows (model, id, window, step, truth, forecast) for every compared forecast.
+    """Rows (model, id, window, step, height, width, truth, forecast) for every compared forecast.
 
     Samples are the nowcast dataset's (same selection and numbering, short
-    batch tail dropped). ``forecasts`` has (model, id, window, step, pixels);
-    persistence forecasts repeat input frame ``12w + 12``. Truth, persistence
-    and model forecasts are each hash-partitioned once on (id, window, step)
-    by ``distinct_on_keys``: exact repeats collapse map-side before that
-    shuffle, and both joins reuse its partitioning, so every distinct pixel
-    array crosses the network once.
+    batch tail dropped). ``forecasts`` has (model, id, window, step, height,
+    width, pixels); persistence forecasts repeat input frame ``12w + 12``.
+
+    Target frames, last input frames and model forecasts are brought together
+    by event and window in one shuffle, in which exact repeats collapse where
+    they are read. Only then is an input frame held against the window's
+    twelve targets. A window has twelve of each kind, so its row is bounded.
     """
-    keys = ["id", "window", "step"]
-    events = numbered_events(nowcast_events(catalog, frames, after), batch)
+    events = broadcast_if_small(numbered_events(nowcast_events(catalog, frames, after), batch).select("id"))
     stored = event_frames(frames, events, distinct=False)
-    truth = (stored.select("id", F.explode(window_slots(F.col("frame"))).alias("_s"), "pixels")
-                   .filter(F.col("_s.role") == "OUT")
-                   .select("id", F.col("_s.window").cast("int").alias("window"),
-                           F.col("_s.step").cast("int").alias("step"), F.col("pixels").alias("truth"))
-                   .transform(lambda d: distinct_on_keys(d, keys)))
+    frame = lambda model, step: F.struct(model.alias("model"), step.cast("int").alias("step"), "height", "width", "pixels").alias("frame")
+    truth = (stored.select("*", F.explode(F.filter(window_slots(F.col("frame")), lambda s: s.role == "OUT")).alias("_s"))
+             .select("id", F.col("_s.window").cast("int").alias("window"), frame(F.lit(None).cast("string"), F.col("_s.step"))))
     last_inputs = [STRIDE * w + N_IN - 1 for w in range(N_WINDOWS)]
-    persistence = (stored.filter(F.col("frame").isin(last_inputs))
-                         .select("id", ((F.col("frame") - (N_IN - 1)) / STRIDE).cast("int").alias("window"),
-                                 F.explode(F.sequence(F.lit(0), F.lit(N_OUT - 1))).alias("step"),
-                                 F.col("pixels").alias("forecast"))
-                         .transform(lambda d: distinct_on_keys(d, keys)))
-    models = (forecasts.select("model", "id", F.col("window").cast("int").alias("window"),
-                               F.col("step").cast("int").alias("step"), F.col("pixels").alias("forecast"))
-                       .transform(lambda d: distinct_on_keys(d, keys)))
-    from_persistence = truth.join(persistence, keys).select(
-        F.lit(PERSISTENCE).alias("model"), *keys, "truth", "forecast")
-    from_models = truth.join(models, keys).select("model", *keys, "truth", "forecast")
-    return from_persistence.unionByName(from_models)
+    persistence = (stored.where(F.col("frame").isin(last_inputs))
+                   .select("id", ((F.col("frame") - (N_IN - 1)) / STRIDE).cast("int").alias("window"),
+                           frame(F.lit(PERSISTENCE), F.lit(None))))
+    models = (forecasts.where(F.col("model").isNotNull() & F.col("step").isNotNull()).join(events, "id", "left_semi")
+              .select("id", F.col("window").cast("int").alias("window"), frame(F.col("model"), F.col("step"))))
+    together = (truth.unionByName(persistence).unionByName(models).groupBy("id", "window")
+                .agg(F.collect_set("frame").alias("_all")))
+    fits = lambda t: lambda f: f.model.isNotNull() & (f.step.isNull() | (f.step == t.step))
+    pair = lambda t: lambda f: F.struct(f.model.alias("model"), t.step.alias("step"), t.height.alias("height"),
+                                        t.width.alias("width"), t.pixels.alias("truth"), f.pixels.alias("forecast"))
+    pairs = F.flatten(F.transform(F.filter("_all", lambda t: t.model.isNull()),
+                                  lambda t: F.transform(F.filter("_all", fits(t)), pair(t))))
+    return (together.select("id", "window", F.explode(pairs).alias("_p"))
+            .select("_p.model", "id", "window", "_p.step", "_p.height", "_p.width", "_p.truth", "_p.forecast"))
 
 
 def _count_class(classes: Column, code: int) -> Column:
     return F.size(F.filter(classes, lambda c: c == code))
 
 
+def pixel_classes(truth: Column, forecast: Column, threshold: int = THRESHOLD) -> Column:
+    """Per pixel 4 for a hit, 3 miss, 2 false alarm, 1 correct negative, 0 when either value is missing."""
+    def classify(t: Column, f: Column) -> Column:
+        yes_t, yes_f = t >= threshold, f >= threshold
+        return (F.when(t.isNull() | f.isNull(), 0).when(yes_t & yes_f, 4).when(yes_t, 3)
+                 .when(yes_f, 2).otherwise(1))
+    return F.zip_with(truth, forecast, classify)
+
+
 def contingency_counts(pairs: DataFrame, threshold: int = THRESHOLD, by: tuple[str, ...] = ()) -> DataFrame:
     """Per model and step: hits, misses, false alarms, correct negatives and compared samples.
 
-    A pixel is 'yes' when ``>= threshold``. Class codes per pixel: 4 hit,
-    3 miss, 2 false alarm, 1 correct negative, 0 when either value is missing.
+    A pixel is 'yes' when ``>= threshold``.
     ``by`` adds grouping columns of ``pairs`` (placed after the model).
     """
-    def classify(t: Column, f: Column) -> Column:
-        yes_t, yes_f = t >= threshold, f >= threshold
-        return (F.when(t.isNull() | f.isNull(), 0).when(yes_t & yes_f, 4).when(yes_t, 3)
-                 .when(yes_f, 2).otherwise(1))
-    classes = F.zip_with("truth", "forecast", classify)
+    classes = pixel_classes(F.col("truth"), F.col("forecast"), threshold)
     per_row = pairs.select("model", *by, "step", classes.alias("_c")).select(
         "model", *by, "step", *[_count_class(F.col("_c"), k).alias(n) for k, n in
                                 [(4, "_h"), (3, "_m"), (2, "_fa"), (1, "_cn")]])
@@ -120,6 +123,20 @@ def forecast_mse_by_lead_job(spark: SparkSession, root: str) -> DataFrame:
     return mse_by_lead(_pairs(spark, root))
 
 
+def hit_miss_maps(spark: SparkSession, root: str) -> DataFrame:
+    """One row per compared forecast: ``classes`` says for every pixel whether it was a hit, a miss, and so on.
+
+    Codes are those of ``pixel_classes``, in the order of the frame's pixels;
+    ``sample_idx`` is the forecast's sample in the nowcast dataset.
+    """
+    pairs = _pairs(spark, root)
+    numbered = numbered_events(nowcast_events(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames")))
+    sample = F.lit(N_WINDOWS * BATCH) * F.col("b") + F.lit(BATCH) * F.col("window") + F.col("q")
+    return pairs.join(broadcast_if_small(numbered.select("id", "b", "q")), "id").select(
+        "model", sample.cast("bigint").alias("sample_idx"), "id", "window", "step", "height", "width",
+        pixel_classes(F.col("truth"), F.col("forecast")).alias("classes"))
+
+
 def skill_by_month(catalog: DataFrame, pairs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Skill scores per model, month of the event ('yyyy-MM' of its radar row) and lead time.
 
@@ -144,7 +161,6 @@ def forecast_skill_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 def _pairs_sql(by_month: bool = False) -> str:
-    from stormcast.plans.nowcast import NOWCAST_DATASET_SQL
     month_cte = ("mo AS (SELECT id, strftime(min(time_utc), '%Y-%m') AS month FROM event_catalog "
                  "WHERE img_type = 'vil' GROUP BY id),") if by_month else ""
     px = ("px AS (SELECT model, mo.month, step, unnest(truth) AS t, unnest(fc) AS f FROM pairs JOIN mo USING (id))"
@@ -194,3 +210,16 @@ SELECT model, month, step, CAST(5 * (step + 1) AS INTEGER) AS lead_minutes,
        CASE WHEN h + m + fa > 0 THEN h / (h + m + fa) END AS csi,
        CASE WHEN h + m > 0 THEN (h + fa) / (h + m) END AS bias
 FROM c"""
+
+# Every compared forecast with its pixels classed against the true frame.
+HIT_MISS_MAPS_SQL = f"""
+WITH ds AS ({NOWCAST_DATASET_SQL}),
+truth AS (SELECT * FROM ds WHERE role = 'OUT'),
+fc AS (SELECT t.*, 'persistence' AS model, l.pixels AS fc FROM truth t JOIN ds l
+       ON l.sample_idx = t.sample_idx AND l.role = 'IN' AND l.step = 12
+       UNION ALL
+       SELECT t.*, m.model, m.pixels FROM truth t JOIN (SELECT DISTINCT * FROM model_forecasts) m
+       ON m.id = t.id AND m."window" = t."window" AND m.step = t.step)
+SELECT model, sample_idx, id, "window", step, height, width,
+       list_transform(pixels, lambda t, i: CASE WHEN t >= 74 AND fc[i] >= 74 THEN 4 WHEN t >= 74 THEN 3
+                                                WHEN fc[i] >= 74 THEN 2 ELSE 1 END) AS classes FROM fc"""

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from stormcast.plans import nowcast, verification
 from stormcast.sources.tables import table_version
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -16,6 +16,7 @@ from tests.oracle import assert_same_rows
     (verification.forecast_skill_scores_job, verification.FORECAST_SKILL_SCORES_SQL),
     (verification.forecast_mse_by_lead_job, verification.FORECAST_MSE_BY_LEAD_SQL),
     (verification.forecast_skill_by_month_job, verification.FORECAST_SKILL_BY_MONTH_SQL),
+    (verification.hit_miss_maps, verification.HIT_MISS_MAPS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_nowcast_matches_sql(spark, request, job, sql, which):
@@ -83,3 +84,21 @@ def test_split_datasets(spark, sf):
     assert not train_ids & {r.id for r in expected.select("id").distinct().collect()}
     if train_ids:
         assert both.filter("split = 'train'").agg(F.min("sample_idx")).first()[0] == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_training_set_is_the_other_side_in_a_repeatable_order(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = nowcast.nowcast_training_set_job(spark, root).select("sample_idx", "id", "window", "role", "step").collect()
+    order = {r.sample_idx: (r.id, r.window) for r in rows}
+    assert sorted(order) == list(range(len(order))) and len(rows) == 25 * len(order) == 25 * len(set(order.values()))
+    assert [order[i] for i in range(len(order))] != sorted(order.values())
+    _, expected = duckdb_rows(root, """
+        WITH r AS (SELECT id FROM event_catalog WHERE img_type = 'vil' GROUP BY id
+                   HAVING max(time_utc) <= '2019-06-01' AND count(CASE WHEN pct_missing = 0 THEN 1 END) = 1),
+        f AS (SELECT DISTINCT * FROM sensor_frames WHERE img_type = 'vil' AND frame BETWEEN 0 AND 48)
+        SELECT id FROM f SEMI JOIN r USING (id) GROUP BY id HAVING count(*) = 49 AND count(DISTINCT frame) = 49""")
+    assert {e for e, _ in order.values()} == {r[0] for r in expected}
+    frames = spark.read.parquet(f"{root}/sensor_frames.parquet").repartition(7, "frame").orderBy(F.desc("frame"))
+    again = nowcast.training_set(spark.read.parquet(f"{root}/event_catalog.parquet"), frames)
+    assert {r.sample_idx: (r.id, r.window) for r in again.select("sample_idx", "id", "window").distinct().collect()} == order

@@ -62,11 +62,13 @@ def test_no_cartesian_products_and_python_only_where_needed(spark, sf):
             assert "EvalPython" not in text and "MapInPandas" not in text, name
 
 
-def test_forecast_pairs_collapse_copies_before_the_shuffle(spark, sf):
+def test_forecast_frames_are_shuffled_once_and_repeated_afterwards(spark, sf):
     from stormcast.plans import verification
-    text = verification.forecast_verification_job(spark, sf)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_collect_set" in text
-    assert "REPARTITION_BY_NUM" not in text
+    plan = verification.forecast_verification_job(spark, sf)._jdf.queryExecution().executedPlan().toString().splitlines()
+    together = next(i for i, line in enumerate(plan) if "partial_collect_set" in line)
+    with_pixels = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(id" in line and "window" in line]
+    assert len(with_pixels) == 1 and with_pixels[0] < together
+    assert not any("sequence(0, 11" in line for line in plan[together:])
 
 
 def test_centroid_tracks_aggregate_before_the_window(spark, sf):
