@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stormcast.operators.ordinal import global_ordinal
 from stormcast.operators.sizing import broadcast_if_small, fits_broadcast
 
 JOIN_TYPES = ("inner", "left", "right", "full")
@@ -145,21 +146,34 @@ def unmatched_rows(left: DataFrame, right: DataFrame, left_keys: list[str],
     return left.join(broadcast_if_small(right_keyset), cond, "left_anti")
 
 
-def cogroup(left: DataFrame, right: DataFrame, keys: list[str],
-            left_name: str = "left", right_name: str = "right") -> DataFrame:
-    """The rows of both inputs, side by side under their key.
+def cogroup(left: DataFrame, right: DataFrame, keys: list[str], left_name: str = "left", right_name: str = "right",
+            part_rows: int = 10_000) -> DataFrame:
+    """Both inputs' rows of every key, as two lists.
 
-    One output row per input row: the key columns, and its other columns as a
-    struct named ``left_name`` or ``right_name`` (the other is null). A key's
-    rows stand next to each other, left ones first, however many there are; a
-    hot key spreads over several tasks instead of filling one list. NULL keys
-    form a group of their own.
+    One row per key and ``part``: lists ``left_name`` and ``right_name`` of
+    structs with the other columns, either of which may be empty. A key with
+    at most ``part_rows`` rows has part 0 alone. A larger one has its rows,
+    left ones first, cut into parts 0, 1, 2 ... of ``part_rows`` rows but for
+    the last, so no list outgrows a task; its lists in order of ``part`` give
+    all of its rows. NULL keys form a group of their own.
     """
     def side(df: DataFrame, name: str, other: DataFrame, other_name: str) -> DataFrame:
         rest = lambda x: F.struct(*[F.col(c) for c in x.columns if c not in keys])
         empty = F.lit(None).cast(other.select(rest(other).alias("x")).schema["x"].dataType)
-        return df.select(*keys, rest(df).alias(name), empty.alias(other_name), F.lit(name == right_name).alias("_right"))
+        return df.select(*keys, rest(df).alias(name), empty.alias(other_name))
 
     both = side(left, left_name, right, right_name).unionByName(side(right, right_name, left, left_name))
-    order = [*keys, "_right", F.xxhash64(left_name, right_name)]
-    return both.repartitionByRange(*order).sortWithinPartitions(*order).drop("_right")
+    renamed = [f"_key_{i}" for i in range(len(keys))]
+    apart = lambda df: df.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *[c for c in df.columns if c not in keys])
+    # At most one key in part_rows rows is large.
+    large = broadcast_if_small(apart(both.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > part_rows).drop("_n")))
+    same = lambda df, other: _key_condition(df, other, keys, renamed, True)
+    parts = both.join(large, same(both, large), "left_anti").withColumn("part", F.lit(0))
+    if not large.isEmpty():
+        split = both.join(large, same(both, large), "left_semi").withColumn("_copy", F.monotonically_increasing_id())
+        order = [*keys, F.col(left_name).isNull(), F.xxhash64(left_name, right_name), "_copy"]
+        ranked = global_ordinal(split, order, "_at")
+        first = broadcast_if_small(apart(ranked.groupBy(*keys).agg(F.min("_at").alias("_first"))))
+        parts = parts.unionByName(ranked.join(first, same(ranked, first)).select(
+            *keys, left_name, right_name, F.floor((F.col("_at") - F.col("_first")) / part_rows).cast("int").alias("part")))
+    return parts.groupBy(*keys, "part").agg(F.collect_list(left_name).alias(left_name), F.collect_list(right_name).alias(right_name))

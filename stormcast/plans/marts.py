@@ -5,7 +5,7 @@ Four join semantics denormalize two lake tables into one mart:
 * lookup (left) join to one account / catalog row per key;
 * inner join to the first row of the key;
 * many-to-many pairs;
-* cogroup, with both sides' rows next to each other under their key.
+* cogroup, with a list of either side's rows for every key.
 
 Plus the anti-join reports of rows the lookup leaves unfilled. Marts are
 replaced as a whole on each run.
@@ -53,7 +53,7 @@ def orders_missing_accounts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_accounts_cogroup_job(spark: SparkSession, root: str) -> DataFrame:
-    """Under each account number, its order rows and then its account rows."""
+    """For each account number, the list of its orders and that of its account rows, in numbered parts."""
     return cogroup(read_table(spark, root, "lake_orders"),
                    read_table(spark, root, "lake_accounts"),
                    ["acct_number"], left_name="orders", right_name="accounts")

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,21 +50,26 @@ def test_report_times_ignore_session_zone(spark):
     assert utc == other == int(dt.datetime(2019, 3, 10, 7, 30, tzinfo=dt.timezone.utc).timestamp())
 
 
-def test_long_reports_take_the_cell_path(spark, sf):
-    catalog = spark.read.parquet(f"{sf}/event_catalog.parquet")
-    storms_df = spark.read.parquet(f"{sf}/storm_reports.parquet")
-    # A made-up report over a whole year that covers the first catalog row's patch.
-    row = catalog.filter("img_type = 'vil'").first()
-    lat = (row.llcrnrlat + row.urcrnrlat) / 2
-    lon = (row.llcrnrlon + row.urcrnrlon) / 2
-    extra = storms_df.limit(1).withColumn("EVENT_ID", F.lit(999999999).cast("decimal(38,9)")) \
-        .withColumn("BEGIN_DATE_TIME", F.lit("01-JAN-18 00:00:00")) \
-        .withColumn("END_DATE_TIME", F.lit("31-DEC-19 23:59:00")) \
-        .withColumn("CZ_TIMEZONE", F.lit("CST-6")) \
-        .withColumn("BEGIN_LAT", F.lit(str(lat))).withColumn("BEGIN_LON", F.lit(str(lon)))
-    both = storms_df.unionByName(extra)
-    short_only = storms.spacetime_storm_match(catalog, both, max_report_buckets=10 ** 6)
-    split = storms.spacetime_storm_match(catalog, both)
-    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
-    assert rows(split) == rows(short_only)
-    assert split.filter("EVENT_ID = 999999999").count() >= 1
+def test_reports_of_any_length_match_by_time_and_place(spark):
+    """Made-up reports from a second to sixty years, against comparing every pair."""
+    rng, start = random.Random(3), dt.datetime(2019, 6, 1)
+    events = [(f"R{i}", start + dt.timedelta(hours=rng.randint(-3000, 3000)), None, 30.0 + rng.random() * 5, -100.0) for i in range(60)]
+    spans = []
+    for i in range(120):
+        begin = start + dt.timedelta(seconds=rng.randint(-10 ** 7, 10 ** 7))
+        spans.append((i, begin, begin + dt.timedelta(seconds=int(10 ** rng.uniform(0, 8))), 30.0 + rng.random() * 8, -100 + rng.random() * 5))
+    spans += [(200, dt.datetime(2001, 1, 1), dt.datetime(2061, 1, 1), 34.0, -99.0), (201, start, start, 34.0, -99.0),
+              (202, events[0][1] + dt.timedelta(hours=2), events[0][1] + dt.timedelta(days=30), events[0][3], -100.0)]
+    catalog = spark.createDataFrame([(*e, e[3] + 3.4, e[4] + 4.1) for e in events],
+                                    "id string, time_utc timestamp_ntz, event_id string, llcrnrlat double, llcrnrlon double, "
+                                    "urcrnrlat double, urcrnrlon double")
+    text = lambda t: t.strftime("%d-%b-%y %H:%M:%S").upper()
+    storm_rows = spark.createDataFrame([(i, text(b), text(e), "UTC+0", str(la), str(lo)) for i, b, e, la, lo in spans],
+                                       "EVENT_ID long, BEGIN_DATE_TIME string, END_DATE_TIME string, CZ_TIMEZONE string, "
+                                       "BEGIN_LAT string, BEGIN_LON string").withColumn("EVENT_ID", F.col("EVENT_ID").cast("decimal(38,9)"))
+    two = dt.timedelta(hours=2)
+    expected = {(e[0], i) for e in events for i, b, end, la, lo in spans
+                if e[1] - two <= end and b <= e[1] + two and e[3] <= la <= e[3] + 3.4 and e[4] <= lo <= e[4] + 4.1}
+    found = storms.spacetime_storm_match(catalog, storm_rows).collect()
+    assert {(r.id, int(r.EVENT_ID)) for r in found} == expected and len(found) == len(expected)
+    assert {i for _, i in expected} >= {200, 202}
