@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stormcast.operators.grids import cell_counts, dense_grids, of_events
 from stormcast.operators.ordinal import global_ordinal
@@ -33,27 +33,37 @@ STORED_SCHEMA = ("sample_idx bigint, id string, frame int, lght array<int>, "
                  + ", ".join(f"{t} array<smallint>, {t}_height int, {t}_width int" for t in RASTERS))
 
 
-def multichannel_samples(catalog: DataFrame, frames: DataFrame, flashes: DataFrame) -> DataFrame:
-    """All samples, numbered from 0 by event id and frame, in the columns of ``STORED_SCHEMA``.
+def _raster_frames(frames: DataFrame, events: DataFrame) -> DataFrame:
+    return (frames.where(F.col("img_type").isin(*RASTERS) & F.col("frame").between(0, N_FRAMES - 1))
+            .join(broadcast_if_small(events), "id", "left_semi"))
+
+
+def _of_type(name: str, value: Column) -> Column:
+    return F.when(F.col("img_type") == name, value)
+
+
+def numbered_samples(catalog: DataFrame, frames: DataFrame) -> DataFrame:
+    """``(id, frame, sample_idx)``: frames that every channel has, numbered from 0 by event id and frame.
 
     Exact repeats of a frame count once; a frame stored with two different
-    contents of one sensor is left out. Samples are chosen and numbered on
-    hashes of the pixels; the pixels themselves are shuffled once, to bring a
-    sample's channels together.
+    contents of one sensor is left out. Contents are told apart by hashes, so
+    no pixels are shuffled.
     """
-    events = multichannel_events(catalog)
-    stored = (frames.where(F.col("img_type").isin(*RASTERS) & F.col("frame").between(0, N_FRAMES - 1))
-              .join(broadcast_if_small(events), "id", "left_semi"))
     content = F.struct("height", "width", F.xxhash64("pixels"), F.hash("pixels"))
-    of_type = lambda t, value: F.when(F.col("img_type") == t, value)
-    versions = stored.groupBy("id", "frame").agg(*[
-        F.struct(F.min(of_type(t, content)).alias("low"), F.max(of_type(t, content)).alias("high")).alias(t) for t in RASTERS])
-    same = versions
+    versions = _raster_frames(frames, multichannel_events(catalog)).groupBy("id", "frame").agg(*[
+        F.struct(F.min(_of_type(t, content)).alias("low"), F.max(_of_type(t, content)).alias("high")).alias(t) for t in RASTERS])
     for t in RASTERS:
-        same = same.where(F.col(f"{t}.low") == F.col(f"{t}.high"))
-    numbered = global_ordinal(same.select("id", "frame"), ["id", "frame"], "sample_idx")
-    row = F.struct("pixels", "height", "width")
-    together = stored.groupBy("id", "frame").agg(*[F.min(of_type(t, row)).alias(t) for t in RASTERS])
+        versions = versions.where(F.col(f"{t}.low") == F.col(f"{t}.high"))
+    return global_ordinal(versions.select("id", "frame"), ["id", "frame"], "sample_idx")
+
+
+def multichannel_samples(numbered: DataFrame, frames: DataFrame, flashes: DataFrame) -> DataFrame:
+    """Samples of ``numbered_samples`` with all channels, in the columns of ``STORED_SCHEMA``.
+
+    Pixels are shuffled once, to bring a sample's channels together.
+    """
+    events, row = numbered.select("id").distinct(), F.struct("pixels", "height", "width")
+    together = _raster_frames(frames, events).groupBy("id", "frame").agg(*[F.min(_of_type(t, row)).alias(t) for t in RASTERS])
     grids = dense_grids(of_events(cell_counts(flashes), events), events).withColumnRenamed("counts", LIGHTNING_TYPE)
     return (together.join(broadcast_if_small(numbered), ["id", "frame"]).join(grids, ["id", "frame"])
             .select("sample_idx", "id", F.col("frame").cast("int").alias("frame"), LIGHTNING_TYPE,
@@ -63,9 +73,9 @@ def multichannel_samples(catalog: DataFrame, frames: DataFrame, flashes: DataFra
 
 def build_multichannel_dataset(spark: SparkSession, root: str, path: str) -> None:
     """Replace the stored dataset at ``path`` by one made from the tables under ``root``."""
-    samples = multichannel_samples(*(read_table(spark, root, t) for t in ("event_catalog", "sensor_frames", "flashes")))
-    # Counting by event and frame reads the stored numbers and no pixels.
-    write_samples(samples, path, samples.select("sample_idx").count(), ["sample_idx"])
+    frames = read_table(spark, root, "sensor_frames")
+    numbered = numbered_samples(read_table(spark, root, "event_catalog"), frames)
+    write_samples(multichannel_samples(numbered, frames, read_table(spark, root, "flashes")), path, numbered.count(), ["sample_idx"])
 
 
 def stored_samples(spark: SparkSession, root: str, indices: list[int] | None = None, rebuild: bool = False) -> DataFrame:
@@ -89,31 +99,45 @@ def by_channel(samples: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ radar estimate
 
 
-def _area_sums(values: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Sums of a grid over the areas that the pixels of a ``height`` x ``width`` grid of the same patch cover."""
-    rows = np.arange(values.shape[0]) * height // values.shape[0]
-    columns = np.arange(values.shape[1]) * width // values.shape[1]
-    sums = np.zeros((height, width), np.int64)
-    np.add.at(sums, (rows[:, None], columns[None, :]), values)
-    return sums
+def _per_pixel(grids: np.ndarray, height: int, width: int) -> tuple[np.ndarray, int]:
+    """Sums of grids ``(n, rows, columns)`` over the areas that the pixels of a ``height`` x ``width`` grid cover.
 
+    Where the grids are the coarser ones, a cell's value is shared out evenly:
+    the sums are to be divided by the number returned.
+    """
+    n, rows, columns = grids.shape
+    if rows % height == columns % width == 0:
+        return grids.reshape(n, height, rows // height, width, columns // width).sum(axis=(2, 4)), 1
+    if height % rows == width % columns == 0:
+        return grids.repeat(height // rows, axis=1).repeat(width // columns, axis=2), height * width // (rows * columns)
+    raise ValueError(f"grids of {rows} x {columns} and {height} x {width} don't fit into each other")
 
-def observation_sums(sample: dict, missing: int = 255) -> tuple[int, list[int]]:
-    """``(area, sums)`` of one sample: products of all pairs of 1, ir069, ir107, lght and the radar sum per infrared pixel.
 
-    The radar mean is the sum divided by ``area``, the radar pixels in an
-    infrared pixel. Observations with a missing radar pixel are left out.
+def observation_sums(samples: pa.RecordBatch, missing: int = 255) -> list[dict]:
+    """Products of all pairs of 1, ir069, ir107, lght and vil, summed over the observations of a batch of samples.
+
+    An observation is an infrared pixel: its two values, the flashes in it and
+    the mean radar value over it; those with a missing radar pixel are left
+    out. To keep sums whole, lght and vil stand for their values times
+    ``light_parts`` and ``radar_area``. One result per side and shape of grids.
     """
-    size = sample["ir069_height"], sample["ir069_width"]
-    grid = lambda t: np.asarray(sample[t], np.int64).reshape(sample[f"{t}_height"], sample[f"{t}_width"])
-    radar = grid("vil")
-    counts = _area_sums(np.ones_like(radar), *size)
-    if grid("ir107").shape != size or counts.min() != counts.max():
-        raise ValueError(f"sample {sample['sample_idx']}: infrared grids differ or don't divide the radar grid")
-    light = _area_sums(np.asarray(sample["lght"], np.int64).reshape(GRID_SIDE, GRID_SIDE), *size)
-    whole = _area_sums(radar == missing, *size) == 0
-    columns = np.stack([np.ones(whole.sum(), np.int64), *[g[whole] for g in (grid("ir069"), grid("ir107"), light, _area_sums(radar, *size))]])
-    return int(counts.flat[0]), (columns @ columns.T).ravel().tolist()
+    shapes = ["side", *[f"{t}_{edge}" for t in RASTERS for edge in ("height", "width")]]
+    kinds, found = {}, []
+    for i, kind in enumerate(zip(*(samples.column(c).to_pylist() for c in shapes))):
+        kinds.setdefault(kind, []).append(i)
+    for (side, *sizes), rows in kinds.items():
+        size = dict(zip(RASTERS, zip(sizes[::2], sizes[1::2]))) | {LIGHTNING_TYPE: (GRID_SIDE, GRID_SIDE)}
+        grid = {t: samples.column(t).take(pa.array(rows)).flatten().to_numpy().astype(np.int64).reshape(-1, *size[t]) for t in CHANNELS}
+        pixels = size["ir069"]
+        if size["ir107"] != pixels or size["vil"][0] < pixels[0] or size["vil"][1] < pixels[1]:
+            raise ValueError(f"infrared grids differ or are finer than the radar grid: {size}")
+        light, parts = _per_pixel(grid[LIGHTNING_TYPE], *pixels)
+        whole = _per_pixel((grid["vil"] == missing).astype(np.int64), *pixels)[0] == 0
+        columns = np.stack([np.ones(whole.sum(), np.int64),
+                            *[g[whole] for g in (grid["ir069"], grid["ir107"], light, _per_pixel(grid["vil"], *pixels)[0])]])
+        found.append({"side": side, "light_parts": parts, "radar_area": size["vil"][0] * size["vil"][1] // (pixels[0] * pixels[1]),
+                      "sums": (columns @ columns.T).ravel().tolist()})
+    return found
 
 
 def solve_least_squares(products: list[list[Fraction]]) -> list[Fraction]:
@@ -148,20 +172,21 @@ def synthetic_radar_fit(samples: DataFrame, catalog: DataFrame, until: str = DEF
     sides = catalog.where(F.col("img_type") == MULTICHANNEL_TARGET).groupBy("id").agg(side.alias("side"))
     n = len(CHANNELS) + 1
 
+    result = pa.schema([("side", pa.string()), ("light_parts", pa.int64()), ("radar_area", pa.int64()), ("sums", pa.list_(pa.int64()))])
+
     def add(batches):
         for batch in batches:
-            found = [observation_sums(row) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("side"), pa.array([a for a, _ in found], pa.int64()),
-                                              pa.array([s for _, s in found], pa.list_(pa.int64()))], names=["side", "area", "sums"])
+            yield pa.RecordBatch.from_pylist(observation_sums(batch), schema=result)
 
     totals = (samples.join(broadcast_if_small(sides), "id").drop("id", "frame")
-              .mapInArrow(add, "side string, area long, sums array<long>").groupBy("side", "area")
+              .mapInArrow(add, "side string, light_parts long, radar_area long, sums array<long>")
+              .groupBy("side", "light_parts", "radar_area")
               .agg(*[F.sum(F.col("sums")[i].cast("decimal(38,0)")).alias(f"s{i}") for i in range(n * n)])).collect()
     products = {}
-    for row in totals:  # two sides times the few ratios of grid sizes
-        table = products.setdefault(row["side"], [[Fraction(0)] * n for _ in range(n)])
+    for row in totals:  # two sides times the few shapes of grids
+        table, scale = products.setdefault(row["side"], [[Fraction(0)] * n for _ in range(n)]), [1, 1, 1, row["light_parts"], row["radar_area"]]
         for i in range(n * n):
-            table[i // n][i % n] += Fraction(int(row[f"s{i}"])) / row["area"] ** ((i // n == n - 1) + (i % n == n - 1))
+            table[i // n][i % n] += Fraction(int(row[f"s{i}"]), scale[i // n] * scale[i % n])
     rows = []
     if products.get("train", [[0]])[0][0]:
         fitted = solve_least_squares(products["train"])

@@ -145,11 +145,11 @@ def build_nowcast_dataset(spark: SparkSession, root: str, out_path: str, batch:
     return read_samples(spark, out_path, STORED_SCHEMA)
 
 
-def training_set(catalog: DataFrame, frames: DataFrame, until: str = DEFAULT_AFTER, seed: int = 42) -> DataFrame:
-    """Dataset rows of the events up to ``until``, with samples numbered in a seeded pseudo-random order.
+def training_samples(catalog: DataFrame, frames: DataFrame, until: str = DEFAULT_AFTER, seed: int = 42) -> DataFrame:
+    """``(id, window, sample_idx)`` of the training side: events up to ``until``, in a seeded pseudo-random order.
 
     An event also needs to have no radar row after ``until``, so none is in the
-    dataset of later events too. Every window of an event is a sample of its
+    dataset of later events too. Every window of an event is a sample with its
     own place in the order; no samples are dropped to fill batches. The order
     depends on the seed and on the samples alone.
     """
@@ -157,11 +157,15 @@ def training_set(catalog: DataFrame, frames: DataFrame, until: str = DEFAULT_AFT
     events = nowcast_events(catalog, frames, after=None, until=until).join(later.select("id").distinct(), "id", "left_anti")
     windows = events.select("id", F.explode(F.sequence(F.lit(0), F.lit(N_WINDOWS - 1))).alias("window"))
     key = seeded_order_key(seed, 0, F.concat_ws(":", "window", "id"))
-    numbered = global_ordinal(windows.withColumn("_key", key), ["_key", "id", "window"], "sample_idx").drop("_key")
-    slots = event_frames(frames, events).select("*", F.explode(window_slots(F.col("frame"))).alias("_s"))
+    return global_ordinal(windows.withColumn("_key", key), ["_key", "id", "window"], "sample_idx").drop("_key")
+
+
+def training_set(samples: DataFrame, frames: DataFrame) -> DataFrame:
+    """Dataset rows of ``training_samples``, which give each window its sample number."""
+    slots = event_frames(frames, samples.select("id").distinct()).select("*", F.explode(window_slots(F.col("frame"))).alias("_s"))
     placed = slots.select("id", F.col("_s.window").cast("int").alias("window"), F.col("_s.role").alias("role"),
                           F.col("_s.step").cast("int").alias("step"), "height", "width", "pixels")
-    return placed.join(broadcast_if_small(numbered), ["id", "window"]).select(
+    return placed.join(broadcast_if_small(samples), ["id", "window"]).select(
         "sample_idx", "id", "window", "role", "step", "height", "width", "pixels")
 
 
@@ -240,10 +244,9 @@ def nowcast_dataset_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 def nowcast_training_set_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the training side apart from the dataset of later events; return the stored rows."""
-    samples = training_set(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"))
-    path = dataset_path(spark, root) + "_training"
-    last = samples.agg(F.max("sample_idx")).first()[0]
-    write_samples(samples, path, (last or 0) + 1, ["sample_idx", "role", "step"])
+    frames, path = read_table(spark, root, "sensor_frames"), dataset_path(spark, root) + "_training"
+    samples = training_samples(read_table(spark, root, "event_catalog"), frames)
+    write_samples(training_set(samples, frames), path, samples.count(), ["sample_idx", "role", "step"])
     return read_samples(spark, path, STORED_SCHEMA)
 
 

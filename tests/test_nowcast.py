@@ -100,5 +100,5 @@ def test_training_set_is_the_other_side_in_a_repeatable_order(spark, request, wh
         SELECT id FROM f SEMI JOIN r USING (id) GROUP BY id HAVING count(*) = 49 AND count(DISTINCT frame) = 49""")
     assert {e for e, _ in order.values()} == {r[0] for r in expected}
     frames = spark.read.parquet(f"{root}/sensor_frames.parquet").repartition(7, "frame").orderBy(F.desc("frame"))
-    again = nowcast.training_set(spark.read.parquet(f"{root}/event_catalog.parquet"), frames)
-    assert {r.sample_idx: (r.id, r.window) for r in again.select("sample_idx", "id", "window").distinct().collect()} == order
+    again = nowcast.training_samples(spark.read.parquet(f"{root}/event_catalog.parquet"), frames)
+    assert {r.sample_idx: (r.id, r.window) for r in again.collect()} == order
