@@ -49,7 +49,10 @@ class NpyArchive:
 
     def points(self, file_name: str, event_id: str) -> np.ndarray:
         stem = os.path.splitext(os.path.basename(file_name))[0]
-        path = os.path.join(self.root, stem, "lght", f"{event_id}.npy")
+        folder = os.path.join(self.root, stem, "lght")
+        if not os.path.isdir(folder):  # an archive that isn't there must not pass for one without flashes
+            raise FileNotFoundError(folder)
+        path = os.path.join(folder, f"{event_id}.npy")
         return np.load(path) if os.path.exists(path) else np.zeros((0, 5))
 
 

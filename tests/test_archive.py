@@ -37,6 +37,11 @@ def test_point_scan(spark, archive):
     assert pts == [("S1", 0.0, 35.0, -97.0, 1.5, 2.5), ("S1", 60.0, 36.0, -96.0, 3.0, 4.0)]
 
 
+def test_missing_archive_is_an_error(archive):
+    with pytest.raises(FileNotFoundError):
+        NpyArchive(archive[0]).points("NOT_DELIVERED.h5", "S1")
+
+
 def test_hdf5_reader_needs_h5py(tmp_path):
     try:
         import h5py
