@@ -47,8 +47,9 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Spans of secrets in every document, from patterns and from character statistics."""
-    found = stored(find_patterns(read_table(spark, root, "documents")).select("doc_id", "base", "runs"))
-    scanned = add_spans(found, fit_models(pattern_samples(found)))
+    docs = read_table(spark, root, "documents")
+    found = stored(find_patterns(docs).select("doc_id", "base", "runs"))
+    scanned = add_spans(found, fit_models(pattern_samples(found, docs)))
     count = lambda kind: F.size(F.filter("base", lambda b: b.kind == KINDS.index(kind))).cast("long")
     return scanned.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
                           F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),

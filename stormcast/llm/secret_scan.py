@@ -13,6 +13,8 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stormcast.llm.arrays import let
+
 # Kinds in their order of listing: pattern, group that holds the secret, and its least length.
 PATTERNS = {
     "assign": (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12),
@@ -23,25 +25,36 @@ PATTERNS = {
 _SEARCHED = PATTERNS | {"access": (r"AKIA[A-Z0-9]{14,}", 0, 18), "hex": (r"[0-9a-f]{16,}", 0, 16)}
 KINDS = [*PATTERNS, "random"]
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
+_SHORT_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,15}(?![A-Za-z0-9+/_=-])"
+_BLOCK = 256  # spans put into one list before lists are joined
 _FIRST, _LAST = ord("+"), ord("z")  # ASCII range of a run's characters
 _WIDTH = _LAST - _FIRST + 1
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as ``(start, end, value)``; offsets count characters."""
+    """Leftmost non-overlapping matches as ``(start, end, value)``; offsets count characters.
+
+    Spans are gathered in blocks, since adding to one long list copies it each time.
+    """
     def step(found: Column, part: Column) -> Column:
         start = found.at + part.gap
         end = start + F.length(part.value)
         return F.struct(end.alias("at"), F.concat(found.spans, F.array(F.struct(
             start.alias("start"), end.alias("end"), part.value.alias("value")))).alias("spans"))
 
+    def block(found: Column, parts: Column) -> Column:
+        inner = F.aggregate(parts, F.struct(found.at.alias("at"), F.array().cast(_SPANS).alias("spans")), step)
+        return let(inner, lambda new: F.struct(new.at.alias("at"), F.concat(found.spans, F.array(new.spans)).alias("spans")))
+
     parts = F.filter(F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))),
         lambda part: part.value.isNotNull())
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-                        step, lambda found: found.spans)
+    blocks = let(parts, lambda found: F.transform(F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(_BLOCK)),
+                                                  lambda first: F.slice(found, first, F.lit(_BLOCK))))
+    spans = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans")),
+                        block, lambda found: F.flatten(found.spans))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
@@ -82,16 +95,16 @@ def fit_models(samples: DataFrame, weight: float = 64.0) -> list[float]:
     ``samples`` hold ``value`` (at least two characters from ``+`` to ``z``) and
     the label ``random``. All samples are counted; what comes back has one
     number per pair of characters at most. A character's chance after another
-    leans on its overall chance as if that had been seen ``weight`` times. Pairs
-    seen once in ordinary samples don't count: they may come from a random
-    string that nothing marked as one.
+    leans on its overall chance as if that had been seen ``weight`` times. The
+    runs to be judged are ordinary samples themselves, so each ordinary pair
+    counts one time less: a run must not vouch for itself.
     """
     pairs: dict[bool, Counter] = {True: Counter(), False: Counter()}
     counts = (samples.where("value is not null and random is not null and length(value) > 1")
               .select("random", F.explode(_steps(F.col("value"))).alias("step"))
               .where(F.col("step").between(0, _WIDTH * _WIDTH - 1)).groupBy("random", "step").count())
-    for row in counts.where("random or count > 1").collect():
-        pairs[row["random"]][row["step"]] = row["count"]
+    for row in counts.collect():
+        pairs[row["random"]][row["step"]] = row["count"] - (not row["random"])
 
     def log_chances(seen: Counter) -> list[float]:
         before, after = Counter(), Counter()
@@ -105,10 +118,18 @@ def fit_models(samples: DataFrame, weight: float = 64.0) -> list[float]:
     return [a - b for a, b in zip(log_chances(pairs[True]), log_chances(pairs[False]))]
 
 
-def pattern_samples(found: DataFrame) -> DataFrame:
-    """Labelled samples from ``find_patterns``: matched secrets are random, other long runs ordinary."""
-    return (found.select(F.explode("base.secret").alias("value"), F.lit(True).alias("random"))
-            .unionByName(found.select(F.explode("runs.value").alias("value"), F.lit(False).alias("random"))))
+def pattern_samples(found: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Labelled samples: secrets that patterns matched are random, all other runs of eight characters or more ordinary.
+
+    ``found`` is what ``find_patterns`` gives for ``docs``. Random strings that
+    no pattern marks are among the ordinary samples too, but words and names
+    are in every text: the model of ordinary runs stays a mixture in which
+    random strings have a limited share, whatever the size of the corpus, and
+    a random string remains likelier under the other model.
+    """
+    labelled = lambda rows, value, random: rows.select(F.explode(value).alias("value"), F.lit(random).alias("random"))
+    return (labelled(found, "base.secret", True).unionByName(labelled(found, "runs.value", False))
+            .unionByName(labelled(docs, F.regexp_extract_all(text_col, F.lit(_SHORT_RUN), F.lit(0)), False)))
 
 
 def add_spans(found: DataFrame, models: list[float], least_evidence: float = 8.0) -> DataFrame:

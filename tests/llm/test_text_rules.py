@@ -54,8 +54,9 @@ def test_secrets_and_random_strings(spark):
     unmarked = draw(40)
     docs += [(900, f"see {unmarked} now"), (901, "AKIA" + "Z9" * 8 + " token: short"), (902, None), (903, ""),
              (904, " ".join(plain))]
-    found = find_patterns(spark.createDataFrame(docs, "doc_id long, text string"))
-    scanned = add_spans(found, fit_models(pattern_samples(found))).select(
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = find_patterns(rows)
+    scanned = add_spans(found, fit_models(pattern_samples(found, rows))).select(
         "doc_id", spans_text(F.col("spans")).alias("spans"), redacted(F.col("text"), F.col("spans")).alias("text"))
     rows = {row["doc_id"]: row for row in scanned.collect()}
     assert rows[900]["spans"] == "random:4:44" and rows[900]["text"] == "see [secret] now"
@@ -65,6 +66,33 @@ def test_secrets_and_random_strings(spark):
     assert kind == "assign" and docs[0][1][int(start):int(end)].startswith("Password = '")
 
 
+def test_unmarked_random_strings_are_found_at_any_size(spark):
+    """Made-up keys, bare in a third of the texts: as many are found in a small corpus as in a large one."""
+    rng, letters = random.Random(9), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda n: "".join(rng.choice(letters) for _ in range(n))
+    names = ["getConfigurationManager", "responsibilities_and_roles", "uncharacteristically", "internationalisation"]
+    words = ["weather", "forecast", "lightning", "continued", "observation", "southern", "northern", "thunderstorm", "reported"]
+    shares = []
+    for size in (150, 15_000):
+        prose = lambda: " ".join(rng.choices(words, k=12))
+        docs = spark.createDataFrame([(i, f"{prose()} {rng.choice(names)} " + (key(32) if i % 3 == 0 else f"token={key(20)}"))
+                                      for i in range(size)], "doc_id long, text string")
+        found = find_patterns(docs).cache()
+        counts = add_spans(found, fit_models(pattern_samples(found, docs))).selectExpr(
+            "doc_id % 3 = 0 as bare", "size(filter(spans, s -> s.kind = 3)) as n").groupBy("bare").agg(F.avg("n").alias("n"))
+        share = {row.bare: row.n for row in counts.collect()}
+        assert share[False] == 0
+        shares.append(share[True])
+    assert min(shares) > 0.95
+
+
+def test_many_matches_in_one_text(spark):
+    """Forty thousand made-up hexadecimal strings in a row."""
+    docs = spark.range(1).selectExpr("id", "repeat('0123456789abcdef ', 40000) as text")
+    row = find_patterns(docs).selectExpr("size(base) as n", "base[39999].start as last").first()
+    assert (row.n, row.last) == (40_000, 17 * 39_999)
+
+
 def _page(i, extra=""):
     return (f"<html><head><title>t{i}</title></head><body><header>Site</header><div class='nav-bar'>Home</div>"
             f"<p>All rights reserved</p><div class=content><h1>Head {i}</h1><p>Body &amp; text\n {i}<p>More<br>{i}</p>"
