@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace every secret in the texts by a mark; all documents stay."""
-    models = fit_models(pattern_samples(stored(find_patterns(docs).select("base", "runs"))))
+    models = fit_models(pattern_samples(stored(find_patterns(docs).select("base", "runs")), docs))
     row = docs.select(F.struct("*").alias("row"), "text")
     masked = add_spans(find_patterns(row), models).select("row.*", redacted(F.col("text"), F.col("spans")).alias("_new"))
     changed = {"text": F.col("_new")} | ({"n_chars": F.length("_new").cast("long")} if "n_chars" in docs.columns else {})
