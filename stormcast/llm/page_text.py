@@ -6,7 +6,9 @@ the counts over all pages form an occurrence vector. Elements and texts with
 the same vector are one equivalence class. A class is valid when enough pages
 have it and it contains markup; valid classes nest inside the class of the page
 body, and their texts (notices, labels, credits) belong to the template. What
-is left in the slots of the main element is the page's own text.
+is left in the template's main slot, the element that holds most of the host's
+text, is the page's own text. Names of elements and classes only break ties
+between nested slots and mark furniture inside the main one.
 
 Copies of a page count as one page, since their own text occurs together too.
 Vectors are compared by fingerprints, sums of one hash per page, so a host with
@@ -105,14 +107,22 @@ def _names(label: str) -> set[str]:
 
 
 def _own_text(path: str, main: str | None) -> bool:
-    """Whether a block at ``path`` is inside the main element and outside furniture."""
-    if main is not None:
+    """Whether a block at ``path`` is inside the main element, if there is one, and outside furniture."""
+    inside = main is not None
+    if inside:
         if path != main and not path.startswith(main + "/"):
             return False
         path = path[len(main) + 1:]
-    # A plain <header> inside the main element is the article's own heading.
-    return not any(_names(label) & FURNITURE for label in path.split("/")
-                   if label and not (main is not None and label == "header"))
+    for label in path.split("/"):
+        # A plain <header> inside the main element is the article's own heading.
+        if label and not (inside and label == "header") and _names(label) & FURNITURE:
+            return False
+        inside = inside or _is_main(label)
+    return True
+
+
+def _is_main(path: str) -> bool:
+    return not MAIN.isdisjoint(path.rpartition("/")[2].split("."))
 
 
 def _text_key(text: str) -> int:
@@ -127,15 +137,24 @@ def _main_text(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return inside if 2 * size(inside) >= size(free) else free
 
 
-def main_elements(blocks: list[tuple[str, str]], opened: Counter) -> set[str]:
-    """Paths of elements named as the main one that occur once and hold half or more of the text in such elements."""
-    named = {path for path in opened if not MAIN.isdisjoint(path.rpartition("/")[2].split("."))}
-    sizes, total = Counter(), 0
+def slot_sizes(blocks: list[tuple[str, str]], opened: Counter) -> dict[str, int]:
+    """Characters of text in the page as a whole (path "") and in each element that can be the main one.
+
+    Such an element is opened once and contains other elements or is named as
+    the main one. Text in elements named as furniture counts only if the page
+    has no other.
+    """
+    sizes = Counter()
     for path, text in [block for block in blocks if _own_text(block[0], None)] or blocks:
-        around = [x for x in named if path == x or path.startswith(x + "/")]
-        sizes.update(dict.fromkeys(around, len(text)))
-        total += len(text) if around else 0
-    return {path for path, size in sizes.items() if opened[path] == 1 and 2 * size >= total}
+        sizes[path] += len(text)
+    total = Counter()
+    for path, size in sizes.items():
+        while path:
+            total[path] += size
+            path = path.rpartition("/")[0]
+    around = {path.rpartition("/")[0] for path in opened}
+    return {"": sum(sizes.values())} | {path: size for path, size in total.items() if opened[path] == 1
+                                        and (path in around or _is_main(path))}
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
@@ -144,8 +163,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
     ``pages`` hold ``host`` and ``html``. Copies of a page count once, also if
     something around their main text differs: what only copies share is their
     own text, not the template's. Tokens are elements' paths and blocks' texts,
-    as ``tokens`` (hashes), ``counts``, ``paths`` (null for a text) and ``mains``
-    (1 for those that ``main_elements`` gives).
+    as ``tokens`` (hashes), ``counts``, ``paths`` (null for a text) and ``sizes``
+    (what ``slot_sizes`` gives, else null). The path "" stands for the page.
     """
     def parse(batches):
         for batch in batches:
@@ -154,64 +173,70 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 blocks, opened = page_blocks(page)
                 contents.append(_text_key("\n".join(text for _, text in _main_text(blocks))))
                 texts = Counter(_text_key(text) for _, text in blocks)
-                mains = main_elements(blocks, opened)
-                found.append([(_text_key(path), n, path, int(path in mains)) for path, n in opened.items()]
-                             + [(key, n, None, 0) for key, n in texts.items()])
+                sizes = slot_sizes(blocks, opened)
+                found.append([(_text_key(path), n, path, sizes.get(path)) for path, n in (("", 1), *opened.items())]
+                             + [(key, n, None, None) for key, n in texts.items()])
             ends = pa.array(np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32))
-            tokens, counts, paths, mains = zip(*(x for page in found for x in page)) if any(found) else [()] * 4
+            tokens, counts, paths, sizes = zip(*(x for page in found for x in page)) if found else [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(contents, pa.int64()),
                  *[pa.ListArray.from_arrays(ends, pa.array(values, kind)) for values, kind in (
-                     (tokens, pa.int64()), (counts, pa.int32()), (paths, pa.string()), (mains, pa.int32()))]],
-                names=["host", "content", "tokens", "counts", "paths", "mains"])
+                     (tokens, pa.int64()), (counts, pa.int32()), (paths, pa.string()), (sizes, pa.int64()))]],
+                names=["host", "content", "tokens", "counts", "paths", "sizes"])
 
     return (pages.select("host", "html").mapInArrow(
-        parse, "host string, content long, tokens array<long>, counts array<int>, paths array<string>, mains array<int>")
+        parse, "host string, content long, tokens array<long>, counts array<int>, paths array<string>, sizes array<long>")
         .dropDuplicates(["host", "content"]))
 
 
 def occurrence_vectors(pages: DataFrame) -> DataFrame:
     """Per host and token: fingerprint of its counts over the pages that ``page_tokens`` gives.
 
-    Returns ``host``, ``token``, ``path``, ``pages``, ``mains`` (pages whose main element
-    it can be) and ``vector``.
+    Returns ``host``, ``token``, ``path``, ``pages``, ``slots`` (pages whose main element
+    it can be), ``size`` (characters in it on those pages) and ``vector``.
     """
     def count(batches):
         for batch in batches:
             sums: dict[tuple, list[int]] = {}
-            for host, place, tokens, counts, paths, mains in zip(*(column.to_pylist() for column in batch.columns)):
+            for host, place, tokens, counts, paths, sizes in zip(*(column.to_pylist() for column in batch.columns)):
                 numbers = np.array(counts, np.uint64) + np.uint64(place & (1 << 64) - 1)
                 marks = (mix64(mix64(numbers)) >> np.uint64(64 - _VECTOR_BITS)).tolist()
-                for token, path, main, mark in zip(tokens, paths, mains, marks):
-                    total = sums.setdefault((host, token, path), [0, 0, 0])
+                for token, path, size, mark in zip(tokens, paths, sizes, marks):
+                    total = sums.setdefault((host, token, path), [0, 0, 0, 0])
                     total[0] += 1
-                    total[1] += main
-                    total[2] += mark
+                    total[1] += size is not None
+                    total[2] += size or 0
+                    total[3] += mark
             if sums:
                 hosts, tokens, paths = zip(*sums)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(paths, pa.string()),
                      *[pa.array(x, pa.int64()) for x in zip(*sums.values())]],
-                    names=["host", "token", "path", "pages", "mains", "vector"])
+                    names=["host", "token", "path", "pages", "slots", "size", "vector"])
 
-    return (pages.select("host", "content", "tokens", "counts", "paths", "mains")
-            .mapInArrow(count, "host string, token long, path string, pages long, mains long, vector long")
+    return (pages.select("host", "content", "tokens", "counts", "paths", "sizes")
+            .mapInArrow(count, "host string, token long, path string, pages long, slots long, size long, vector long")
             .groupBy("host", "token", "path")
-            .agg(F.sum("pages").alias("pages"), F.sum("mains").alias("mains"), F.sum(F.col("vector").cast("decimal(28,0)")).alias("vector")))
+            .agg(*[F.sum(name).alias(name) for name in ("pages", "slots", "size")],
+                 F.sum(F.col("vector").cast("decimal(28,0)")).alias("vector")))
 
 
 def host_templates(vectors: DataFrame, least_pages: int = 10) -> DataFrame:
     """Per host: ``main`` (path of the element that holds the text, null if none) and ``fixed`` (keys of template texts).
 
-    The main element is the deepest one that ``main_elements`` gives for half or
-    more of the host's pages. A text is the template's when at least
+    The main element is a slot of the template: it occurs once on half or more
+    of the host's pages and holds half or more of all their text. Of several
+    such elements, one inside the other, one named as the main element is
+    taken first, then the deepest. A text is the template's when at least
     ``least_pages`` pages have it and some element has the same vector.
     """
     tags, texts = vectors.where("path is not null"), vectors.where("path is null")
-    hosts = tags.groupBy("host").agg(F.max("pages").alias("all"))
-    main = (tags.where("mains > 0").join(broadcast_if_small(hosts), "host").where("2 * mains >= all")
-            .groupBy("host").agg(F.max_by("path", F.struct(F.length("path"), "path")).alias("main")))
-    fixed = (texts.where(F.col("pages") >= least_pages).join(tags, ["host", "vector"], "left_semi")
+    hosts = tags.where("path = ''").select("host", F.col("pages").alias("all"), F.col("size").alias("text"))
+    named = F.exists(F.split(F.element_at(F.split("path", "/"), -1), r"\."), lambda name: name.isin(*sorted(MAIN)))
+    main = (tags.where("slots > 0 and path != ''").join(broadcast_if_small(hosts), "host")
+            .where("2 * slots >= all and 2 * size >= text")
+            .groupBy("host").agg(F.max_by("path", F.struct(named, F.length("path"), "path")).alias("main")))
+    fixed = (texts.where(F.col("pages") >= least_pages).join(tags.where("path != ''"), ["host", "vector"], "left_semi")
              .groupBy("host").agg(F.collect_set("token").alias("fixed")))
     return main.join(fixed, "host", "full")
 
@@ -237,7 +262,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             texts = []
             for page, main, fixed in zip(*(batch.column(name).to_pylist() for name in ("html", "main", "fixed"))):
                 blocks, opened = page_blocks(page)
-                main, fixed = main if main in main_elements(blocks, opened) else None, set(fixed or ())
+                main, fixed = main if opened[main] == 1 else None, set(fixed or ())
                 texts.append("\n".join(text for path, text in blocks
                                        if _own_text(path, main) and not (fixed and _text_key(text) in fixed)))
             yield pa.RecordBatch.from_arrays(

@@ -123,6 +123,25 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(f"Report {i}" in rows[i] for i in range(200, 212))
 
 
+def test_template_shows_the_main_text_of_pages_without_telling_names(spark):
+    """Made-up pages whose elements are all plain divs; menus, notices and notes differ from page to page."""
+    page = ('<html><body><div class="a1"><div class="a2">Go {0}</div><div class="a2">Up {0}</div></div><div class="a3">Buy {0}'
+            '</div><div class="a4"><div class="a5">Head {0}</div>{1}</div><div class="a6">Seen {0} times</div></body></html>')
+    pages = [(i, f"https://a.example/{i}", page.format(i, f"<p>Long report number {i}</p>" * (i % 4))) for i in range(12)]
+    rows = {row["page_id"]: row["text"] for row in extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows == {i: "\n".join([f"Head {i}"] + [f"Long report number {i}"] * (i % 4)) for i in range(12)}
+
+
+def test_page_text_of_no_rows_and_repeated_rows(spark):
+    schema = "page_id long, url string, html string, host string, text string"
+    assert extract_text(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, "https://a.example", "<p>one</p>", "x", "y"), (1, "https://a.example", "<p>one</p>", "x", "y"),
+            (None, None, "<p>" + "long " * 300_000 + "</p>", None, None)]
+    found = sorted((row["page_id"] or 0, row["n_chars"]) for row in extract_text(spark.createDataFrame(rows, schema)).collect())
+    assert found == [(0, 1_499_999), (1, 3), (1, 3)]
+
+
 def test_page_without_article_leaves_the_others_alone(spark):
     page = ("<html><body><div>Seen {0} times</div><article><header><h1>Head {0}</h1></header><p>Report {0}</p></article>"
             "</body></html>")
