@@ -2,11 +2,12 @@
 
 1. Each document becomes its set of word shingles and a MinHash signature.
    Documents with the same set are represented by the one with the smallest id.
-2. Signature bands put representatives into buckets; buckets that share members
-   form families of candidates.
-3. Inside a family, signatures are compared a batch of hashes at a time. A pair
-   is dropped as soon as the posterior probability that its similarity reaches
-   the threshold falls below ``miss``; survivors are verified on their full sets.
+2. Signature bands put representatives into buckets. Inside a bucket, signatures
+   are compared a batch of hashes at a time. A pair is dropped as soon as the
+   posterior probability that its similarity reaches the threshold falls below
+   ``miss``. Pairs that survive join their documents to families, so documents
+   that share only some boilerplate do not chain a corpus together.
+3. Surviving pairs of a family are verified on their full sets.
 4. Verified links give the connected components.
 
 Large families are cut into blocks of bounded size that are compared two at a
@@ -43,6 +44,7 @@ class NearDuplicates:
     miss: float = 1e-6
     batch: int = 20
     block_shingles: int = 1_000_000
+    block_signatures: int = 4096
 
     @property
     def bands(self) -> int:
@@ -107,14 +109,83 @@ def sketches(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
         sketch, f"id {kind}, n_shingles long, set_a long, set_b long, signature binary")
 
 
+def similar_signatures(a: np.ndarray, b: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """Row numbers of ``b`` that stay likely matches of the same row of ``a`` (or of its only row) after every batch."""
+    rows, matches, done = np.arange(len(b)), np.zeros(len(b), np.int64), 0
+    for upto, least in needed.items():
+        own = a[:, done:upto] if len(a) == 1 else a[rows, done:upto]
+        matches += (b[rows, done:upto] == own).sum(axis=1)
+        rows, matches, done = rows[matches >= least], matches[matches >= least], upto
+    return rows
+
+
+def _signature_rows(column: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, n)
+
+
+def in_block_pairs(members: DataFrame) -> DataFrame:
+    """Deal the rows of each group over its number of ``blocks`` and repeat them so that any two blocks meet.
+
+    Blocks ``low`` and ``high`` meet in one place; ``upper`` tells the rows of the higher one.
+    """
+    return (members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other"),
+                          "upper": F.col("block") > F.col("other")}).drop("block", "other", "blocks"))
+
+
+def _sides(table: pa.Table) -> np.ndarray:
+    """0 or 1 for rows of two different blocks, all zeros for one block."""
+    if table["low"][0] == table["high"][0]:
+        return np.zeros(len(table), np.int8)
+    return np.array(table["upper"].to_pylist(), np.int8)
+
+
 def candidate_families(representatives: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """``(id, component_id)`` of documents that share band buckets, directly or through others."""
-    width = 4 * settings.band_rows
+    """``(id, component_id)`` of documents joined by pairs that share a bucket and have similar signatures.
+
+    Each bucket's documents are first compared with the one of smallest id. If
+    all are similar to it, the bucket is done; only in other buckets do more
+    pairs meet, and those with the same members are handled once.
+    """
+    width, n, needed = 4 * settings.band_rows, settings.hashes, settings.least_matches()
+    kind = representatives.schema["id"].dataType.simpleString()
     bands = representatives.select("id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(settings.bands - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * width + 1, F.lit(width))))).alias("band"))
-    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(bands.join(first, "band"), "id", "first")
+    buckets = (bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n"),
+                                         F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
+               .groupBy("first", "n", "members").agg(F.min("band").alias("band")).drop("members"))
+    members = stored(bands.join(buckets, "band"))
+    signatures = stored(likely_members(representatives.select("id", "signature"), members))
+
+    def compare(batches):
+        for batch in batches:
+            close = np.zeros(len(batch), bool)
+            close[similar_signatures(_signature_rows(batch["signature"], n), _signature_rows(batch["other"], n), needed)] = True
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["first"], pa.array(close)], names=["id", "first", "close"])
+
+    stars = stored(members.where("id != first").select("id", "first").distinct().join(signatures, "id")
+                   .join(signatures.toDF("first", "other"), "first").select("id", "first", "signature", "other")
+                   .mapInArrow(compare, f"id {kind}, first {kind}, close boolean"))
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        rows, sides = _signature_rows(table["signature"], n), _sides(table)
+        forest = _Forest(len(rows))
+        for i in range(len(rows) - 1):
+            others = forest.apart(i, sides)
+            for j in others[similar_signatures(rows[i:i + 1], rows[others], needed)]:
+                forest.join(i, j)
+        linked = np.flatnonzero(forest.label != np.arange(len(rows)))
+        return pa.table({"id": table["id"].take(linked), "first": table["id"].take(forest.label[linked])})
+
+    mixed = members.join(stars.where("not close"), ["id", "first"]).select("band").distinct()
+    meeting = in_block_pairs(members.join(mixed, "band", "left_semi").select(
+        "id", "band", F.ceil(F.col("n") / settings.block_signatures).alias("blocks")))
+    others = (meeting.join(signatures, "id").groupBy("band", "low", "high")
+              .applyInArrow(link, f"id {kind}, first {kind}"))
+    return connected_components(stars.where("close").select("id", "first").unionByName(others), "id", "first")
 
 
 class _Forest:
@@ -128,6 +199,11 @@ class _Forest:
         if a != b:
             self.label[self.label == max(a, b)] = min(a, b)
 
+    def apart(self, i: int, sides: np.ndarray) -> np.ndarray:
+        """Later documents not joined with ``i`` yet; with two ``sides``, only those on the other one."""
+        later = np.arange(i + 1, len(self.label))
+        return later[(self.label[later] != self.label[i]) & ((sides[later] != sides[i]) | (not sides.any()))]
+
 
 def linked_components(texts: list[str], sides: np.ndarray, settings: NearDuplicates) -> np.ndarray:
     """For each text, the position of the first text of its component.
@@ -140,16 +216,10 @@ def linked_components(texts: list[str], sides: np.ndarray, settings: NearDuplica
     sizes = np.array([len(x) for x in sets])
     stops = np.cumsum(sizes)
     names, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    needed, forest, across = settings.least_matches(), _Forest(len(texts)), sides.any()
+    needed, forest = settings.least_matches(), _Forest(len(texts))
     for i in range(len(texts) - 1):
-        others = np.arange(i + 1, len(texts))
-        others = others[forest.label[others] != forest.label[i]]
-        if across:
-            others = others[sides[others] != sides[i]]
-        matches, done = np.zeros(len(others), np.int64), 0
-        for upto, least in needed.items():
-            matches += (signatures[others, done:upto] == signatures[i, done:upto]).sum(axis=1)
-            others, matches, done = others[matches >= least], matches[matches >= least], upto
+        others = forest.apart(i, sides)
+        others = others[similar_signatures(signatures[i:i + 1], signatures[others], needed)]
         if not len(others):
             continue
         own = np.zeros(len(names), bool)
@@ -167,17 +237,11 @@ def verified_links(docs: DataFrame, families: DataFrame, sizes: DataFrame, setti
     members = families.join(sizes, "id")
     blocks = members.groupBy("component_id").agg(
         F.ceil(F.sum("n_shingles") / settings.block_shingles).alias("blocks"))
-    placed = (members.join(blocks, "component_id")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("id", "component_id", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high"), (F.col("block") > F.col("other")).alias("upper")))
+    placed = in_block_pairs(members.join(blocks, "component_id").drop("n_shingles"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        sides = np.array(table["upper"].to_pylist(), np.int8) if low != high else np.zeros(len(table), np.int8)
-        label = linked_components(table["text"].to_pylist(), sides, settings)
+        label = linked_components(table["text"].to_pylist(), _sides(table), settings)
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"id": table["id"].take(linked), "other": table["id"].take(label[linked])})
 
