@@ -22,7 +22,7 @@ from stormcast.plans.samples import DEFAULT_AFTER
 from stormcast.plans.scoring import MULTICHANNEL_INPUTS, MULTICHANNEL_TARGET, multichannel_events
 from stormcast.schemas import GRID_SIDE, LIGHTNING_TYPE, N_FRAMES
 from stormcast.session import ship_code_to_workers, warehouse_root
-from stormcast.sources.sample_store import read_samples, store_exists, write_samples
+from stormcast.sources.sample_store import latest_build, new_build, read_samples, write_samples
 from stormcast.sources.tables import read_table, table_version
 
 CHANNELS = (*MULTICHANNEL_INPUTS, MULTICHANNEL_TARGET)
@@ -72,7 +72,7 @@ def multichannel_samples(numbered: DataFrame, frames: DataFrame, flashes: DataFr
 
 
 def build_multichannel_dataset(spark: SparkSession, root: str, path: str) -> None:
-    """Replace the stored dataset at ``path`` by one made from the tables under ``root``."""
+    """Store the dataset made from the tables under ``root`` at ``path``."""
     frames = read_table(spark, root, "sensor_frames")
     numbered = numbered_samples(read_table(spark, root, "event_catalog"), frames)
     write_samples(multichannel_samples(numbered, frames, read_table(spark, root, "flashes")), path, numbered.count(), ["sample_idx"])
@@ -81,8 +81,10 @@ def build_multichannel_dataset(spark: SparkSession, root: str, path: str) -> Non
 def stored_samples(spark: SparkSession, root: str, indices: list[int] | None = None, rebuild: bool = False) -> DataFrame:
     """The stored dataset made from the present tables, or some of its samples; built if absent or on ``rebuild``."""
     version = table_version(*(read_table(spark, root, t) for t in ("event_catalog", "sensor_frames", "flashes")))
-    path = os.path.join(warehouse_root(spark), f"multichannel_dataset_{version}")
-    if rebuild or not store_exists(spark, path):
+    dataset = os.path.join(warehouse_root(spark), f"multichannel_dataset_{version}")
+    path = None if rebuild else latest_build(spark, dataset)
+    if path is None:
+        path = new_build(dataset)
         build_multichannel_dataset(spark, root, path)
     return read_samples(spark, path, STORED_SCHEMA, indices)
 

@@ -29,7 +29,7 @@ from stormcast.operators.ordinal import global_ordinal, seeded_order_key
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER, complete_data, filter_time_range
 from stormcast.session import warehouse_root
-from stormcast.sources.sample_store import read_samples, store_exists, write_samples
+from stormcast.sources.sample_store import latest_build, new_build, read_samples, write_samples
 from stormcast.sources.tables import read_table, table_version
 
 N_WINDOWS = 3
@@ -219,32 +219,40 @@ def persistence_forecast(catalog: DataFrame, frames: DataFrame, after: str | Non
 # ------------------------------------------------------------------- jobs
 
 
-def dataset_path(spark: SparkSession, root: str) -> str:
-    """Where the dataset made from the present tables under ``root`` is stored.
+def dataset_root(spark: SparkSession, root: str) -> str:
+    """Folder of the datasets made from the present tables under ``root``, one for each build.
 
-    Changed tables get a new place; datasets of earlier versions stay until their owner removes them.
+    Changed tables get a new place; earlier datasets stay until their owner removes them.
     """
     version = table_version(read_table(spark, root, "event_catalog"), read_table(spark, root, "sensor_frames"))
     return os.path.join(warehouse_root(spark), f"nowcast_dataset_{version}")
 
 
+def dataset_path(spark: SparkSession, root: str) -> str:
+    """Where the newest dataset made from the present tables is stored; it is built first if there is none."""
+    dataset = dataset_root(spark, root)
+    path = latest_build(spark, dataset)
+    if path is None:
+        path = new_build(dataset)
+        build_nowcast_dataset(spark, root, path)
+    return path
+
+
 def stored_dataset(spark: SparkSession, root: str, indices: list[int] | None = None) -> DataFrame:
     """Rows of the stored dataset (of the samples in ``indices``); it is built first if the present tables have none."""
-    path = dataset_path(spark, root)
-    if not store_exists(spark, path):
-        build_nowcast_dataset(spark, root, path)
-    return read_samples(spark, path, STORED_SCHEMA, indices)
+    return read_samples(spark, dataset_path(spark, root), STORED_SCHEMA, indices)
 
 
 def nowcast_dataset_build_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the nowcast dataset from a trigger (its payload is ignored); return the stored rows."""
-    make_trigger_handler(spark, root, dataset_path(spark, root))({"ignored": True}, None)
-    return stored_dataset(spark, root)
+    path = new_build(dataset_root(spark, root))
+    make_trigger_handler(spark, root, path)({"ignored": True}, None)
+    return read_samples(spark, path, STORED_SCHEMA)
 
 
 def nowcast_training_set_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the training side apart from the dataset of later events; return the stored rows."""
-    frames, path = read_table(spark, root, "sensor_frames"), dataset_path(spark, root) + "_training"
+    frames, path = read_table(spark, root, "sensor_frames"), new_build(dataset_root(spark, root) + "_training")
     samples = training_samples(read_table(spark, root, "event_catalog"), frames)
     write_samples(training_set(samples, frames), path, samples.count(), ["sample_idx", "role", "step"])
     return read_samples(spark, path, STORED_SCHEMA)

@@ -4,14 +4,21 @@ A store is a Parquet table with one folder per range of sample numbers. A small
 table inside it lists each chunk's range, so that a lookup opens only the chunks it
 needs. That list is written last: a store whose writing was cut short has none and
 counts as absent.
+
+A dataset that several jobs build and read gets a new store for every build, in a
+folder of its own, and readers take the newest whole one. So a build never disturbs
+another one, nor a job that still reads the store before.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stormcast.session import new_run_id
 from stormcast.sources.tables import table_exists
 
 N_CHUNKS = 20
@@ -43,8 +50,18 @@ def write_samples(samples: DataFrame, path: str, n_samples: int, keys: list[str]
      .coalesce(1).write.parquet(f"{path}/{_INDEX}"))
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    return table_exists(spark, f"{path}/{_INDEX}")
+def new_build(dataset: str) -> str:
+    """Where the next store of ``dataset`` goes; the names of later builds sort last."""
+    return os.path.join(dataset, f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{new_run_id()}")
+
+
+def latest_build(spark: SparkSession, dataset: str) -> str | None:
+    """The newest whole store of ``dataset``, if there is one."""
+    lists = f"{dataset}/*/{_INDEX}"
+    if not table_exists(spark, lists):
+        return None
+    builds = [os.path.basename(file.split(f"/{_INDEX}/")[0]) for file in spark.read.parquet(lists).inputFiles()]
+    return os.path.join(dataset, max(builds))
 
 
 def read_samples(spark: SparkSession, path: str, schema: str, indices: Iterable[int] | None = None) -> DataFrame:

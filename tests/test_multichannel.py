@@ -1,5 +1,7 @@
 """Multi-channel samples against SQL, and the radar fit against a direct solve over all observations."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -13,6 +15,13 @@ def test_dataset_matches_sql(spark, request, which):
     assert_same_rows(multichannel.multichannel_dataset_build_job(spark, root), root, multichannel.MULTICHANNEL_DATASET_SQL)
 
 
+def test_builds_leave_each_other_alone(spark, odd):
+    before = multichannel.multichannel_dataset_build_job(spark, odd)
+    with ThreadPoolExecutor(3) as pool:
+        counts = list(pool.map(lambda _: multichannel.multichannel_dataset_build_job(spark, odd).count(), range(3)))
+    assert [before.count()] * 3 == counts and multichannel.stored_samples(spark, odd).count() == counts[0]
+
+
 def test_samples_by_channel(spark, sf):
     rows = {(r.sample_idx, r.channel): r for r in multichannel.multichannel_samples_at_index_job(spark, sf).collect()}
     stored = {r.sample_idx: r for r in multichannel.stored_samples(spark, sf).where("sample_idx in (0, 9, 100)").collect()}

@@ -56,6 +56,12 @@ def test_lookup_reads_only_the_chunks_of_its_samples(spark, sf):
     assert chunks == {"0", "19"}
 
 
+def test_rebuilding_leaves_earlier_rows_readable(spark, odd):
+    for build in (nowcast.nowcast_dataset_build_job, nowcast.nowcast_training_set_job):
+        before = build(spark, odd)
+        assert build(spark, odd).count() == before.count()
+
+
 def test_changed_tables_are_told_apart(spark, tmp_path):
     path = str(tmp_path / "t.parquet")
     spark.range(3).write.parquet(path)
