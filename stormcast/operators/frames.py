@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from stormcast.operators.sizing import broadcast_if_small
+
 KEYS = ["id", "img_type", "frame", "height", "width"]
 IDENTITY = [*KEYS, "_fp1", "_fp2"]
 
@@ -53,6 +55,24 @@ def distinct_value_counts(frames: DataFrame, value: Column | None = None) -> Dat
     return counts.select(*KEYS, "value", (F.col("_n") / copies).cast("bigint").alias("n"))
 
 
+def distinct_value_totals(frames: DataFrame, *by: str) -> DataFrame:
+    """How many pixels of distinct frame rows have each ``value``, over all rows alike in the columns ``by``.
+
+    The copies of a row are counted first. Pixels are then summed up apart for
+    rows with one copy, two copies and so on, and each sum is divided by that
+    number. So tasks keep one small row per frame and then one per value,
+    never the values of every frame.
+    """
+    tagged = with_identity(frames)
+    repeated = (tagged.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+                .select("_copies", *[F.col(c).alias(f"_of_{c}") for c in IDENTITY]))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in IDENTITY]
+    return (tagged.join(broadcast_if_small(repeated), same, "left")
+            .select(*by, F.coalesce("_copies", F.lit(1)).alias("_copies"), F.explode("pixels").alias("value"))
+            .groupBy(*by, "_copies", "value").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*by, "value").agg(F.sum(F.expr("_n div _copies")).alias("n")))
+
+
 def distinct_on_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct rows of ``df``, hash-partitioned on ``keys`` by a single shuffle.
 

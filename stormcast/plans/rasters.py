@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stormcast.functions import pixels as px
 from stormcast.functions.times import plus_minutes
-from stormcast.operators.frames import distinct_reductions, distinct_value_counts
+from stormcast.operators.frames import distinct_reductions, distinct_value_counts, distinct_value_totals
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.schemas import LIGHTNING_TYPE
 from stormcast.sources.tables import read_table
@@ -84,10 +84,10 @@ def vil_pixel_quantiles(catalog: DataFrame, frames: DataFrame,
 def vil_standardization_fit(frames: DataFrame) -> DataFrame:
     """Count, mean and population standard deviation of all stored radar values.
 
-    Built from each distinct frame row's value histogram, so sums are exact
+    Built from one histogram of all distinct frame rows' values, so sums are exact
     integers and the per-pixel work is a code-generated aggregation.
     """
-    hist = distinct_value_counts(frames.filter(F.col("img_type") == "vil"))
+    hist = distinct_value_totals(frames.filter(F.col("img_type") == "vil"))
     v = F.col("value").cast("bigint")
     tot = hist.agg(F.sum("n").alias("n"), F.sum(v * F.col("n")).cast("double").alias("s"),
                    F.sum(v * v * F.col("n")).cast("double").alias("ss"))

@@ -58,6 +58,22 @@ def test_repeats_count_once_but_different_rows_both_count(spark):
     assert sizes == [0, 3, 3]
 
 
+def test_value_totals_count_repeats_once_and_keep_no_frames(spark):
+    from stormcast.operators.frames import distinct_value_totals
+    rows = ([("e", "vil", 0, 1, 3, [1, 1, 2])] * 3 + [("e", "vil", 0, 1, 3, [2, 2, 2]), (None, "vil", 0, 1, 2, [2, 4])]
+            + [(None, "vil", 1, 1, 2, [1, 4])] * 2 + [("f", "vil", 1, 1, 3, []), ("f", "vil", 2, 1, 3, None)])
+    frames = spark.createDataFrame(rows, "id string, img_type string, frame int, height int, width int, "
+                                         "pixels array<smallint>").repartition(4)
+    totals = distinct_value_totals(frames)
+    assert sorted(map(tuple, totals.collect())) == [(1, 3), (2, 5), (4, 2)]
+    assert sorted((str(r.id), r.value, r.n) for r in distinct_value_totals(frames, "id").collect()) == [
+        ("None", 1, 1), ("None", 2, 1), ("None", 4, 2), ("e", 1, 2), ("e", 2, 4)]
+    plan = rasters.vil_standardization_fit(frames)._jdf.queryExecution().optimizedPlan().toString()
+    exploded = plan.splitlines().index(next(x for x in plan.splitlines() if "explode(pixels" in x))
+    grouped = [x for x in plan.splitlines()[:exploded] if "Aggregate [" in x]
+    assert grouped and not any("frame#" in x for x in grouped)
+
+
 def test_distinct_on_keys_matches_drop_duplicates(spark):
     from stormcast.operators.frames import distinct_on_keys
     # Made-up rows: one key repeated many times as exact copies, NULL keys and
