@@ -60,16 +60,15 @@ def vil_pixel_quantiles(catalog: DataFrame, frames: DataFrame,
                         quantiles: tuple[float, ...] = QUANTILES) -> DataFrame:
     """Monthly exact quantiles of radar pixel values (rank ``ceil(q n)``, from 1).
 
-    Each distinct frame row is reduced to (value, count) pairs map-side, so
-    a month becomes a value histogram with at most one row per distinct value;
-    the quantile is the least value whose cumulative count reaches the rank.
+    A month becomes a value histogram with at most one row per distinct value,
+    counted where the pixels are read; the quantile is the least value whose
+    cumulative count reaches the rank.
     """
     months = (catalog.filter(F.col("img_type") == "vil").groupBy("id")
                      .agg(F.date_format(F.min("time_utc"), "yyyy-MM").alias("month"))
                      .withColumnRenamed("id", "_id"))
-    per_row = distinct_value_counts(frames.filter(F.col("img_type") == "vil"))
-    hist = (per_row.join(broadcast_if_small(months), F.col("id") == F.col("_id"))
-                   .groupBy("month", F.col("value").alias("v")).agg(F.sum("n").alias("c")))
+    dated = frames.filter(F.col("img_type") == "vil").join(broadcast_if_small(months), F.col("id") == F.col("_id"))
+    hist = distinct_value_totals(dated, "month").select("month", F.col("value").alias("v"), F.col("n").alias("c"))
     upto = Window.partitionBy("month").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.withColumn("cum", F.sum("c").over(upto)).withColumn(
         "n", F.sum("c").over(Window.partitionBy("month")))
