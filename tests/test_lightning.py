@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,22 @@ def test_lightning_matches_sql(spark, request, job, sql, which):
     assert_same_rows(job(spark, root), root, sql)
 
 
+def test_dense_grids_are_made_a_few_at_a_time():
+    n = 3 * grids.GRIDS_AT_ONCE + 5
+    cells = [None if i % 3 == 0 else [i % 7, 8] for i in range(n)]
+    batch = pa.RecordBatch.from_pydict({"id": [f"e{i}" for i in range(n)], "frame": [i % 49 for i in range(n)], "_k": cells,
+                                        "_v": [c and [i, 2] for i, c in enumerate(cells)]})
+    parts = list(grids.scattered_grids([batch], 9))
+    assert max(map(len, parts)) == grids.GRIDS_AT_ONCE
+    found = [row for part in parts for row in part.to_pylist()]
+    for i, row in enumerate(found):
+        expected = [0] * 9
+        if i % 3:
+            expected[i % 7], expected[8] = i, 2
+        assert row == {"id": f"e{i}", "frame": i % 49, "counts": expected}
+    assert len(found) == n
+
+
 def test_frame_rules_at_edges(spark):
     ts = [-7201.0, -7200.0, -6900.0, 0.0, 7199.0, 7200.0, 9000.0]
     df = spark.createDataFrame([(t,) for t in ts], "t double")
