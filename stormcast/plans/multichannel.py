@@ -9,13 +9,14 @@ depend on how the work was split.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stormcast.operators.grids import cell_counts, dense_grids, of_events
+from stormcast.operators.grids import GRIDS_AT_ONCE, cell_counts, dense_grids, of_events
 from stormcast.operators.ordinal import global_ordinal
 from stormcast.operators.sizing import broadcast_if_small
 from stormcast.plans.samples import DEFAULT_AFTER
@@ -142,6 +143,14 @@ def observation_sums(samples: pa.RecordBatch, missing: int = 255) -> list[dict]:
     return found
 
 
+def batch_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``observation_sums`` of all samples, a few at a time, so that a task never holds many as whole numbers."""
+    result = pa.schema([("side", pa.string()), ("light_parts", pa.int64()), ("radar_area", pa.int64()), ("sums", pa.list_(pa.int64()))])
+    for batch in batches:
+        for start in range(0, len(batch), GRIDS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(observation_sums(batch.slice(start, GRIDS_AT_ONCE)), schema=result)
+
+
 def solve_least_squares(products: list[list[Fraction]]) -> list[Fraction]:
     """Coefficients of the last variable on the others, from the products of all pairs, the constant first.
 
@@ -173,15 +182,8 @@ def synthetic_radar_fit(samples: DataFrame, catalog: DataFrame, until: str = DEF
     side = F.when(F.max("time_utc") <= F.lit(until).cast("timestamp_ntz"), "train").otherwise("test")
     sides = catalog.where(F.col("img_type") == MULTICHANNEL_TARGET).groupBy("id").agg(side.alias("side"))
     n = len(CHANNELS) + 1
-
-    result = pa.schema([("side", pa.string()), ("light_parts", pa.int64()), ("radar_area", pa.int64()), ("sums", pa.list_(pa.int64()))])
-
-    def add(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(observation_sums(batch), schema=result)
-
     totals = (samples.join(broadcast_if_small(sides), "id").drop("id", "frame")
-              .mapInArrow(add, "side string, light_parts long, radar_area long, sums array<long>")
+              .mapInArrow(batch_sums, "side string, light_parts long, radar_area long, sums array<long>")
               .groupBy("side", "light_parts", "radar_area")
               .agg(*[F.sum(F.col("sums")[i].cast("decimal(38,0)")).alias(f"s{i}") for i in range(n * n)])).collect()
     products = {}

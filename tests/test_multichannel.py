@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stormcast.plans import multichannel
@@ -60,6 +61,14 @@ def test_fit_equals_direct_solve(spark, sf):
         assert found[side] == pytest.approx(expected[side], rel=1e-6)
 
 
+def test_fit_adds_a_few_samples_at_a_time(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(multichannel, "observation_sums", lambda batch: sizes.append(len(batch)) or [])
+    n = 3 * multichannel.GRIDS_AT_ONCE + 5
+    list(multichannel.batch_sums([pa.RecordBatch.from_pydict({"side": ["train"] * n})]))
+    assert sizes == [multichannel.GRIDS_AT_ONCE] * 3 + [5]
+
+
 def test_fit_of_larger_grids_constant_inputs_and_nothing(spark):
     rng = np.random.default_rng(4)
     rows = []
