@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from stormcast.llm import line_dedup
 from stormcast.llm.components import connected_components
 from stormcast.llm.exact_dedup import exact_duplicates
 from stormcast.llm.line_dedup import _LineWords, repeated_lines
@@ -112,6 +114,34 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert len(found) == len(expected)
 
 
+def _line_classes(lines, percent=80):
+    """First line of every line's class, from all pairs of ``(doc, line, words)``."""
+    label = {line[:2]: line[:2] for line in lines}
+    for a, b in combinations(lines, 2):
+        if 100 * len(a[2] & b[2]) >= percent * len(a[2] | b[2]):
+            low, high = sorted((label[a[:2]], label[b[:2]]))
+            label = {i: low if x == high else x for i, x in label.items()}
+    return {i: x for i, x in label.items() if i != x}
+
+
+@pytest.mark.parametrize("frequent, long", [(line_dedup._FREQUENT, line_dedup._LONG), (2, 20)])
+def test_line_classes_have_all_links(spark, monkeypatch, frequent, long):
+    """Made-up lines: chains in which a line resembles two earlier ones that differ, and a large family of near copies."""
+    monkeypatch.setattr(line_dedup, "_FREQUENT", frequent)
+    monkeypatch.setattr(line_dedup, "_LONG", long)
+    rng, docs = random.Random(8), []
+    for n in (10, 18, 30, 60):
+        base, step = _words(rng, 2 * n), max(1, n // 10)
+        docs += [" ".join(base[k * step:k * step + n]) for k in (0, 2, 1, 5, 4, 3)]
+    family = _words(rng, 25)
+    docs += [" ".join(_edited(rng, family, 0.04)) for _ in range(60)] + docs[:3] + ["one", "one two", "two one"]
+    lines = [(i, 0, frozenset(text.split())) for i, text in enumerate(docs)]
+    found = repeated_lines(spark.createDataFrame(enumerate(docs), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["line"]): (r["class_id"], r["class_line"]) for r in found} == _line_classes(lines)
+    earlier = {b[:2] for a, b in combinations(lines, 2) if 100 * len(a[2] & b[2]) >= 80 * len(a[2] | b[2])}
+    assert {(r["doc_id"], r["line"]) for r in found if r["match_id"] is not None} == earlier
+
+
 def test_lines_of_a_very_long_text_stay_apart():
     line, _, _ = _LineWords(["same\n" * 1_100_000]).by_rarity(np.zeros(1 << 20, np.int64))
     assert np.array_equal(line, np.arange(1_100_000))
