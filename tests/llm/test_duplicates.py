@@ -12,6 +12,7 @@ from stormcast.llm.exact_dedup import exact_duplicates
 from stormcast.llm.line_dedup import _LineWords, repeated_lines
 from stormcast.llm.near_dedup import NearDuplicates, candidate_families, near_duplicates, sketches
 from stormcast.llm.passages import Passages, agreeing_parts, best_chains, repeated_passages
+from stormcast.session import ship_code_to_workers
 
 
 def _words(rng, n):
@@ -129,6 +130,7 @@ def test_line_classes_have_all_links(spark, monkeypatch, frequent, long):
     """Made-up lines: chains in which a line resembles two earlier ones that differ, and a large family of near copies."""
     monkeypatch.setattr(line_dedup, "_FREQUENT", frequent)
     monkeypatch.setattr(line_dedup, "_LONG", long)
+    ship_code_to_workers()  # with these settings
     rng, docs = random.Random(8), []
     for n in (10, 18, 30, 60):
         base, step = _words(rng, 2 * n), max(1, n // 10)
