op10_sentence_pieces: encode recurring words once per lot of texts

Symptom: encoding a GB of documents took 692 seconds of Python CPU.
Evidence: most of a worker's time went into looking up every word of every text in a dictionary and into encoding new words in many small calls.
Fix: the words of about 8 MB of texts are split and made distinct by Arrow, encoded together, and put back in place with Arrow and NumPy. Offsets come from the normalised text for all words, and the store of 500,000 words that every worker kept is gone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 694 -> 419 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 69 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6749 -> 3243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 206 -> 80 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 371 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,14 +9,18 @@ which cut up the normalised text, are projected back through that record.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 _SPACE = "▁".encode()  # how normalised text writes a space
+_BETWEEN_WORDS = re.compile(r"(?<=[^ ▁]) (?=[^ ▁])")
+_ODD_SPACES = r"^$|^ | $|  |▁"  # texts that are more than words with a space between them
 _DIGEST = "n_tokens long, n_bytes long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -50,29 +54,48 @@ class CharacterMap:
 
 
 class PieceEncoder:
-    """A SentencePiece model with offsets; a bounded number of recurring words is remembered."""
+    """A SentencePiece model with offsets.
 
-    def __init__(self, model: bytes, limit: int = 500_000) -> None:
+    Long texts are encoded in sections of about ``section`` characters. Words
+    that recur within about ``together`` bytes of texts are encoded once.
+    """
+
+    def __init__(self, model: bytes, section: int = 1 << 15, together: int = 8 << 20) -> None:
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         self.model = SentencePieceProcessor(model_proto=model)
         parsed = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.rules, self.map = parsed.normalizer_spec, CharacterMap(parsed.normalizer_spec.precompiled_charsmap)
         self.suffix = parsed.trainer_spec.treat_whitespace_as_suffix
-        # Words can be encoded one by one if no piece goes on into the next word.
+        # Texts can be cut between words if no piece goes on into the next word.
         marks = [piece.piece.lstrip("▁") for piece in parsed.pieces]
         self.by_word = (self.rules.add_dummy_prefix and not self.suffix and self.rules.escape_whitespaces
                         and not self.map.units and not any("▁" in x or " " in x for x in marks))
-        # Source bytes that a piece of such a word stands for, its space included; 0 where only the word tells.
-        self.spans = np.array([0 if piece.type == piece.UNKNOWN else 1 if piece.type == piece.BYTE
-                               else len(piece.piece.replace("▁", " ").encode()) for piece in parsed.pieces], np.int32)
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.limit = limit
+        self.section, self.together = section, together
+        # Bytes of normalised text that each piece stands for; 0 where only the text tells.
+        self.sizes = np.array([0 if piece.type == piece.UNKNOWN else 1 if piece.type == piece.BYTE
+                               else len(piece.piece.encode()) for piece in parsed.pieces], np.int32)
 
-    def normalise(self, text: str) -> tuple[bytes, list[int]]:
+    def normalise(self, text: str) -> tuple[bytes, np.ndarray]:
         """Normalised text, and for each of its bytes and its end the offset of the source byte."""
-        source, out, origin, at = text.encode("utf-8", "replace"), bytearray(), [], 0
-        mark = _SPACE if self.rules.escape_whitespaces else b" "
+        source, mark = text.encode("utf-8", "replace"), _SPACE if self.rules.escape_whitespaces else b" "
+        spare = self.rules.remove_extra_whitespaces and "" in text.replace("▁", " ").split(" ")
+        if self.map.units or spare:
+            out, origin = self._rewritten(source, mark)
+        else:  # only spaces are written otherwise
+            widths = np.where(np.frombuffer(source, np.uint8) == 32, len(mark), 1)
+            out, origin = source.replace(b" ", mark), np.repeat(np.arange(len(source)), widths)
+        ends = [len(source)]
+        if self.rules.add_dummy_prefix and out:
+            if self.suffix:
+                out, ends = out + mark, ends * (len(mark) + 1)
+            else:
+                out, origin = mark + out, np.concatenate([np.repeat(origin[:1], len(mark)), origin])
+        return out, np.concatenate([origin, ends])
+
+    def _rewritten(self, source: bytes, mark: bytes) -> tuple[bytes, np.ndarray]:
+        """``source`` by the character map and without spare spaces, and the offset that each byte comes from."""
+        out, origin, at = bytearray(), [], 0
 
         def put(form: bytes, start: int) -> None:
             for byte in form:
@@ -98,13 +121,7 @@ class PieceEncoder:
         if self.rules.remove_extra_whitespaces:
             while out.endswith(mark):
                 del out[-len(mark):], origin[-len(mark):]
-        if self.rules.add_dummy_prefix and out:
-            if self.suffix:
-                out.extend(mark)
-                origin.extend([len(source)] * len(mark))
-            else:
-                out[:0], origin[:0] = mark, [origin[0]] * len(mark)
-        return bytes(out), [*origin, len(source)]
+        return bytes(out), np.array(origin, np.int64)
 
     @staticmethod
     def _character(source: bytes, at: int) -> int:
@@ -112,45 +129,65 @@ class PieceEncoder:
 
     def whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids, and where in the source's bytes each piece begins, with the end of the last."""
-        pieces, (normal, origin) = self.model.encode(text, out_type=str), self.normalise(text)
-        ids = np.array(self.model.encode(text), np.int32)
-        sizes = [1 if self.model.is_byte(int(i)) else len(piece.encode()) for i, piece in zip(ids, pieces)]
-        stops = np.cumsum([0, *sizes])
+        ids, (normal, origin) = self.model.encode(text, out_type="numpy"), self.normalise(text)
+        sizes = self.sizes[ids]
+        if not sizes.all():
+            pieces = self.model.encode(text, out_type=str)
+            sizes = [size or len(piece.encode()) for size, piece in zip(sizes.tolist(), pieces)]
+        stops = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         if stops[-1] != len(normal):
             raise ValueError("pieces do not cover the normalised text")
-        return ids, np.array(origin, np.int64)[stops]
-
-    def _word_parts(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        """Per word: its ids, and how many source bytes each stands for, with a space before the word."""
-        found = self.model.encode(words, num_threads=1) if words else []
-        ids = np.fromiter(chain.from_iterable(found), np.int32)
-        sizes, start = self.spans[ids], 0
-        known, ids, spans = sizes.all(), ids.tobytes(), sizes.tobytes()
-        for word, stop in zip(words, accumulate(4 * len(x) for x in found)):
-            part = spans[start:stop]
-            if not known and not sizes[start // 4:stop // 4].all():
-                own = np.diff(self.whole(word)[1]).astype(np.int32)
-                own[0] += 1
-                part = own.tobytes()
-            yield ids[start:stop], part
-            start = stop
+        return ids, origin[stops]
+
+    def _sections(self, text: str) -> Iterator[str]:
+        """``text`` cut at single spaces, which are left out."""
+        start = 0
+        while self.by_word and (space := _BETWEEN_WORDS.search(text, start + self.section)):
+            yield text[start:space.start()]
+            start = space.end()
+        yield text[start:]
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``whole``; null counts as empty."""
-        text = text or ""
-        words = text.split(" ")
-        if not self.by_word or "" in words or "▁" in text:
-            return self.whole(text)
-        new = [word for word in dict.fromkeys(words) if word not in self.words]
-        fresh = dict(zip(new, self._word_parts(new)))
-        parts = [self.words.get(word) or fresh[word] for word in words]
-        if len(self.words) < self.limit:
-            self.words |= fresh
-        ids, sizes = (np.frombuffer(b"".join(x), np.int32) for x in zip(*parts))
-        bounds = np.zeros(len(ids) + 1, np.int64)
-        np.cumsum(sizes, out=bounds[1:])
-        bounds[1:] -= 1  # no space stands before the first word
-        return ids, bounds
+        """Like ``whole``, with memory for one section at a time; null counts as empty."""
+        (ids, bounds), *others = map(self.whole, self._sections(text or ""))
+        if not others:
+            return ids, bounds
+        parts = [bounds]
+        for _, more in others:  # the space before a section belongs to its first piece
+            parts.append(more[1:] + parts[-1][-1] + 1)
+        return np.concatenate([ids, *[found for found, _ in others]]), np.concatenate(parts)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``encode`` of every text."""
+        lots = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // self.together
+        edges = [0, *(np.flatnonzero(np.diff(lots)) + 1).tolist(), len(texts)]
+        for start, stop in pairwise(edges):
+            yield from self._encode_lot(texts.slice(start, stop - start))
+
+    def _encode_lot(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        odd = pc.fill_null(pc.match_substring_regex(texts, _ODD_SPACES), True) if self.by_word else pa.repeat(True, len(texts))
+        words = pc.split_pattern(texts.filter(pc.invert(odd)), " ")
+        found = words.flatten().dictionary_encode()
+        pieces = self._pieces_of(found.dictionary).take(found.indices)
+        ids, sizes = (pieces.flatten().field(name).to_numpy() for name in ("id", "size"))
+        spans = pairwise(pieces.offsets.to_numpy()[words.offsets.to_numpy()].tolist())
+        for text, alone in zip(texts, odd.to_pylist()):
+            if alone:
+                yield self.encode(text.as_py())
+            else:
+                own = slice(*next(spans))
+                bounds = np.cumsum(np.concatenate([[0], sizes[own]]), dtype=np.int64)
+                bounds[1:] -= 1  # no space stands before the first word
+                yield ids[own], bounds
+
+    def _pieces_of(self, words: pa.Array) -> pa.ListArray:
+        """Per word its pieces: their ids, and how many source bytes each stands for with a space before the word."""
+        ids, bounds = self.encode(" ".join(words.to_numpy(zero_copy_only=False)))
+        sizes = np.diff(bounds).astype(np.int32)
+        sizes[:1] += 1
+        ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1) - 1
+        edges = np.concatenate([[0], np.searchsorted(bounds[:-1], ends)]).astype(np.int32)
+        return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays([pa.array(ids), pa.array(sizes)], ["id", "size"]))
 
 
 _ENCODERS: dict[int, PieceEncoder] = {}
@@ -166,7 +203,7 @@ def _encoded(docs: DataFrame, model_path: str, id_col: str, text_col: str, schem
             _ENCODERS[key] = PieceEncoder(shared.value)
         encoder = _ENCODERS[key]
         for batch in batches:
-            rows = [columns(encoder, text) for text in batch.column(1).to_pylist()]
+            rows = [columns(encoder, ids, bounds) for ids, bounds in encoder.encode_all(batch.column(1))]
             names = list(rows[0]) if rows else []
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -184,8 +221,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     pieces: piece ``i`` stands for the UTF-8 bytes ``bounds[i]`` to
     ``bounds[i + 1]`` of the text. Null and empty texts have only the end id.
     """
-    def columns(encoder: PieceEncoder, text: str | None) -> dict:
-        ids, bounds = encoder.encode(text)
+    def columns(encoder: PieceEncoder, ids: np.ndarray, bounds: np.ndarray) -> dict:
         return {"ids": np.append(ids, np.int32(encoder.model.eos_id())), "bounds": bounds}
 
     return _encoded(docs, model_path, id_col, text_col, "ids array<int>, bounds array<long>", columns)
@@ -197,8 +233,7 @@ def piece_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     ``n_tokens`` includes the end id; ``n_bytes`` is where the last piece ends
     in the source; ``ids_sha256`` is of the decimal ids joined by spaces.
     """
-    def columns(encoder: PieceEncoder, text: str | None) -> dict:
-        found, bounds = encoder.encode(text)
+    def columns(encoder: PieceEncoder, found: np.ndarray, bounds: np.ndarray) -> dict:
         ids = [*found.tolist(), encoder.model.eos_id()]
         return {"n_tokens": len(ids), "n_bytes": int(bounds[-1]),
                 "ids_sha256": hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),

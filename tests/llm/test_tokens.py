@@ -1,18 +1,20 @@
 """Token output against the tokenizer libraries themselves, and exact round trips."""
 
+import hashlib
 import importlib
 import pkgutil
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 import stormcast.llm
 from stormcast.llm.packing import pack_documents, pack_lengths
-from stormcast.llm.pieces import CharacterMap, PieceEncoder, encode_pieces
+from stormcast.llm.pieces import CharacterMap, PieceEncoder, encode_pieces, piece_digests
 from stormcast.llm.range_coder import decode_block, encode_block
 from stormcast.llm.token_files import read_token_files, write_token_files
 from stormcast.llm.tokens import TextEncoder, tokenizer_path
@@ -108,6 +110,41 @@ def test_pieces_and_spans(spark):
             assert [source[a:b].decode().strip() for a, b in zip(bounds, bounds[1:])] == names
 
 
+def test_sections_give_the_same_pieces_as_the_whole_text():
+    content = open(tokenizer_path("piece_bpe_32k.model"), "rb").read()
+    whole, cut = PieceEncoder(content), PieceEncoder(content, section=3)
+    rng = random.Random(5)
+    for text in TEXTS + [rng.choice(["", " "]).join(rng.choices(PIECES, k=rng.randint(1, 12))) for _ in range(1000)]:
+        ids, bounds = whole.whole(text or "")
+        found, places = cut.encode(text)
+        assert found.tolist() == ids.tolist() == whole.model.encode(text or "")
+        assert places.tolist() == bounds.tolist()
+    assert list(cut._sections("one two  three ▁ four five")) == ["one", "two  three ▁ four", "five"]
+
+
+def test_recurring_words_are_encoded_once(monkeypatch):
+    encoder = PieceEncoder(open(tokenizer_path("piece_bpe_32k.model"), "rb").read(), together=2000)
+    texts = TEXTS + ["the same\nfew words, again and again"] * 200 + [None, "日本 the few 🙂 \nwords"]
+    expected, seen, whole = [encoder.whole(text or "") for text in texts], [], encoder.whole
+    monkeypatch.setattr(encoder, "whole", lambda text: seen.append(text) or whole(text))
+    for (ids, bounds), (found, places) in zip(expected, encoder.encode_all(pa.array(texts)), strict=True):
+        assert found.tolist() == ids.tolist() and places.tolist() == bounds.tolist()
+    assert sum(map(len, seen)) < sum(len(text or "") for text in texts) / 2
+    assert not list(encoder.encode_all(pa.array([], pa.string())))
+
+
+def test_digests_of_null_empty_and_repeated_rows(spark):
+    rows = [(1, "a  b\n c"), (1, "a  b\n c"), (1, "other"), (2, None), (None, ""), (3, "日本 🙂 " * 50)]
+    model = PieceEncoder(open(tokenizer_path("piece_bpe_32k.model"), "rb").read()).model
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for key, text in rows:
+        ids = model.encode(text or "", add_eos=True)
+        expected.append((key, len(ids), len((text or "").encode()), sha(" ".join(map(str, ids))), sha(model.decode(ids))))
+    found = piece_digests(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_path("piece_bpe_32k.model"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_longest_entry_of_a_character_map():
     """A trie made up for the test: 'a' -> 'x', 'ab' -> 'y'."""
     units = [0] * 1024
