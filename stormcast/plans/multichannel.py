multichannel_dataset_build: hold fewer samples in each task

Symptom: the build spills once its tables outgrow a task's memory.
Evidence: with 2 GB for four tasks, ten times the sf0.1 tables spilled 451 MB of memory (16 MB on disk). Lightning grids are mostly zeros, so adaptive execution merged their partitions by compressed size, 12 into 5. The write then kept every row of a partition in two hash tables to look for repeats, which samples numbered one by one cannot have.
Fix: the grids keep the session's number of shuffle partitions up to the join, and the write skips the search for repeats. No shuffle is added.
Effect: at 1 GB of input CPU 1356 -> 1388 s, shuffle 1.49 -> 1.50 GB, spill 0.74 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 921 -> 236 MB; at 6 GB of input CPU 5357 -> 5280 s, shuffle 9.07 -> 9.09 GB, spill 4.18 -> 0.00 GB, read 6.99 -> 6.99 GB, longest task 132 -> 136 s, peak JVM execution memory of a task 1535 -> 503 MB; with hot keys, at 1 GB of input CPU 791 -> 812 s, shuffle 0.60 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 593 -> 151 MB.

@@ -65,7 +65,10 @@ def multichannel_samples(numbered: DataFrame, frames: DataFrame, flashes: DataFr
     """
     events, row = numbered.select("id").distinct(), F.struct("pixels", "height", "width")
     together = _raster_frames(frames, events).groupBy("id", "frame").agg(*[F.min(_of_type(t, row)).alias(t) for t in RASTERS])
-    grids = dense_grids(of_events(cell_counts(flashes), events), events).withColumnRenamed("counts", LIGHTNING_TYPE)
+    # Grids are mostly zeros: by their compressed size, adaptive execution would merge far too many into one task.
+    n_tasks = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grids = (dense_grids(of_events(cell_counts(flashes), events), events).withColumnRenamed("counts", LIGHTNING_TYPE)
+             .repartition(n_tasks, "id", "frame"))
     return (together.join(broadcast_if_small(numbered), ["id", "frame"]).join(grids, ["id", "frame"])
             .select("sample_idx", "id", F.col("frame").cast("int").alias("frame"), LIGHTNING_TYPE,
                     *[c for t in RASTERS for c in (F.col(f"{t}.pixels").alias(t), F.col(f"{t}.height").alias(f"{t}_height"),
@@ -76,7 +79,8 @@ def build_multichannel_dataset(spark: SparkSession, root: str, path: str) -> Non
     """Store the dataset made from the tables under ``root`` at ``path``."""
     frames = read_table(spark, root, "sensor_frames")
     numbered = numbered_samples(read_table(spark, root, "event_catalog"), frames)
-    write_samples(multichannel_samples(numbered, frames, read_table(spark, root, "flashes")), path, numbered.count(), ["sample_idx"])
+    write_samples(multichannel_samples(numbered, frames, read_table(spark, root, "flashes")), path, numbered.count(),
+                  ["sample_idx"], repeats=False)
 
 
 def stored_samples(spark: SparkSession, root: str, indices: list[int] | None = None, rebuild: bool = False) -> DataFrame:

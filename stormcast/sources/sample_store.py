@@ -26,7 +26,7 @@ _INDEX = "_chunks"  # readers of the table skip names that begin with an undersc
 
 
 def write_samples(samples: DataFrame, path: str, n_samples: int, keys: list[str], n_chunks: int = N_CHUNKS,
-                  n_tasks: int | None = None) -> None:
+                  n_tasks: int | None = None, repeats: bool = True) -> None:
     """Replace the store at ``path``; ``keys`` begin with ``sample_idx`` and tell its rows apart.
 
     Sample ``i`` of ``n`` (from 0) goes to chunk ``floor(i * n_chunks / n)``: the
@@ -36,11 +36,13 @@ def write_samples(samples: DataFrame, path: str, n_samples: int, keys: list[str]
     partitioning (no second shuffle), and each task writes sorted files into the
     chunk folders that its range covers. Callers with many copies of one row
     should drop them before, since a range partition cannot collapse copies where
-    they are read.
+    they are read. Dropping repeats holds all of a task's rows in memory; pass
+    ``repeats=False`` if the rows are known to differ.
     """
     spark = samples.sparkSession
     tasks = n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunked = (samples.repartitionByRange(tasks, *keys).dropDuplicates()
+    ranged = samples.repartitionByRange(tasks, *keys)
+    chunked = ((ranged.dropDuplicates() if repeats else ranged)
                .withColumn("chunk", F.expr(f"sample_idx * {n_chunks} div {max(1, n_samples)}").cast("int"))
                .sortWithinPartitions(*keys))
     (chunked.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stormcast.plans import multichannel
+from stormcast.sources.tables import read_table
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -23,6 +24,14 @@ def test_builds_leave_each_other_alone(spark, odd):
     assert [before.count()] * 3 == counts and multichannel.stored_samples(spark, odd).count() == counts[0]
 
 
+def test_samples_are_distinct_and_stay_spread_over_tasks(spark, sf):
+    frames, catalog, flashes = (read_table(spark, sf, t) for t in ("sensor_frames", "event_catalog", "flashes"))
+    numbered = multichannel.numbered_samples(catalog, twice := frames.union(frames))
+    samples = multichannel.multichannel_samples(numbered, twice, flashes)
+    assert samples.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert samples.count() == samples.select("sample_idx").distinct().count() == numbered.count() > 0
+
+
 def test_samples_by_channel(spark, sf):
     rows = {(r.sample_idx, r.channel): r for r in multichannel.multichannel_samples_at_index_job(spark, sf).collect()}
     stored = {r.sample_idx: r for r in multichannel.stored_samples(spark, sf).where("sample_idx in (0, 9, 100)").collect()}
