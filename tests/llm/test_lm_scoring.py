@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stormcast.llm.lm_scoring import InterpolatedModel, fit_weights, score_texts
+from stormcast.llm.lm_scoring import InterpolatedModel, _Block, fit_weights, score_texts
 
 DOCS = "doc_id long, text string, score string, block int"
 
@@ -57,6 +57,19 @@ def test_scores_equal_plain_counts_and_sum_to_one(spark, order):
         assert chance == pytest.approx(1)
 
 
+@pytest.mark.parametrize("learn", [[True] * 5, [False] * 5, [True, False, True, False, True]])
+def test_only_texts_to_learn_from_are_counted(learn):
+    texts = ["a b a b", "a b c", None, "", "B a"]
+    grams, counts = _Block(texts, 2).counted(np.array(learn))
+    expected = Counter()
+    for text, use in zip(texts, learn):
+        words = _words(text)
+        for gram in [*words, *zip([None, *words], words)]:
+            expected[gram] += use
+    assert (np.diff(grams.astype(object)) > 0).all()
+    assert sorted(counts.tolist()) == sorted(expected.values())
+
+
 def test_held_out_texts_are_likelier_under_longer_contexts(spark):
     docs = spark.createDataFrame(_corpus(1500), DOCS)
     held = lambda order: sum(r.score for r in score_texts(
